@@ -67,7 +67,9 @@ def salted_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str
     lcols, rcols = list(left.columns), list(right.columns)
     lk = left.withColumn("__k", F.col(left_key))
     rk = right.withColumn("__k", F.col(right_key))
-    hot = _hot_keys(lk, rk, hot_rows, max_hot_keys, rows_per_salt, max_salts)
+    # Both sides are tagged from the same (at most max_hot_keys rows) table; caching it makes
+    # the two broadcasts share one computation of the key counts.
+    hot = _hot_keys(lk, rk, hot_rows, max_hot_keys, rows_per_salt, max_salts).cache()
     ls = _salted(lk, hot, F.col("__split_left"), lcols)
     rs = _salted(rk, hot, ~F.col("__split_left"), rcols)
     return ls.join(rs, ["__k", "__salt"], "inner").select(*lcols, *rcols)
@@ -85,13 +87,30 @@ def expand(df: DataFrame, weight: str) -> DataFrame:
         .drop("__r")
 
 
-def two_hop_weighted(edges: DataFrame, child: str = "child", parent: str = "parent",
-                     **skew) -> DataFrame:
+def shared(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` once in the shared folder when several plan branches read it.
+
+    The self-joins read their (distinct, weighted) edges four times: both join sides and the
+    hot-key counts of each. Checkpointing them once replaces four parses of the raw lines by
+    one, and cuts the lineage.
+    """
+    from keyline.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
+def two_hop_weighted(edges: DataFrame, child: str = "child", parent: str = "parent", *,
+                     weight: str | None = None, **skew) -> DataFrame:
     """``start, mid, end, paths`` for every pair of edges start->mid, mid->end.
 
-    ``paths`` is the number of edge pairs (repeated edges multiply).
+    ``paths`` is the number of edge pairs (repeated edges multiply). When ``edges`` already
+    holds distinct edges with their repeat count in the column ``weight``, it is used as is.
     """
-    w = weighted(edges, [child, parent])
+    if weight is None:
+        w = shared(weighted(edges, [child, parent]))
+    else:
+        w = edges.withColumnRenamed(weight, "n") if weight != "n" else edges
     a = w.select(F.col(child).alias("start"), F.col(parent).alias("mid"), F.col("n").alias("na"))
     b = w.select(F.col(child).alias("mid_b"), F.col(parent).alias("end"), F.col("n").alias("nb"))
     joined = salted_join(a, b, "mid", "mid_b", **skew)
@@ -126,9 +145,9 @@ def three_hop(edges: DataFrame, child: str = "child", parent: str = "parent", **
     Two-edge paths are first summed per (start, end), so the second join sees each pair once
     with its number of routes.
     """
-    pairs = (two_hop_weighted(edges, child, parent, **skew)
+    w = shared(weighted(edges, [child, parent]))
+    pairs = (two_hop_weighted(w, child, parent, weight="n", **skew)
              .groupBy("start", "end").agg(F.sum("paths").alias("np")))
-    w = weighted(edges, [child, parent])
     c = w.select(F.col(child).alias("c_child"), F.col(parent).alias("c_parent"),
                  F.col("n").alias("nc"))
     joined = salted_join(pairs, c, "end", "c_child", **skew)
@@ -144,29 +163,35 @@ def ancestors(edges: DataFrame, child: str = "child", parent: str = "parent", *,
 
     Breadth-first: each round extends the newest pairs by one edge and keeps only pairs not
     seen before, so it ends after as many rounds as the longest shortest chain, cycles
-    included. Each round's result is checkpointed to the shared folder to cut the lineage.
+    included. The distinct edges are checkpointed once to the shared folder and every round's
+    new pairs are checkpointed there too, which keeps each round's plan short. Each round
+    joins only the newest pairs with the edges (salting hot ancestors) and removes pairs found
+    in earlier rounds with an anti-join.
     """
     spark = edges.sparkSession
     from keyline.session import ensure_checkpoint_dir
 
     ensure_checkpoint_dir(spark)
-    step = edges.select(F.col(child).alias("s_child"), F.col(parent).alias("s_parent")).distinct()
-    frontier = (step.select(F.col("s_child").alias("descendant"),
-                            F.col("s_parent").alias("ancestor"))
-                .withColumn("generations", F.lit(1)).checkpoint())
-    found = [frontier]
-    known = frontier
+    pair = ["descendant", "ancestor"]
+    step = (edges.select(F.col(child).alias("s_child"), F.col(parent).alias("s_parent"))
+            .distinct().checkpoint())
+    first = (step.select(F.col("s_child").alias("descendant"), F.col("s_parent").alias("ancestor"))
+             .checkpoint())
+    rounds = [first.withColumn("generations", F.lit(1))]
+    seen = first
+    frontier = first
     generation = 1
-    while not frontier.isEmpty():
-        if max_generations is not None and generation >= max_generations:
-            break
+    while max_generations is None or generation < max_generations:
         generation += 1
-        nxt = (salted_join(frontier.select("descendant", "ancestor"), step, "ancestor", "s_child",
-                           **skew)
-               .select("descendant", F.col("s_parent").alias("ancestor")).distinct())
-        frontier = (nxt.join(known.select("descendant", "ancestor"), ["descendant", "ancestor"],
-                             "left_anti")
-                    .withColumn("generations", F.lit(generation)).checkpoint())
-        found.append(frontier)
-        known = known.unionByName(frontier).checkpoint()
-    return known
+        reached = (salted_join(frontier, step, "ancestor", "s_child", **skew)
+                   .select("descendant", F.col("s_parent").alias("ancestor")))
+        new = reached.join(seen, pair, "left_anti").distinct().checkpoint()
+        if new.isEmpty():
+            break
+        rounds.append(new.withColumn("generations", F.lit(generation)))
+        seen = seen.unionByName(new)
+        frontier = new
+    result = rounds[0]
+    for more in rounds[1:]:
+        result = result.unionByName(more)
+    return result

@@ -63,10 +63,11 @@ def link(recs: DataFrame, *, keep_key: bool = False, **skew) -> DataFrame:
 
     Repeated records are joined once with their multiplicities, and hot keys are salted.
     """
-    fac = joins.weighted(recs.where(F.col("side") == "factory"), ["key", "name"], "nf") \
-        .select(F.col("key").alias("fkey"), F.col("name").alias("factoryname"), "nf")
-    adr = joins.weighted(recs.where(F.col("side") == "address"), ["key", "name"], "na") \
-        .select(F.col("key").alias("akey"), F.col("name").alias("addressed"), "na")
+    both = joins.shared(joins.weighted(recs, ["side", "key", "name"], "n"))
+    fac = both.where(F.col("side") == "factory").select(
+        F.col("key").alias("fkey"), F.col("name").alias("factoryname"), F.col("n").alias("nf"))
+    adr = both.where(F.col("side") == "address").select(
+        F.col("key").alias("akey"), F.col("name").alias("addressed"), F.col("n").alias("na"))
     joined = joins.salted_join(fac, adr, "fkey", "akey", **skew)
     cols = ["factoryname", "addressed"] + (["fkey"] if keep_key else [])
     out = joined.select(*cols, (F.col("nf") * F.col("na")).alias("__n"))
