@@ -25,6 +25,8 @@ MAX_HOT_KEYS = 1_000
 # Target rows per salt value of a hot key, and the largest number of salt values.
 ROWS_PER_SALT = 100_000
 MAX_SALTS = 4_096
+# Copies generated per chunk when repeated rows are expanded after a join.
+EXPAND_CHUNK = 10_000
 
 
 def _hot_keys(left: DataFrame, right: DataFrame, hot_rows: int, max_hot_keys: int,
@@ -80,11 +82,19 @@ def weighted(df: DataFrame, columns: Sequence[str], weight: str = "n") -> DataFr
     return df.groupBy(*columns).agg(F.count(F.lit(1)).alias(weight))
 
 
-def expand(df: DataFrame, weight: str) -> DataFrame:
-    """Repeat each row ``weight`` times and drop the weight column."""
+def expand(df: DataFrame, weight: str, chunk: int = EXPAND_CHUNK) -> DataFrame:
+    """Repeat each row ``weight`` times and drop the weight column.
+
+    Rows are generated in chunks of at most ``chunk`` copies, so a row with a very large
+    weight never builds one huge array; generation streams through the task.
+    """
     keep = [c for c in df.columns if c != weight]
-    return df.select(*keep, F.explode(F.array_repeat(F.lit(0), F.col(weight).cast("int"))).alias("__r")) \
-        .drop("__r")
+    w = F.col(weight).cast("long")
+    chunks = df.select(*keep, w.alias("__w"),
+                       F.explode(F.sequence(F.lit(0).cast("long"),
+                                            F.floor((w - 1) / chunk).cast("long"))).alias("__c"))
+    size = F.least(F.lit(chunk).cast("long"), F.col("__w") - F.col("__c") * chunk).cast("int")
+    return chunks.select(*keep, F.explode(F.array_repeat(F.lit(0), size)).alias("__r")).drop("__r")
 
 
 def shared(df: DataFrame) -> DataFrame:

@@ -23,6 +23,9 @@ from pyspark.sql.streaming import StreamingQuery
 from keyline.operators.aggregates import HELLO_TERM, contains_count
 from keyline.operators.parsing import explode_tokens, parse_edges, parse_int_pairs, parse_traffic
 
+# State partitions per join key of the streaming path join.
+STREAM_JOIN_SALTS = 8
+
 LINE_SCHEMA = T.StructType([T.StructField("line", T.StringType(), True)])
 
 
@@ -107,17 +110,24 @@ def new_distinct_lines(lines: DataFrame) -> DataFrame:
     return lines.select("line").dropDuplicates(["line"])
 
 
-def two_hop_pairs(lines_a: DataFrame, lines_b: DataFrame) -> DataFrame:
+def two_hop_pairs(lines_a: DataFrame, lines_b: DataFrame, *, salts: int = STREAM_JOIN_SALTS) -> DataFrame:
     """Grandchild-grandparent pairs from two reads of one stream of whitespace edge lines.
 
     A stream-stream inner join keeps every edge in state, so a path whose edges arrive in
-    different micro-batches is emitted once, when its second edge arrives.
+    different micro-batches is emitted once, when its second edge arrives. Hot keys cannot be
+    found ahead of a stream, so every key is salted: an edge on the child side (many children
+    may share one parent) goes to one of ``salts`` state partitions by a hash of the line, and
+    an edge on the parent side is kept in all of them. A founder's children are thereby spread
+    over ``salts`` tasks at the cost of ``salts`` copies of the parent-side state.
     """
-    a = parse_edges(lines_a, "whitespace").select(F.col("child").alias("grandchild"),
-                                                  F.col("parent").alias("mid"))
-    b = parse_edges(lines_b, "whitespace").select(F.col("child").alias("mid_b"),
-                                                  F.col("parent").alias("grandparent"))
-    return a.join(b, F.col("mid") == F.col("mid_b"), "inner").select("grandchild", "grandparent")
+    a = parse_edges(lines_a, "whitespace").select(
+        F.col("child").alias("grandchild"), F.col("parent").alias("mid"),
+        F.pmod(F.xxhash64("child", "parent"), F.lit(salts)).cast("int").alias("salt_a"))
+    b = parse_edges(lines_b, "whitespace").select(
+        F.col("child").alias("mid_b"), F.col("parent").alias("grandparent"),
+        F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt_b"))
+    cond = (F.col("mid") == F.col("mid_b")) & (F.col("salt_a") == F.col("salt_b"))
+    return a.join(b, cond, "inner").select("grandchild", "grandparent")
 
 
 def watch_tree(spark: SparkSession, root: str, *, files_per_batch: int | None = None) -> DataFrame:

@@ -140,3 +140,9 @@ def test_grandparents_job_orders_by_middle_person(spark, scratch):
     jobs.grandparents_job(spark, src, f"{scratch}/out", "whitespace", input_format="parquet")
     lines = "".join(read_parts(f"{scratch}/out")).splitlines()
     assert lines == ["grandchild\tgrandparent", "b\ty", "a\tz", "c\tx"]
+
+
+def test_expand_in_chunks(spark):
+    df = spark.createDataFrame([("a", 25), ("b", 1), ("c", 10)], "k string, n long")
+    got = Counter(r.k for r in joins.expand(df, "n", chunk=4).collect())
+    assert got == {"a": 25, "b": 1, "c": 10}
