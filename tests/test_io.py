@@ -80,8 +80,8 @@ def test_header_sink_with_several_parts(spark, scratch):
     assert "".join(parts).splitlines() == ["value"] + [str(i) for i in range(50)]
 
 
-# Four distinct multi-byte strings for the records (invented for the test).
-TEXTS = ["春眠不觉晓", "处处闻啼鸟", "夜来风雨声", "花落知多少"]
+# Four distinct multi-byte strings, made up for the test.
+TEXTS = ["值一：数据", "值二：文件", "值三：记录", "值四：序列"]
 
 
 def test_sequence_file_round_trip(spark, scratch):
@@ -105,3 +105,21 @@ def test_sequence_file_empty_and_wrong_schema(spark, scratch):
     with pytest.raises(TypeError):
         write_sequence_file(spark.createDataFrame([(1, "a")], "key long, value string"), f"{scratch}/x")
     assert not os.path.exists(f"{scratch}/x")
+
+
+def test_numbered_lines_across_many_splits(spark, scratch):
+    os.makedirs(f"{scratch}/t")
+    expected = []
+    for name, count in [("big.txt", 500), ("small.txt", 3)]:
+        with open(f"{scratch}/t/{name}", "w") as f:
+            for i in range(count):
+                f.write(f"{name}-{i}\n")
+                expected.append((name, i + 1, f"{name}-{i}"))
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "512")
+    try:
+        got = read_numbered_lines(spark, f"{scratch}/t")
+        assert got.select("path").distinct().count() == 2
+        assert rows(got) == sorted(expected)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
