@@ -28,6 +28,14 @@ STREAM_JOIN_SALTS = 8
 
 LINE_SCHEMA = T.StructType([T.StructField("line", T.StringType(), True)])
 
+# The fixed schema of Spark's binaryFile source.
+BINARY_FILE_SCHEMA = T.StructType([
+    T.StructField("path", T.StringType(), False),
+    T.StructField("modificationTime", T.TimestampType(), False),
+    T.StructField("length", T.LongType(), False),
+    T.StructField("content", T.BinaryType(), True),
+])
+
 
 def read_stream(spark: SparkSession, path: str, schema: T.StructType, *,
                 files_per_batch: int | None = None, fmt: str = "parquet") -> DataFrame:
@@ -134,12 +142,14 @@ def watch_tree(spark: SparkSession, root: str, *, files_per_batch: int | None =
     """A stream of ``path, modified, content`` for files landing anywhere below ``root``.
 
     ``path`` is relative to ``root``; hidden files and folders are left out by
-    ``ingest_files``.
+    ``ingest_files``. Spark's file stream source records zero-length files as seen but gives
+    no row for them, so empty files do not reach the stream.
     """
     from keyline.functions.text import relative_path
     from keyline.sources.text import root_path
 
-    reader = spark.readStream.format("binaryFile").option("recursiveFileLookup", "true")
+    reader = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
+              .option("recursiveFileLookup", "true"))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     base = root_path(spark, root)

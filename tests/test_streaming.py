@@ -74,3 +74,24 @@ def test_incremental_totals_merge_each_file_once(spark, scratch):
     with pytest.raises(Exception):
         table.merge(bad)
     assert table.version() == before and rows(table.totals()) == rows(expected)
+
+
+def test_watch_tree_ingests_each_visible_file_once(spark, scratch):
+    import os
+
+    root, table, ckpt = f"{scratch}/tree", f"{scratch}/files", f"{scratch}/ckpt"
+    waves = [{"a.txt": b"x\r\ny", "d/b.bin": b"\x1f\x8b\x00", "_tmp/c.txt": b"no"},
+             {"d/e/f.txt": b"", ".crc": b"no", "g.txt": b"\n"}]
+    expected = {}
+    for wave in waves:
+        for name, data in wave.items():
+            os.makedirs(os.path.dirname(f"{root}/{name}"), exist_ok=True)
+            with open(f"{root}/{name}", "wb") as f:
+                f.write(data)
+            # Spark's file stream source gives no row for a zero-length file.
+            if not name.startswith(("_", ".")) and data:
+                expected[name] = data
+        stream = running.ingest_files(running.watch_tree(spark, root))
+        running.append_to(stream, table, ckpt).awaitTermination()
+    got = {r.path: (r.length, bytes(r.content)) for r in spark.read.parquet(table).collect()}
+    assert got == {k: (len(v), v) for k, v in expected.items()}
