@@ -13,7 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyline.operators.aggregates import route_bucket
 
 
 def delimited(columns: Sequence[str], sep: str = "\t") -> Column:
@@ -69,7 +68,3 @@ def write_routed(df: DataFrame, path: str, bucket: Column | str, order_by: Seque
     (ranged.sortWithinPartitions(*keys).select("bucket", "value")
      .write.mode(mode).partitionBy("bucket").text(path))
 
-
-def mobile_bucket(key: str = "phone") -> Column:
-    """Routing bucket of a phone number: 0 for exactly 11 characters, else 1."""
-    return route_bucket(key)
