@@ -7,6 +7,7 @@ import json
 
 from keyline.plans import jobs
 from keyline.session import build_session
+from keyline.streaming import jobs as stream_jobs
 
 JOBS = {
     "word-count": jobs.word_count_job,
@@ -23,12 +24,26 @@ JOBS = {
     "file-load": jobs.file_load_job,
 }
 
+# Streaming jobs take a landing folder, a result table and a checkpoint folder.
+STREAM_JOBS = {
+    "word-count-stream": stream_jobs.word_count_stream_job,
+    "hello-counter-stream": stream_jobs.hello_counter_stream_job,
+    "max-value-stream": stream_jobs.max_value_stream_job,
+    "traffic-totals-stream": stream_jobs.traffic_totals_stream_job,
+    "distinct-lines-stream": stream_jobs.distinct_lines_stream_job,
+    "grandparents-stream": stream_jobs.grandparents_stream_job,
+    "file-ingest-stream": stream_jobs.file_ingest_stream_job,
+}
+
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="keyline", description=__doc__)
-    parser.add_argument("job", choices=sorted(JOBS))
+    parser.add_argument("job", choices=sorted([*JOBS, *STREAM_JOBS, "traffic-merge"]))
     parser.add_argument("input")
     parser.add_argument("output")
+    parser.add_argument("checkpoint", nargs="?", help="checkpoint folder of a streaming job")
+    parser.add_argument("--keep-running", metavar="INTERVAL",
+                        help="streaming jobs: keep running with this trigger interval")
     parser.add_argument("--input-format", choices=["text", "parquet"])
     parser.add_argument("--recursive", action="store_true", help="read input folders recursively")
     parser.add_argument("--gzip", action="store_true", help="compress word-count output")
@@ -54,6 +69,20 @@ def main(argv: list[str] | None = None) -> None:
     if args.dialect:
         options["dialect"] = args.dialect
     spark = build_session()
+    if args.job == "traffic-merge":
+        merged = stream_jobs.traffic_merge_job(spark, args.input, args.output)
+        print(json.dumps({"merged": merged}))
+        return
+    if args.job in STREAM_JOBS:
+        if not args.checkpoint:
+            parser.error("streaming jobs need a checkpoint folder")
+        stream_options = {k: v for k, v in options.items() if k == "input_format"}
+        if args.keep_running:
+            stream_options.update(once=False, interval=args.keep_running)
+        query = STREAM_JOBS[args.job](spark, args.input, args.output, args.checkpoint, **stream_options)
+        if args.keep_running:
+            query.awaitTermination()
+        return
     result = JOBS[args.job](spark, args.input, args.output, **options)
     if result:
         print(json.dumps({"Sensitive words": result}))

@@ -18,3 +18,20 @@ def test_grandparents_command_tab_dialect(spark, scratch):
     lines_df(spark, ["a b\tm", "m\tz z", "child\tm"]).write.parquet(src)
     main(["grandparents", src, f"{scratch}/out", "--input-format", "parquet", "--dialect", "tab"])
     assert "".join(read_parts(f"{scratch}/out")) == "a b\tz z\n"
+
+
+def test_stream_command_resumes(spark, scratch):
+    import os
+
+    os.makedirs(f"{scratch}/land")
+    with open(f"{scratch}/land/a.txt", "w") as f:
+        f.write("a\tb\nb\n")
+    args = ["word-count-stream", f"{scratch}/land", f"{scratch}/table", f"{scratch}/ckpt"]
+    main(args)
+    with open(f"{scratch}/land/b.txt", "w") as f:
+        f.write("b\n\n")
+    main(args)
+    from keyline.streaming.running import RunningAggregate
+
+    got = sorted(tuple(r) for r in RunningAggregate(f"{scratch}/table", ["word"]).read(spark).collect())
+    assert got == [("", 1), ("a", 1), ("b", 3)]

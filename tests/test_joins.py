@@ -146,3 +146,19 @@ def test_expand_in_chunks(spark):
     df = spark.createDataFrame([("a", 25), ("b", 1), ("c", 10)], "k string, n long")
     got = Counter(r.k for r in joins.expand(df, "n", chunk=4).collect())
     assert got == {"a": 25, "b": 1, "c": 10}
+
+
+def test_hot_key_rows_spread_over_salts(spark):
+    from pyspark.sql import functions as F
+
+    # One key holds a third of the left rows.
+    left = spark.createDataFrame([(0 if i % 3 == 0 else i, i) for i in range(3000)], "k int, x int")
+    right = spark.createDataFrame([(0, "hot"), (1, "one")], "k2 int, y string")
+    lk, rk = left.withColumn("__k", F.col("k")), right.withColumn("__k", F.col("k2"))
+    hot = joins._hot_keys(lk, rk, hot_rows=100, max_hot_keys=10, rows_per_salt=100, max_salts=64)
+    assert [tuple(r) for r in hot.collect()] == [(0, 10, True)]
+    salted = joins._salted(lk, hot, F.col("__split_left"), ["k", "x"])
+    per_salt = salted.where(F.col("k") == 0).groupBy("__salt").count().collect()
+    assert len(per_salt) == 10 and max(r["count"] for r in per_salt) < 200
+    copies = joins._salted(rk, hot, ~F.col("__split_left"), ["k2", "y"])
+    assert copies.where(F.col("k2") == 0).count() == 10 and copies.where(F.col("k2") == 1).count() == 1
