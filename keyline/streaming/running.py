@@ -23,6 +23,9 @@ from pyspark.sql.streaming import StreamingQuery
 from keyline.operators.aggregates import HELLO_TERM, contains_count
 from keyline.operators.parsing import explode_tokens, parse_edges, parse_int_pairs, parse_traffic
 
+# Marker that makes a snapshot of a running aggregate count.
+SNAPSHOT_MARKER = "_COMMITTED"
+
 # State partitions per join key of the streaming path join.
 STREAM_JOIN_SALTS = 8
 
@@ -76,13 +79,50 @@ class RunningAggregate:
         return _start(writer, checkpoint, available_now, processing_time)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The current value of every key: its change from the latest batch."""
+        """The current value of every key: its newest change, starting from the latest snapshot."""
+        upto = self._latest_snapshot(spark)
         changes = spark.read.parquet(self.changes)
+        if upto is not None:
+            base = spark.read.parquet(self._snapshot_dir(upto)).withColumn("batch", F.lit(upto).cast("int"))
+            changes = base.unionByName(changes.where(F.col("batch") > upto))
         values = [c for c in changes.columns if c not in self.keys and c != "batch"]
         latest = F.max_by(F.struct(*values), F.col("batch")).alias("__v")
         grouped = changes.groupBy(*self.keys).agg(latest) if self.keys else changes.agg(latest)
         return grouped.select(*self.keys, *[F.col(f"__v.{c}").alias(c) for c in values])
 
+    def compact(self, spark: SparkSession) -> int:
+        """Write the current values as a snapshot of all batches so far and return its batch.
+
+        Later reads start from the newest snapshot and only scan the batches after it. The
+        snapshot counts once its marker file exists, so an interrupted compaction is ignored.
+        """
+        upto = spark.read.parquet(self.changes).agg(F.max("batch")).first()[0]
+        target = self._snapshot_dir(upto)
+        self.read(spark).write.mode("overwrite").parquet(target)
+        fs, path = _fs(spark, f"{target}/{SNAPSHOT_MARKER}")
+        fs.create(path, True).close()
+        return int(upto)
+
+    def _snapshot_dir(self, upto: int) -> str:
+        return f"{self.table}/snapshots/upto={upto}"
+
+    def _latest_snapshot(self, spark: SparkSession) -> int | None:
+        fs, root = _fs(spark, f"{self.table}/snapshots")
+        if not fs.exists(root):
+            return None
+        done = []
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if name.startswith("upto=") and fs.exists(status.getPath().suffix(f"/{SNAPSHOT_MARKER}")):
+                done.append(int(name[len("upto="):]))
+        return max(done) if done else None
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
 
 def word_counts(lines: DataFrame) -> DataFrame:
     """Streaming word counts: ``word, count``."""

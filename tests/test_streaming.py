@@ -23,6 +23,8 @@ def test_word_count_stream_resumes_without_double_counting(spark, scratch):
     stream = running.read_stream(spark, landing, running.LINE_SCHEMA, files_per_batch=1)
     result.start(running.word_counts(stream), ckpt).awaitTermination()
     assert rows(result.read(spark)) == rows(agg.word_count(lines_df(spark, first)))
+    assert result.compact(spark) >= 0
+    assert rows(result.read(spark)) == rows(agg.word_count(lines_df(spark, first)))
     # Stop, more data lands, restart from the same checkpoint.
     _land(spark, landing, second)
     stream = running.read_stream(spark, landing, running.LINE_SCHEMA, files_per_batch=1)
