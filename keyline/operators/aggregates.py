@@ -73,18 +73,32 @@ def count_lines_containing(lines: DataFrame, terms: Iterable[str], *,
     return counts.select(F.inline(pairs))
 
 
-def observe_lines_containing(lines: DataFrame, term: str = HELLO_TERM, *,
-                             line_col: str = "line", name: str = COUNTER_GROUP):
-    """Attach a named counter of lines containing ``term`` to ``lines`` without an extra scan.
-
-    Returns ``(observed_df, observation)``; ``observation.get[term]`` is available after the
-    first action on a plan that consumes ``observed_df`` once.
+def observe_terms(lines: DataFrame, terms: Iterable[str], *, line_col: str = "line",
+                  name: str = COUNTER_GROUP):
+    """Attach named counters of lines containing each term to ``lines`` without an extra scan.
+
+    Returns ``(observed_df, observation)``; after the first action on a plan that consumes
+    ``observed_df`` once, ``observation.get`` maps each term to its number of lines. Keep a
+    shuffle between the observed rows and any global sort: range sampling re-runs the stage
+    below it.
     """
     from pyspark.sql import Observation
 
     observation = Observation(name)
-    observed = lines.observe(observation, contains_count(F.col(line_col), term).alias(term))
-    return observed, observation
+    counters = [contains_count(F.col(line_col), t).alias(t) for t in terms]
+    return lines.observe(observation, *counters), observation
+
+
+def observe_lines_containing(lines: DataFrame, term: str = HELLO_TERM, *,
+                             line_col: str = "line", name: str = COUNTER_GROUP):
+    """``observe_terms`` for a single term (by default the ``hello`` counter)."""
+    return observe_terms(lines, [term], line_col=line_col, name=name)
+
+
+def repeated_lines(lines: DataFrame, *, line_col: str = "line") -> DataFrame:
+    """Each line that occurs more than once, with its number of occurrences."""
+    counts = lines.groupBy(line_col).agg(F.count(F.lit(1)).alias("occurrences"))
+    return counts.where(F.col("occurrences") > 1)
 
 
 def route_bucket(key: Column | str, length: int = MOBILE_LENGTH) -> Column:
@@ -117,6 +131,22 @@ def bucket_summary(traffic: DataFrame, key: str = "phone",
         *[F.sum(c).cast("bigint").alias(c) for c in columns])
 
 
+def group_summary(df: DataFrame, group: str, key: str, columns: Sequence[str], *,
+                  distinct_name: str | None = None) -> DataFrame:
+    """Per ``group``: ``lines`` (rows), distinct ``key`` values (named ``distinct_name``,
+    by default the key name with an ``s``) and the column totals.
+
+    Sums are first taken per (group, key), so distinct keys are counted from one row per pair
+    and a hot key is reduced map-side before either shuffle.
+    """
+    per_key = df.groupBy(group, key).agg(F.count(F.lit(1)).alias("__rows"),
+                                         *[F.sum(c).alias(c) for c in columns])
+    return per_key.groupBy(group).agg(
+        F.sum("__rows").cast("bigint").alias("lines"),
+        F.count(F.lit(1)).alias(distinct_name or f"{key}s"),
+        *[F.sum(c).cast("bigint").alias(c) for c in columns])
+
+
 def lines_per_group(lines: DataFrame, group: str, term: str = HELLO_TERM, *,
                     line_col: str = "line") -> DataFrame:
     """Per group: number of lines and number of lines containing ``term``."""

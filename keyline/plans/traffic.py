@@ -101,3 +101,16 @@ def approx_distinct_phones(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated number of distinct phones (HyperLogLog++); every line is still validated."""
     parsed = parse_traffic(_log(spark, folder))
     return parsed.agg(approx_distinct("phone").alias("distinct_phones"))
+
+
+TRAFFIC_FILE_SUMMARY_SQL = f"""
+SELECT log_file, count(*)::BIGINT AS lines, count(DISTINCT phone)::BIGINT AS phones,
+       sum(t1)::BIGINT AS t1, sum(t2)::BIGINT AS t2, sum(t3)::BIGINT AS t3, sum(t4)::BIGINT AS t4
+FROM ({_SQL_PARSED.format(keep='log_file,', source='traffic_log')}) GROUP BY log_file"""
+
+
+def traffic_file_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per delivered log file: lines, distinct phones and the four totals, to reconcile
+    deliveries (a file delivered twice doubles its lines but not its phones)."""
+    return agg.group_summary(parse_traffic(_log(spark, folder), keep=["log_file"]), "log_file",
+                             "phone", COUNTERS)

@@ -89,6 +89,15 @@ def distinct_lines(spark: SparkSession, folder: str) -> DataFrame:
     return agg.distinct_lines(_corpus(spark, folder)).orderBy("line")
 
 
+REPEATED_LINES_SQL = """
+SELECT line, count(*)::BIGINT AS occurrences FROM word_lines GROUP BY line HAVING count(*) > 1"""
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each corpus line occurring more than once (boilerplate, copies) with its count."""
+    return agg.repeated_lines(_corpus(spark, folder))
+
+
 WORD_TOKENS_SQL = """
 SELECT path, line_no, (pos - 1)::INT AS pos, word
 FROM (SELECT path, line_no,

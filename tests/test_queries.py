@@ -15,6 +15,7 @@ CASES = {
     "word_count_gzip": (words.word_count_gzip, words.WORD_COUNT_SQL),
     "word_count_hello_counter": (words.word_count_hello_counter, words.WORD_COUNT_SQL),
     "distinct_lines": (words.distinct_lines, words.DISTINCT_LINES_SQL),
+    "repeated_lines": (words.repeated_lines, words.REPEATED_LINES_SQL),
     "word_tokens": (words.word_tokens, words.WORD_TOKENS_SQL),
     "lines_containing_terms": (words.lines_containing_terms, words.LINES_CONTAINING_TERMS_SQL),
     "word_count_per_file": (words.word_count_per_file, words.WORD_COUNT_PER_FILE_SQL),
@@ -29,6 +30,7 @@ CASES = {
     "traffic_totals_distinct_lines": (traffic.traffic_totals_distinct_lines,
                                       traffic.TRAFFIC_TOTALS_DISTINCT_LINES_SQL),
     "traffic_bucket_summary": (traffic.traffic_bucket_summary, traffic.TRAFFIC_BUCKET_SUMMARY_SQL),
+    "traffic_file_summary": (traffic.traffic_file_summary, traffic.TRAFFIC_FILE_SUMMARY_SQL),
     "int_pairs": (pairs.int_pairs, pairs.INT_PAIRS_SQL),
     "max_value_per_key": (pairs.max_value_per_key, pairs.MAX_VALUE_PER_KEY_SQL),
     "max_value_per_key_sorted": (pairs.max_value_per_key_sorted, pairs.MAX_VALUE_PER_KEY_SQL),

@@ -66,3 +66,11 @@ def test_word_count_per_file_and_hello_lines(spark):
 def test_space_separated_word_count(spark):
     got = rows(agg.word_count(lines_df(spark, ["a  b", "a\tb ", "   ", ""]), sep=" "))
     assert got == [("", 2), ("a", 1), ("a\tb", 1), ("b", 1)]
+
+
+def test_observe_several_terms_and_repeated_lines(spark):
+    observed, observation = agg.observe_terms(lines_df(spark, F1_LINES), ["hello", "ello", "absent"])
+    agg.word_count(observed).collect()
+    assert observation.get == {"hello": 3, "ello": 4, "absent": 0}
+    got = rows(agg.repeated_lines(lines_df(spark, ["a", "b", "a", "", "", "a", "A"])))
+    assert got == [("", 2), ("a", 3)]
