@@ -59,21 +59,11 @@ def lines_without_terms(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def link(recs: DataFrame, *, keep_key: bool = False, **skew) -> DataFrame:
-    """Every factory-address pair sharing a key: ``factoryname, addressed[, key]``.
-
-    Repeated records are joined once with their multiplicities, and hot keys are salted.
-    """
-    both = joins.shared(joins.weighted(recs, ["side", "key", "name"], "n"))
-    fac = both.where(F.col("side") == "factory").select(
-        F.col("key").alias("fkey"), F.col("name").alias("factoryname"), F.col("n").alias("nf"))
-    adr = both.where(F.col("side") == "address").select(
-        F.col("key").alias("akey"), F.col("name").alias("addressed"), F.col("n").alias("na"))
-    joined = joins.salted_join(fac, adr, "fkey", "akey", **skew)
-    cols = ["factoryname", "addressed"] + (["fkey"] if keep_key else [])
-    out = joined.select(*cols, (F.col("nf") * F.col("na")).alias("__n"))
-    if keep_key:
-        out = out.withColumnRenamed("fkey", "key")
-    return joins.expand(out, "__n")
+    """Every factory-address pair sharing a key: ``factoryname, addressed[, key]``."""
+    factories = recs.where(F.col("side") == "factory").select("key", F.col("name").alias("factoryname"))
+    addresses = recs.where(F.col("side") == "address").select("key", F.col("name").alias("addressed"))
+    out = joins.link_tables(factories, addresses, "key", keep_key=keep_key, **skew)
+    return out.select("factoryname", "addressed", *(["key"] if keep_key else []))
 
 
 FACTORY_ADDRESS_JOIN_SQL = LINK_SQL_TEMPLATE.format(records=PLANT_RECORDS_SQL)
