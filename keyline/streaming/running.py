@@ -64,6 +64,7 @@ class RunningAggregate:
     def __init__(self, table: str, keys: Sequence[str]):
         self.table = table.rstrip("/")
         self.keys = list(keys)
+        self.schema: T.StructType | None = None
 
     @property
     def changes(self) -> str:
@@ -75,11 +76,17 @@ class RunningAggregate:
     def start(self, updates: DataFrame, checkpoint: str, *, available_now: bool = True,
               processing_time: str | None = None) -> StreamingQuery:
         """Run the streaming aggregate ``updates`` (a grouped streaming DataFrame)."""
+        self.schema = updates.schema
         writer = updates.writeStream.outputMode("update").foreachBatch(self._write_batch)
         return _start(writer, checkpoint, available_now, processing_time)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current value of every key: its newest change, starting from the latest snapshot."""
+        fs, path = _fs(spark, self.changes)
+        if not fs.exists(path):
+            if self.schema is None:
+                raise FileNotFoundError(f"no batch has been written to {self.table} yet")
+            return spark.createDataFrame([], self.schema)
         upto = self._latest_snapshot(spark)
         changes = spark.read.parquet(self.changes)
         if upto is not None:

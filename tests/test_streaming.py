@@ -97,3 +97,13 @@ def test_watch_tree_ingests_each_visible_file_once(spark, scratch):
         running.append_to(stream, table, ckpt).awaitTermination()
     got = {r.path: (r.length, bytes(r.content)) for r in spark.read.parquet(table).collect()}
     assert got == {k: (len(v), v) for k, v in expected.items()}
+
+
+def test_running_aggregate_of_empty_stream(spark, scratch):
+    import os
+
+    os.makedirs(f"{scratch}/in")
+    result = running.RunningAggregate(f"{scratch}/t", ["word"])
+    stream = running.read_stream(spark, f"{scratch}/in", running.LINE_SCHEMA)
+    result.start(running.word_counts(stream), f"{scratch}/c").awaitTermination()
+    assert result.read(spark).count() == 0
