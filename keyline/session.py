@@ -8,6 +8,7 @@ back to a machine-local temporary folder.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -47,13 +48,20 @@ def build_session(app_name: str = "keyline", master: str | None = None,
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and job scratch data, from ``spark.checkpoint.dir``."""
+    """The shared folder for checkpoints and job scratch data, from ``spark.checkpoint.dir``.
+
+    Only a local-mode session, whose driver and executors share one machine, gets a new
+    temporary folder when none is configured; any other session must name a shared folder.
+    """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="keyline-"))
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
     raise RuntimeError(
         "spark.checkpoint.dir is not set; point it at a folder on a file system shared by "
         "the driver and all executors")
@@ -66,5 +74,6 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint`` write below the shared folder."""
+    folder = shared_dir(spark)
     if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(shared_dir(spark))
+        spark.sparkContext.setCheckpointDir(folder)
