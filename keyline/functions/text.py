@@ -74,12 +74,14 @@ def relative_path(path: Column | str, root: str) -> Column:
     """The part of a file URI below the folder ``root`` (a plain, decoded path), decoded.
 
     Spark reports file locations as URIs with reserved characters percent-encoded (a space
-    as ``%20``) while ``+`` stays literal, so ``+`` is protected before decoding.
+    as ``%20``) while ``+`` stays literal, so ``+`` is protected before decoding. When
+    ``root`` is the file itself, its name is returned.
     """
     decoded = F.url_decode(F.replace(_col(path), F.lit("+"), F.lit("%2B")))
     prefix = root.rstrip("/") + "/"
     at = F.locate(prefix, decoded)
-    return F.when(at > 0, decoded.substr(at + len(prefix), F.lit(1 << 30))).otherwise(decoded)
+    return F.when(at > 0, decoded.substr(at + len(prefix), F.lit(1 << 30))) \
+        .otherwise(F.substring_index(decoded, "/", -1))
 
 
 def has_hidden_segment(rel_path: Column | str) -> Column:

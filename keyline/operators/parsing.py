@@ -2,9 +2,9 @@
 
 Every parser is a projection over a ``line`` column. Malformed input fails the job through
 ``raise_error`` inside the projection, so the check runs where the data is read, in parallel,
-and nothing is collected. Because Spark prunes unused columns, a parser only validates the
-fields that the downstream plan reads; the typed outputs below always read every field that
-the record needs.
+and nothing is collected. Spark prunes columns that a plan does not read, so every typed
+output column is derived from one array that is only produced once the whole record has
+passed its checks: reading any one column validates the entire line.
 """
 
 from __future__ import annotations

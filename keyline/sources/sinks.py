@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-
 def delimited(columns: Sequence[str], sep: str = "\t") -> Column:
     """One text value per row: the columns as text, NULL as empty, joined by ``sep``."""
     return F.concat_ws(sep, *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in columns])

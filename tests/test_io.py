@@ -126,3 +126,11 @@ def test_numbered_lines_across_many_splits(spark, scratch):
         assert rows(got) == sorted(expected)
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+
+
+def test_read_single_file_below_a_hidden_folder(spark, scratch):
+    os.makedirs(f"{scratch}/_landing")
+    with open(f"{scratch}/_landing/day 1.txt", "w") as f:
+        f.write("a\tb\n")
+    got = rows(read_lines(spark, f"{scratch}/_landing/day 1.txt", with_path=True))
+    assert got == [("day 1.txt", "a\tb")]
