@@ -38,7 +38,7 @@ STREAM_JOBS = {
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="keyline", description=__doc__)
-    parser.add_argument("job", choices=sorted([*JOBS, *STREAM_JOBS, "traffic-merge"]))
+    parser.add_argument("job", choices=sorted([*JOBS, *STREAM_JOBS, "traffic-merge", "file-ingest"]))
     parser.add_argument("input")
     parser.add_argument("output")
     parser.add_argument("checkpoint", nargs="?", help="checkpoint folder of a streaming job")
@@ -69,6 +69,11 @@ def main(argv: list[str] | None = None) -> None:
     if args.dialect:
         options["dialect"] = args.dialect
     spark = build_session()
+    if args.job == "file-ingest":
+        from keyline.streaming.ingest import TreeIngest
+
+        print(json.dumps({"added": TreeIngest(spark, args.input, args.output).run_once()}))
+        return
     if args.job == "traffic-merge":
         merged = stream_jobs.traffic_merge_job(spark, args.input, args.output)
         print(json.dumps({"merged": merged}))

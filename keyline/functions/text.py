@@ -70,14 +70,15 @@ def lines_of(text: Column | str) -> Column:
     return F.split(_col(text), "\n", -1)
 
 
-def relative_path(path: Column | str, root: str) -> Column:
-    """The part of a file URI below the folder ``root`` (a plain, decoded path), decoded.
+def relative_path(path: Column | str, root: str, *, encoded: bool = True) -> Column:
+    """The part of a file location below the folder ``root`` (a plain, decoded path).
 
-    Spark reports file locations as URIs with reserved characters percent-encoded (a space
-    as ``%20``) while ``+`` stays literal, so ``+`` is protected before decoding. When
+    ``_metadata.file_path`` is a URI with reserved characters percent-encoded (a space as
+    ``%20``) while ``+`` stays literal, so ``+`` is protected before decoding; the
+    ``binaryFile`` source's ``path`` column is a plain path (pass ``encoded=False``). When
     ``root`` is the file itself, its name is returned.
     """
-    decoded = F.url_decode(F.replace(_col(path), F.lit("+"), F.lit("%2B")))
+    decoded = F.url_decode(F.replace(_col(path), F.lit("+"), F.lit("%2B"))) if encoded else _col(path)
     prefix = root.rstrip("/") + "/"
     at = F.locate(prefix, decoded)
     return F.when(at > 0, decoded.substr(at + len(prefix), F.lit(1 << 30))) \

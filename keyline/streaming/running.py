@@ -200,7 +200,7 @@ def watch_tree(spark: SparkSession, root: str, *, files_per_batch: int | None =
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     base = root_path(spark, root)
-    return reader.load(root).select(relative_path(F.col("path"), base).alias("path"),
+    return reader.load(root).select(relative_path(F.col("path"), base, encoded=False).alias("path"),
                                     F.col("modificationTime").alias("modified"), "content")
 
 

@@ -35,3 +35,16 @@ def test_stream_command_resumes(spark, scratch):
 
     got = sorted(tuple(r) for r in RunningAggregate(f"{scratch}/table", ["word"]).read(spark).collect())
     assert got == [("", 1), ("a", 1), ("b", 3)]
+
+
+def test_file_ingest_command(spark, scratch, capsys):
+    import os
+
+    os.makedirs(f"{scratch}/tree/x")
+    for name in ["x/a.txt", "b.txt"]:
+        with open(f"{scratch}/tree/{name}", "w") as f:
+            f.write(name)
+    main(["file-ingest", f"{scratch}/tree", f"{scratch}/table"])
+    main(["file-ingest", f"{scratch}/tree", f"{scratch}/table"])
+    outputs = [json.loads(x) for x in capsys.readouterr().out.strip().splitlines()[-2:]]
+    assert outputs == [{"added": 2}, {"added": 0}]

@@ -49,12 +49,15 @@ def test_numbered_lines_with_odd_names_and_line_ends(spark, scratch):
 def test_load_and_list_files(spark, scratch):
     root = _tree(scratch)
     open(f"{root}/sub/empty.txt", "w").close()
+    with open(f"{root}/p+q %20 é.txt", "w") as f:
+        f.write("z")
     open(f"{root}/.empty", "w").close()
     loaded = rows(load_files(spark, root).select("path", "length", "content"))
-    assert loaded == [("a.txt", 4, bytearray(b"x\ty\n")), ("sub/b.txt", 2, bytearray(b"x\n")),
-                      ("sub/empty.txt", 0, bytearray(b""))]
+    assert loaded == [("a.txt", 4, bytearray(b"x\ty\n")), ("p+q %20 é.txt", 1, bytearray(b"z")),
+                      ("sub/b.txt", 2, bytearray(b"x\n")), ("sub/empty.txt", 0, bytearray(b""))]
     listed = rows(list_files(spark, root).select("path", "length"))
-    assert listed == [(".empty", 0), ("_skip", 2), ("a.txt", 4), ("sub/b.txt", 2), ("sub/empty.txt", 0)]
+    assert listed == [(".empty", 0), ("_skip", 2), ("a.txt", 4), ("p+q %20 é.txt", 1), ("sub/b.txt", 2),
+                      ("sub/empty.txt", 0)]
 
 
 def test_text_sink_writes_values_unchanged(spark, scratch):

@@ -107,3 +107,26 @@ def test_running_aggregate_of_empty_stream(spark, scratch):
     stream = running.read_stream(spark, f"{scratch}/in", running.LINE_SCHEMA)
     result.start(running.word_counts(stream), f"{scratch}/c").awaitTermination()
     assert result.read(spark).count() == 0
+
+
+def test_tree_ingest_loads_each_file_once_with_empty_files(spark, scratch):
+    import os
+
+    from keyline.streaming.ingest import TreeIngest
+
+    root = f"{scratch}/tree"
+    waves = [{"a.txt": b"x\r\ny", "d/b [1].bin": b"\x1f\x8b\x00", "_tmp/c.txt": b"no", "e.txt": b""},
+             {"d/e/f.txt": b"", ".crc": b"no", "g+h %20.txt": b"\n"}]
+    ingest = TreeIngest(spark, root, f"{scratch}/table")
+    expected = {}
+    for wave in waves:
+        for name, data in wave.items():
+            os.makedirs(os.path.dirname(f"{root}/{name}"), exist_ok=True)
+            with open(f"{root}/{name}", "wb") as f:
+                f.write(data)
+            if not name.startswith(("_", ".")):
+                expected[name] = data
+        assert ingest.run_once() == sum(1 for n in wave if not n.startswith(("_", ".")))
+        assert ingest.run_once() == 0
+    got = {r.path: (r.length, bytes(r.content)) for r in ingest.read().collect()}
+    assert got == {k: (len(v), v) for k, v in expected.items()}
