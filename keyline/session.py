@@ -32,6 +32,30 @@ DEFAULT_CONF = {
 }
 
 
+# Target bytes of one scan split and of one shuffle partition after adaptive coalescing.
+SPLIT_BYTES = 256 * 1024 * 1024
+SHUFFLE_PARTITION_BYTES = 128 * 1024 * 1024
+
+
+def scale_settings(input_bytes: int, *, cores: int | None = None) -> dict[str, str]:
+    """Partition settings for jobs reading about ``input_bytes`` of input.
+
+    Scan splits of 256 MB; an initial shuffle width of one partition per 128 MB of input (at
+    least two per core), which adaptive execution then coalesces towards 128 MB partitions,
+    so the largest aggregation or join shuffle still fits in executor memory and spills
+    gracefully.
+    """
+    width = max(1, -(-input_bytes // SHUFFLE_PARTITION_BYTES))
+    if cores:
+        width = max(width, 2 * cores)
+    return {
+        "spark.sql.files.maxPartitionBytes": str(SPLIT_BYTES),
+        "spark.sql.shuffle.partitions": str(width),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(width),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(SHUFFLE_PARTITION_BYTES),
+    }
+
+
 def build_session(app_name: str = "keyline", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs rely on.

@@ -43,3 +43,11 @@ def test_local_session_gets_its_own_folder():
 def test_cluster_session_needs_a_shared_folder():
     with pytest.raises(RuntimeError):
         shared_dir(_Session("spark://cluster:7077"))
+
+
+def test_scale_settings():
+    from keyline.session import scale_settings
+
+    big = scale_settings(100 * 2**40)
+    assert big["spark.sql.shuffle.partitions"] == str(100 * 2**40 // (128 * 2**20))
+    assert scale_settings(1000, cores=8)["spark.sql.shuffle.partitions"] == "16"
