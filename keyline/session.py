@@ -32,22 +32,25 @@ DEFAULT_CONF = {
 }
 
 
-# Target bytes of one scan split and of one shuffle partition after adaptive coalescing.
+# Bytes of one scan split, input bytes per initial shuffle partition, the cap on shuffle
+# width (map tasks times reduce partitions is the number of shuffle blocks), and the size that
+# adaptive execution coalesces shuffle partitions towards.
 SPLIT_BYTES = 256 * 1024 * 1024
+INPUT_BYTES_PER_SHUFFLE_PARTITION = 1024 * 1024 * 1024
+MAX_SHUFFLE_PARTITIONS = 20_000
 SHUFFLE_PARTITION_BYTES = 128 * 1024 * 1024
 
 
 def scale_settings(input_bytes: int, *, cores: int | None = None) -> dict[str, str]:
     """Partition settings for jobs reading about ``input_bytes`` of input.
 
-    Scan splits of 256 MB; an initial shuffle width of one partition per 128 MB of input (at
-    least two per core), which adaptive execution then coalesces towards 128 MB partitions,
-    so the largest aggregation or join shuffle still fits in executor memory and spills
-    gracefully.
+    Scan splits are 256 MB. Shuffles start one partition per GB of input (at least two per
+    core, at most 20,000): map-side aggregation shrinks most shuffles far below the input, and
+    adaptive execution coalesces partitions towards 128 MB and splits skewed ones, while the
+    cap keeps the number of shuffle blocks manageable on thousands of executors.
     """
-    width = max(1, -(-input_bytes // SHUFFLE_PARTITION_BYTES))
-    if cores:
-        width = max(width, 2 * cores)
+    width = -(-input_bytes // INPUT_BYTES_PER_SHUFFLE_PARTITION)
+    width = min(MAX_SHUFFLE_PARTITIONS, max(width, 2 * (cores or 1)))
     return {
         "spark.sql.files.maxPartitionBytes": str(SPLIT_BYTES),
         "spark.sql.shuffle.partitions": str(width),

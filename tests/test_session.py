@@ -48,6 +48,6 @@ def test_cluster_session_needs_a_shared_folder():
 def test_scale_settings():
     from keyline.session import scale_settings
 
-    big = scale_settings(100 * 2**40)
-    assert big["spark.sql.shuffle.partitions"] == str(100 * 2**40 // (128 * 2**20))
+    assert scale_settings(100 * 2**40)["spark.sql.shuffle.partitions"] == "20000"
+    assert scale_settings(5 * 2**40)["spark.sql.shuffle.partitions"] == "5120"
     assert scale_settings(1000, cores=8)["spark.sql.shuffle.partitions"] == "16"
