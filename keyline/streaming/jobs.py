@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from keyline.streaming import running
 from keyline.streaming.incremental import TotalsTable
@@ -46,49 +47,51 @@ def _append(df, table, checkpoint, once, interval):
 
 
 def word_count_stream_job(spark: SparkSession, source: str, table: str, checkpoint: str, *,
-                          input_format: str = "text", once: bool = True, interval: str = "1 minute"):
+        input_format: str = "text", files_per_batch: int | None = None,
+        once: bool = True, interval: str = "1 minute"):
     """Running ``word, count`` over landing text lines."""
-    lines = landed_lines(spark, source, input_format)
+    lines = landed_lines(spark, source, input_format, files_per_batch=files_per_batch)
     return _aggregate(spark, running.word_counts(lines), ["word"], table, checkpoint, once, interval)
 
 
 def hello_counter_stream_job(spark: SparkSession, source: str, table: str, checkpoint: str, *,
-                             term: str = "hello", input_format: str = "text", once: bool = True,
-                             interval: str = "1 minute"):
+        term: str = "hello", input_format: str = "text", files_per_batch: int | None = None,
+        once: bool = True, interval: str = "1 minute"):
     """Running number of landing lines that contain ``term``."""
-    lines = landed_lines(spark, source, input_format)
+    lines = landed_lines(spark, source, input_format, files_per_batch=files_per_batch)
     return _aggregate(spark, running.term_counter(lines, term), [], table, checkpoint, once, interval)
 
 
 def max_value_stream_job(spark: SparkSession, source: str, table: str, checkpoint: str, *,
-                         input_format: str = "text", once: bool = True, interval: str = "1 minute"):
+        input_format: str = "text", files_per_batch: int | None = None,
+        once: bool = True, interval: str = "1 minute"):
     """Running largest value per key over landing ``k<TAB>v`` lines."""
-    lines = landed_lines(spark, source, input_format)
+    lines = landed_lines(spark, source, input_format, files_per_batch=files_per_batch)
     return _aggregate(spark, running.max_values(lines), ["k"], table, checkpoint, once, interval)
 
 
 def traffic_totals_stream_job(spark: SparkSession, source: str, table: str, checkpoint: str, *,
-                              input_format: str = "text", once: bool = True,
-                              interval: str = "1 minute"):
+        input_format: str = "text", files_per_batch: int | None = None,
+        once: bool = True, interval: str = "1 minute"):
     """Running per-phone totals over landing access-log lines (late lines count too)."""
-    lines = landed_lines(spark, source, input_format)
+    lines = landed_lines(spark, source, input_format, files_per_batch=files_per_batch)
     return _aggregate(spark, running.traffic_totals(lines), ["phone"], table, checkpoint, once, interval)
 
 
 def distinct_lines_stream_job(spark: SparkSession, source: str, table: str, checkpoint: str, *,
-                              input_format: str = "text", once: bool = True,
-                              interval: str = "1 minute"):
+        input_format: str = "text", files_per_batch: int | None = None,
+        once: bool = True, interval: str = "1 minute"):
     """Append each landing line to ``table`` the first time its exact value is seen."""
-    lines = landed_lines(spark, source, input_format)
+    lines = landed_lines(spark, source, input_format, files_per_batch=files_per_batch)
     return _append(running.new_distinct_lines(lines), table, checkpoint, once, interval)
 
 
 def grandparents_stream_job(spark: SparkSession, source: str, table: str, checkpoint: str, *,
-                            input_format: str = "text", once: bool = True,
-                            interval: str = "1 minute"):
+        input_format: str = "text", files_per_batch: int | None = None,
+        once: bool = True, interval: str = "1 minute"):
     """Append grandchild-grandparent pairs as whitespace edge lines land."""
-    a = landed_lines(spark, source, input_format)
-    b = landed_lines(spark, source, input_format)
+    a = landed_lines(spark, source, input_format, files_per_batch=files_per_batch)
+    b = landed_lines(spark, source, input_format, files_per_batch=files_per_batch)
     return _append(running.two_hop_pairs(a, b), table, checkpoint, once, interval)
 
 
@@ -99,6 +102,15 @@ def file_ingest_stream_job(spark: SparkSession, source: str, table: str, checkpo
     return _append(files, table, checkpoint, once, interval)
 
 
+def listing_ingest_stream_job(spark: SparkSession, source: str, table: str, checkpoint: str, *,
+                              schema: StructType, files_per_batch: int | None = None,
+                              once: bool = True, interval: str = "1 minute"):
+    """Append the visible files of a landing stream of listings (``path, modified, content``
+    Parquet rows, as ``load_files`` produces) to ``table``, each listed file once."""
+    listings = running.read_stream(spark, source, schema, files_per_batch=files_per_batch)
+    return _append(running.ingest_files(listings), table, checkpoint, once, interval)
+
+
 def traffic_merge_job(spark: SparkSession, source: str, table: str) -> bool:
     """Merge a delivered batch (Parquet ``log_file, line``) into the per-phone totals table."""
     return TotalsTable(spark, table).merge(spark.read.parquet(source).select("log_file", "line"))
