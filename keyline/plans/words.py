@@ -186,9 +186,11 @@ CORPUS_TOP_LEVEL_LINES_SQL = r"""
 SELECT path, line_no, line FROM word_lines
 WHERE NOT regexp_matches(path, '(^|/)[_.]') AND NOT contains(path, '/')"""
 
+_SQL_VISIBLE_LINES = "(SELECT line FROM word_lines WHERE NOT regexp_matches(path, '(^|/)[_.]'))"
+
 WORD_COUNT_TREE_SQL = f"""
 SELECT word, count(*)::BIGINT AS count
-FROM ({_SQL_WORDS.format(keep='', source="(SELECT line FROM word_lines WHERE NOT regexp_matches(path, '(^|/)[_.]'))")})
+FROM ({_SQL_WORDS.format(keep='', source=_SQL_VISIBLE_LINES)})
 GROUP BY word ORDER BY word"""
 
 

@@ -30,7 +30,8 @@ class _Session:
 
 
 def test_configured_folder_wins():
-    assert shared_dir(_Session("yarn", {"spark.checkpoint.dir": "hdfs:///shared/ckpt/"})) == "hdfs:///shared/ckpt"
+    configured = _Session("yarn", {"spark.checkpoint.dir": "hdfs:///shared/ckpt/"})
+    assert shared_dir(configured) == "hdfs:///shared/ckpt"
     assert shared_dir(_Session("yarn", current="hdfs:///c/x")) == "hdfs:///c/x"
 
 
