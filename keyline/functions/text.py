@@ -48,11 +48,11 @@ def ws_tokens(line: Column | str) -> Column:
 
 
 def _strict_number(text: Column, type_name: str, what: str) -> Column:
-    ok = text.rlike(INTEGER_TEXT)
+    # try_cast gives NULL for a value out of range, so the check holds without ANSI mode.
+    ok = text.rlike(INTEGER_TEXT) & text.try_cast(type_name).isNotNull()
     error = F.raise_error(F.concat(F.lit(f"malformed {what}: "),
                                    F.coalesce(text, F.lit("<missing field>"))))
-    # A value that matches the pattern but does not fit the type fails in the ANSI cast.
-    return F.when(ok, text.cast(type_name)).otherwise(error.cast(type_name))
+    return F.when(ok, text.try_cast(type_name)).otherwise(error.cast(type_name))
 
 
 def strict_int(text: Column | str, what: str = "32-bit integer") -> Column:

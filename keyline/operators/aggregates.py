@@ -33,9 +33,19 @@ def word_count(lines: DataFrame, *, line_col: str = "line", sep: str = "\t",
     return words.groupBy(*by, "word").agg(F.count(F.lit(1)).alias("count"))
 
 
+def checked_sum(column: str) -> Column:
+    """Aggregate: the 64-bit sum of ``column``; a sum outside 64 bits fails the job whatever
+    the session's ANSI setting (``try_sum`` gives NULL on overflow, which is turned into an
+    error unless the column held no values)."""
+    total = F.try_sum(column)
+    overflow = total.isNull() & (F.count(column) > 0)
+    return F.when(overflow, F.raise_error(F.lit(f"sum of {column} outside 64 bits")).cast("bigint")) \
+        .otherwise(total.cast("bigint"))
+
+
 def sum_by_key(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """64-bit sums of ``columns`` per ``key``; ANSI mode turns overflow into a job failure."""
-    return df.groupBy(key).agg(*[F.sum(c).cast("bigint").alias(c) for c in columns])
+    """64-bit sums of ``columns`` per ``key``; a sum outside 64 bits fails the job."""
+    return df.groupBy(key).agg(*[checked_sum(c).alias(c) for c in columns])
 
 
 def max_by_key(df: DataFrame, key: str = "k", value: str = "v") -> DataFrame:
@@ -127,8 +137,7 @@ def bucket_summary(traffic: DataFrame, key: str = "phone",
     """
     per_key = routed_totals(traffic, key, columns)
     return per_key.groupBy("bucket").agg(
-        F.count(F.lit(1)).alias("phones"),
-        *[F.sum(c).cast("bigint").alias(c) for c in columns])
+        F.count(F.lit(1)).alias("phones"), *[checked_sum(c).alias(c) for c in columns])
 
 
 def group_summary(df: DataFrame, group: str, key: str, columns: Sequence[str], *,
@@ -140,11 +149,11 @@ def group_summary(df: DataFrame, group: str, key: str, columns: Sequence[str], *
     and a hot key is reduced map-side before either shuffle.
     """
     per_key = df.groupBy(group, key).agg(F.count(F.lit(1)).alias("__rows"),
-                                         *[F.sum(c).alias(c) for c in columns])
+                                         *[checked_sum(c).alias(c) for c in columns])
     return per_key.groupBy(group).agg(
         F.sum("__rows").cast("bigint").alias("lines"),
         F.count(F.lit(1)).alias(distinct_name or f"{key}s"),
-        *[F.sum(c).cast("bigint").alias(c) for c in columns])
+        *[checked_sum(c).alias(c) for c in columns])
 
 
 def lines_per_group(lines: DataFrame, group: str, term: str = HELLO_TERM, *,

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from keyline.operators.aggregates import checked_sum
 from keyline.operators.parsing import parse_traffic
 
 COUNTERS = ("t1", "t2", "t3", "t4")
@@ -80,10 +81,9 @@ class TotalsTable:
         if new_files.isEmpty():
             return False
         fresh = batch.join(new_files, "log_file", "left_semi")
-        sums = parse_traffic(fresh).groupBy("phone").agg(
-            *[F.sum(c).cast("bigint").alias(c) for c in COUNTERS])
+        sums = parse_traffic(fresh).groupBy("phone").agg(*[checked_sum(c).alias(c) for c in COUNTERS])
         merged = (self.totals().unionByName(sums).groupBy("phone")
-                  .agg(*[F.sum(c).cast("bigint").alias(c) for c in COUNTERS]))
+                  .agg(*[checked_sum(c).alias(c) for c in COUNTERS]))
         target = self._version_dir(version + 1)
         merged.write.mode("overwrite").parquet(f"{target}/totals")
         done.unionByName(new_files).write.mode("overwrite").parquet(f"{target}/files")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from keyline.operators.aggregates import HELLO_TERM, contains_count
+from keyline.operators.aggregates import HELLO_TERM, checked_sum, contains_count
 from keyline.operators.parsing import explode_tokens, parse_edges, parse_int_pairs, parse_traffic
 
 # Marker that makes a snapshot of a running aggregate count.
@@ -144,8 +144,7 @@ def max_values(lines: DataFrame) -> DataFrame:
 def traffic_totals(lines: DataFrame) -> DataFrame:
     """Streaming per-phone totals over access-log lines: ``phone, t1..t4``."""
     parsed = parse_traffic(lines)
-    return parsed.groupBy("phone").agg(*[F.sum(c).cast("bigint").alias(c)
-                                         for c in ("t1", "t2", "t3", "t4")])
+    return parsed.groupBy("phone").agg(*[checked_sum(c).alias(c) for c in ("t1", "t2", "t3", "t4")])
 
 
 def term_counter(lines: DataFrame, term: str = HELLO_TERM) -> DataFrame:

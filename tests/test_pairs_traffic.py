@@ -89,7 +89,15 @@ def test_malformed_traffic_fails(spark, bad):
         parse_traffic(lines_df(spark, [bad])).select("phone").collect()
 
 
-def test_traffic_sum_overflow_is_an_error(spark):
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_traffic_sum_overflow_is_an_error(spark, ansi):
     lines = ["x\tp\tx\tx\tx\tx\t9223372036854775807\t0\t0\t0", "x\tp\tx\tx\tx\tx\t1\t0\t0\t0"]
-    with pytest.raises(Exception):
-        agg.sum_by_key(parse_traffic(lines_df(spark, lines)), "phone", ["t1"]).collect()
+    old = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        with pytest.raises(Exception):
+            agg.sum_by_key(parse_traffic(lines_df(spark, lines)), "phone", ["t1"]).collect()
+        with pytest.raises(Exception):
+            agg.bucket_summary(parse_traffic(lines_df(spark, lines))).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", old)
