@@ -8,7 +8,13 @@ from .conftest import lines_df
 
 
 def _plan(df):
-    return df._jdf.queryExecution().executedPlan().toString()
+    spark = df.sparkSession
+    old = spark.conf.get("spark.sql.debug.maxToStringFields")
+    spark.conf.set("spark.sql.debug.maxToStringFields", "1000")
+    try:
+        return df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.debug.maxToStringFields", old)
 
 
 def _parquet(spark, scratch, lines, name="t", extra=False):
@@ -29,7 +35,7 @@ def test_traffic_totals_prune_unused_columns(spark, scratch):
     df = agg.sum_by_key(parse_traffic(log), "phone", ["t1", "t2", "t3", "t4"])
     plan = _plan(df)
     assert "ReadSchema: struct<line:string>" in plan
-    assert "partial_sum" in plan
+    assert "partial_try_sum" in plan and plan.count("HashAggregate") >= 2
 
 
 def test_term_filter_reaches_the_scan(spark, scratch):
