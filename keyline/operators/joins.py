@@ -111,17 +111,23 @@ def shared(df: DataFrame) -> DataFrame:
 
 
 def link_tables(left: DataFrame, right: DataFrame, on: str, *, keep_key: bool = True,
-                **skew) -> DataFrame:
+                weight: str | None = None, **skew) -> DataFrame:
     """Many-to-many inner join on the column ``on``: every pair of rows with equal keys.
 
     Each side's repeated rows are collapsed to one row with a count (read once from a
     checkpoint), hot keys are salted, and the output repeats each pair ``count * count``
-    times. Columns other than ``on`` must differ between the sides. NULL keys never match.
+    times. When both sides already hold distinct rows with their counts in the column
+    ``weight``, they are used as they are. Columns other than ``on`` (and ``weight``) must
+    differ between the sides. NULL keys never match.
     """
-    lcols = [c for c in left.columns if c != on]
-    rcols = [c for c in right.columns if c != on]
-    lw = shared(weighted(left, [on, *lcols], "__nl")).withColumnRenamed(on, "__lk")
-    rw = shared(weighted(right, [on, *rcols], "__nr")).withColumnRenamed(on, "__rk")
+    lcols = [c for c in left.columns if c not in (on, weight)]
+    rcols = [c for c in right.columns if c not in (on, weight)]
+    if weight is None:
+        lw = shared(weighted(left, [on, *lcols], "__nl"))
+        rw = shared(weighted(right, [on, *rcols], "__nr"))
+    else:
+        lw, rw = left.withColumnRenamed(weight, "__nl"), right.withColumnRenamed(weight, "__nr")
+    lw, rw = lw.withColumnRenamed(on, "__lk"), rw.withColumnRenamed(on, "__rk")
     joined = salted_join(lw, rw, "__lk", "__rk", **skew)
     out = joined.select(*([F.col("__lk").alias(on)] if keep_key else []), *lcols, *rcols,
                         (F.col("__nl") * F.col("__nr")).alias("__n"))

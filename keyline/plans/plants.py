@@ -59,10 +59,17 @@ def lines_without_terms(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def link(recs: DataFrame, *, keep_key: bool = False, **skew) -> DataFrame:
-    """Every factory-address pair sharing a key: ``factoryname, addressed[, key]``."""
-    factories = recs.where(F.col("side") == "factory").select("key", F.col("name").alias("factoryname"))
-    addresses = recs.where(F.col("side") == "address").select("key", F.col("name").alias("addressed"))
-    out = joins.link_tables(factories, addresses, "key", keep_key=keep_key, **skew)
+    """Every factory-address pair sharing a key: ``factoryname, addressed[, key]``.
+
+    Both sides come from one pass over the records: distinct records with their repeat
+    counts are checkpointed once and split by side.
+    """
+    both = joins.shared(joins.weighted(recs, ["side", "key", "name"], "n"))
+    factories = both.where(F.col("side") == "factory").select(
+        "key", F.col("name").alias("factoryname"), "n")
+    addresses = both.where(F.col("side") == "address").select(
+        "key", F.col("name").alias("addressed"), "n")
+    out = joins.link_tables(factories, addresses, "key", keep_key=keep_key, weight="n", **skew)
     return out.select("factoryname", "addressed", *(["key"] if keep_key else []))
 
 
