@@ -195,37 +195,44 @@ def ancestors(edges: DataFrame, child: str = "child", parent: str = "parent", *,
               max_generations: int | None = None, **skew) -> DataFrame:
     """Transitive closure: ``descendant, ancestor, generations`` (length of the shortest chain).
 
-    Breadth-first: each round extends the newest pairs by one edge and keeps only pairs not
-    seen before, so it ends after as many rounds as the longest shortest chain, cycles
-    included. The distinct edges are checkpointed once to the shared folder and every round's
-    new pairs are checkpointed there too, which keeps each round's plan short. Each round
-    joins only the newest pairs with the edges (salting hot ancestors) and removes pairs found
-    in earlier rounds with an anti-join.
+    Breadth-first: each round extends the newest pairs by one edge (salting hot ancestors)
+    and keeps only pairs not found before, so it ends after as many rounds as the longest
+    shortest chain, cycles included. The distinct edges are checkpointed once. Found pairs go
+    to a table in the shared folder, bucketed on the pair and partitioned by generation:
+    each round appends only its new pairs, reads the previous round back by partition
+    pruning, and anti-joins against the table bucket by bucket, so the pairs already found
+    are never shuffled again.
     """
     spark = edges.sparkSession
-    from keyline.session import ensure_checkpoint_dir
+    from keyline.session import ensure_checkpoint_dir, fresh_dir
 
     ensure_checkpoint_dir(spark)
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     pair = ["descendant", "ancestor"]
+    location = fresh_dir(spark, "ancestors")
+    name = "keyline_ancestors_" + location.rsplit("-", 1)[-1]
+
+    def append(rows: DataFrame, mode: str) -> None:
+        (rows.select(*pair, "generations").write.mode(mode).format("parquet")
+         .partitionBy("generations").bucketBy(buckets, *pair).option("path", location)
+         .saveAsTable(name))
+
     step = (edges.select(F.col(child).alias("s_child"), F.col(parent).alias("s_parent"))
             .distinct().checkpoint())
-    first = (step.select(F.col("s_child").alias("descendant"), F.col("s_parent").alias("ancestor"))
-             .checkpoint())
-    rounds = [first.withColumn("generations", F.lit(1))]
-    seen = first
-    frontier = first
+    append(step.select(F.col("s_child").alias("descendant"), F.col("s_parent").alias("ancestor"),
+                       F.lit(1).alias("generations")), "errorifexists")
     generation = 1
     while max_generations is None or generation < max_generations:
-        generation += 1
+        found = spark.table(name)
+        frontier = found.where(F.col("generations") == generation).select(*pair)
         reached = (salted_join(frontier, step, "ancestor", "s_child", **skew)
                    .select("descendant", F.col("s_parent").alias("ancestor")))
-        new = reached.join(seen, pair, "left_anti").distinct().checkpoint()
-        if new.isEmpty():
+        new = reached.join(found.select(*pair), pair, "left_anti").distinct()
+        generation += 1
+        append(new.withColumn("generations", F.lit(generation)), "append")
+        if spark.table(name).where(F.col("generations") == generation).isEmpty():
             break
-        rounds.append(new.withColumn("generations", F.lit(generation)))
-        seen = seen.unionByName(new)
-        frontier = new
-    result = rounds[0]
-    for more in rounds[1:]:
-        result = result.unionByName(more)
-    return result
+    result = spark.read.parquet(location)
+    # The table was registered with an explicit location, so dropping it keeps the files.
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    return result.select(*pair, F.col("generations").cast("int").alias("generations"))
