@@ -21,14 +21,13 @@ def delimited(columns: Sequence[str], sep: str = "\t") -> Column:
 
 def write_delimited(df: DataFrame, path: str, columns: Sequence[str] | None = None, *,
                     sep: str = "\t", order_by: Sequence[str] | None = None,
-                    header: Sequence[str] | None = None, compression: str | None = None,
-                    mode: str = "errorifexists") -> None:
+                    header: Sequence[str] | None = None, compression: str | None = None) -> None:
     """Write ``columns`` as ``sep``-joined text lines to the folder ``path``.
 
     ``order_by`` sorts globally (the sort columns need not be written). ``header`` writes
     one header line before all rows, on the first line of the first part, even when there
     are no rows. ``compression`` is a Hadoop codec name such as ``gzip``. The write fails if
-    ``path`` exists unless another ``mode`` is given.
+    ``path`` exists; nothing is ever overwritten.
     """
     columns = list(columns or df.columns)
     order_by = list(order_by or [])
@@ -45,19 +44,18 @@ def write_delimited(df: DataFrame, path: str, columns: Sequence[str] | None = No
         out = data.orderBy(*order_by).select("value")
     else:
         out = data.select("value")
-    writer = out.write.mode(mode)
+    writer = out.write.mode("errorifexists")
     if compression:
         writer = writer.option("compression", compression)
     writer.text(path)
 
 
 def write_routed(df: DataFrame, path: str, bucket: Column | str, order_by: Sequence[str],
-                 columns: Sequence[str], *, sep: str = "\t", parallelism: int | None = None,
-                 mode: str = "errorifexists") -> None:
+                 columns: Sequence[str], *, sep: str = "\t", parallelism: int | None = None) -> None:
     """Write each row under ``path/bucket=<b>/``, rows of each bucket in ``order_by`` order.
 
     Rows are range-partitioned on ``(bucket, *order_by)`` so any number of tasks writes
-    every bucket in order; only non-empty buckets get a folder.
+    every bucket in order; only non-empty buckets get a folder. Fails if ``path`` exists.
     """
     bucket_col = F.col(bucket) if isinstance(bucket, str) else bucket
     staged = df.select(bucket_col.alias("bucket"), *order_by, delimited(columns, sep).alias("value"))
@@ -65,5 +63,5 @@ def write_routed(df: DataFrame, path: str, bucket: Column | str, order_by: Seque
     ranged = (staged.repartitionByRange(parallelism, *keys) if parallelism
               else staged.repartitionByRange(*keys))
     (ranged.sortWithinPartitions(*keys).select("bucket", "value")
-     .write.mode(mode).partitionBy("bucket").text(path))
+     .write.mode("errorifexists").partitionBy("bucket").text(path))
 

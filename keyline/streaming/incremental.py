@@ -1,8 +1,8 @@
 """A per-phone totals table that merges delivered log files exactly once.
 
-The table lives below one folder as numbered versions. Version ``n`` holds ``totals`` (one row
-per phone) and ``files`` (every log file merged so far), and counts only once its ``COMMITTED``
-marker exists; the marker is written last. A merge:
+The table lives below one folder as numbered versions in a commit log: version ``n`` holds
+``totals`` (one row per phone) and ``files`` (every log file merged so far), written into a new
+folder and counted only once its marker exists. A merge:
 
 1. drops the lines of log files that the current version has already merged,
 2. sums the remaining lines per phone (a malformed line fails here, before anything is written),
@@ -10,7 +10,7 @@ marker exists; the marker is written last. A merge:
 4. writes the next version and then its marker.
 
 A merge that fails or is interrupted leaves no marker, so readers keep the previous version and
-the next merge writes the same version again. Re-delivering a merged file adds nothing. Each
+the next merge writes that version again into a new folder; nothing is overwritten or deleted. Re-delivering a merged file adds nothing. Each
 version is a written table, so a long series of merges does not build up lineage.
 """
 
@@ -23,9 +23,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from keyline.operators.aggregates import checked_sum
 from keyline.operators.parsing import parse_traffic
+from keyline.streaming.commits import CommitLog
 
 COUNTERS = ("t1", "t2", "t3", "t4")
-MARKER = "COMMITTED"
 
 TOTALS_SCHEMA = T.StructType([T.StructField("phone", T.StringType(), True)]
                              + [T.StructField(c, T.LongType(), True) for c in COUNTERS])
@@ -38,56 +38,50 @@ class TotalsTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        jvm = spark.sparkContext._jvm
-        self._path = jvm.org.apache.hadoop.fs.Path
-        self._fs = self._path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-    def _version_dir(self, version: int) -> str:
-        return f"{self.root}/v{version:08d}"
+        self.log = CommitLog(spark, self.root)
 
     def version(self) -> int:
         """The newest committed version, 0 when nothing was merged yet."""
-        root = self._path(self.root)
-        if not self._fs.exists(root):
-            return 0
-        best = 0
-        for status in self._fs.listStatus(root):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith("v") and name[1:].isdigit():
-                number = int(name[1:])
-                if number > best and self._fs.exists(self._path(f"{self._version_dir(number)}/{MARKER}")):
-                    best = number
-        return best
+        latest = self.log.latest()
+        return latest[0] if latest else 0
+
+    def _current(self) -> tuple[int, str | None]:
+        latest = self.log.latest()
+        return latest if latest else (0, None)
 
     def totals(self) -> DataFrame:
         """The current ``phone, t1..t4`` table."""
-        version = self.version()
-        if version == 0:
-            return self.spark.createDataFrame([], TOTALS_SCHEMA)
-        return self.spark.read.parquet(f"{self._version_dir(version)}/totals")
+        return self._totals(self._current()[1])
 
     def merged_files(self) -> DataFrame:
         """The log files merged so far."""
-        version = self.version()
-        if version == 0:
+        return self._files(self._current()[1])
+
+    def _totals(self, folder: str | None) -> DataFrame:
+        if folder is None:
+            return self.spark.createDataFrame([], TOTALS_SCHEMA)
+        return self.spark.read.parquet(f"{folder}/totals")
+
+    def _files(self, folder: str | None) -> DataFrame:
+        if folder is None:
             return self.spark.createDataFrame([], FILES_SCHEMA)
-        return self.spark.read.parquet(f"{self._version_dir(version)}/files")
+        return self.spark.read.parquet(f"{folder}/files")
 
     def merge(self, batch: DataFrame) -> bool:
         """Merge a batch of ``log_file, line`` rows; returns False when it held no new file."""
-        version = self.version()
-        done = self.merged_files()
+        version, folder = self._current()
+        done = self._files(folder)
         new_files = batch.select("log_file").distinct().join(done, "log_file", "left_anti")
         if new_files.isEmpty():
             return False
         fresh = batch.join(new_files, "log_file", "left_semi")
         sums = parse_traffic(fresh).groupBy("phone").agg(*[checked_sum(c).alias(c) for c in COUNTERS])
-        merged = (self.totals().unionByName(sums).groupBy("phone")
+        merged = (self._totals(folder).unionByName(sums).groupBy("phone")
                   .agg(*[checked_sum(c).alias(c) for c in COUNTERS]))
-        target = self._version_dir(version + 1)
-        merged.write.mode("overwrite").parquet(f"{target}/totals")
-        done.unionByName(new_files).write.mode("overwrite").parquet(f"{target}/files")
-        self._fs.create(self._path(f"{target}/{MARKER}"), True).close()
+        target = self.log.attempt(version + 1)
+        merged.write.parquet(f"{target}/totals")
+        done.unionByName(new_files).write.parquet(f"{target}/files")
+        self.log.commit(target)
         return True
 
     def merge_stream(self, batches: DataFrame, checkpoint: str, *,

@@ -1,10 +1,10 @@
 """Load the files of a folder tree into a table, each visible file exactly once.
 
 ``TreeIngest.run_once`` lists the tree (metadata only), keeps the visible files whose paths
-the ledger has not recorded, reads only those files' bytes, and appends them to the table as
-one numbered run. The ledger of loaded paths is written as numbered versions, and a version
-counts once its marker exists. Readers see only runs up to the newest committed version, so
-an interrupted pass leaves nothing visible and the next pass writes the same run again.
+the ledger has not recorded, reads only those files' bytes, and writes them with the updated
+ledger as the next numbered run of a commit log. Readers see only committed runs, so an
+interrupted pass leaves nothing visible and the next pass writes the run again into a new
+folder.
 Unlike Spark's file stream source this also loads empty files, which file scans skip.
 """
 
@@ -19,8 +19,8 @@ from pyspark.sql import types as T
 from keyline.functions.text import has_hidden_segment, relative_path
 from keyline.sources.files import list_files
 from keyline.sources.text import root_path
+from keyline.streaming.commits import CommitLog
 
-MARKER = "_COMMITTED"
 LEDGER_SCHEMA = T.StructType([T.StructField("path", T.StringType(), False)])
 FILE_SCHEMA = T.StructType([
     T.StructField("path", T.StringType(), False),
@@ -40,46 +40,35 @@ class TreeIngest:
         self.spark = spark
         self.root = root.rstrip("/")
         self.table = table.rstrip("/")
-        jvm = spark.sparkContext._jvm
-        self._path = jvm.org.apache.hadoop.fs.Path
-        self._fs = self._path(self.table).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-    def _ledger_dir(self, version: int) -> str:
-        return f"{self.table}/_ledger/v{version:08d}"
+        self.log = CommitLog(spark, f"{self.table}/runs")
 
     def version(self) -> int:
-        """The newest committed pass, 0 before the first."""
-        ledger = self._path(f"{self.table}/_ledger")
-        if not self._fs.exists(ledger):
-            return 0
-        done = [int(s.getPath().getName()[1:]) for s in self._fs.listStatus(ledger)
-                if s.getPath().getName()[1:].isdigit()
-                and self._fs.exists(self._path(f"{s.getPath().toString()}/{MARKER}"))]
-        return max(done, default=0)
+        """The number of committed passes that added files."""
+        latest = self.log.latest()
+        return latest[0] if latest else 0
 
     def loaded_paths(self) -> DataFrame:
-        version = self.version()
-        if version == 0:
+        latest = self.log.latest()
+        if latest is None:
             return self.spark.createDataFrame([], LEDGER_SCHEMA)
-        return self.spark.read.parquet(self._ledger_dir(version))
+        return self.spark.read.parquet(f"{latest[1]}/ledger")
 
     def read(self) -> DataFrame:
         """``path, modified, length, content`` of every file loaded by committed passes."""
-        version = self.version()
-        if version == 0:
+        runs = self.log.committed()
+        if not runs:
             return self.spark.createDataFrame([], FILE_SCHEMA)
-        runs = self.spark.read.parquet(f"{self.table}/files")
-        return runs.where(F.col("run") <= version).drop("run")
+        return self.spark.read.parquet(*[f"{runs[n]}/rows" for n in sorted(runs)])
 
     def run_once(self) -> int:
         """Load the visible files not loaded before; returns how many were added."""
         version = self.version()
+        done = self.loaded_paths()
         listing = list_files(self.spark, self.root).where(~has_hidden_segment("path"))
-        new = listing.join(self.loaded_paths(), "path", "left_anti").checkpoint()
+        new = listing.join(done, "path", "left_anti").checkpoint()
         added = new.count()
         if added == 0:
             return 0
-        run = version + 1
         empty = (new.where(F.col("length") == 0)
                  .select("path", "modified", "length", F.lit(b"").cast("binary").alias("content")))
         # The names of the new non-empty files are the only listing that reaches the reader.
@@ -92,8 +81,8 @@ class TreeIngest:
                       .select(relative_path(F.col("path"), base, encoded=False).alias("path"),
                               F.col("modificationTime").alias("modified"), "length", "content"))
             rows = loaded.unionByName(empty)
-        rows.write.mode("overwrite").parquet(f"{self.table}/files/run={run}")
-        target = self._ledger_dir(run)
-        self.loaded_paths().unionByName(new.select("path")).write.mode("overwrite").parquet(target)
-        self._fs.create(self._path(f"{target}/{MARKER}"), True).close()
+        target = self.log.attempt(version + 1)
+        rows.write.parquet(f"{target}/rows")
+        done.unionByName(new.select("path")).write.parquet(f"{target}/ledger")
+        self.log.commit(target)
         return added

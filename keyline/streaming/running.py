@@ -2,9 +2,10 @@
 
 ``RunningAggregate`` keeps an aggregate per key current while rows arrive. Spark holds the
 per-key state in its state store and, in update mode, emits the keys a micro-batch changed.
-Each micro-batch's changes are written to ``<table>/changes/batch=<id>``, replacing that
-folder, so a batch replayed after a failure rewrites the same rows instead of adding them.
-The current table is the newest change of every key. The checkpoint folder holds offsets and
+Each micro-batch's changes are written as entry ``<id>`` of a commit log below
+``<table>/changes`` (a new folder, committed by a marker), so a batch replayed after a failure
+commits the same rows again under the same number and readers take one copy. The current
+table is the newest change of every key. The checkpoint folder holds offsets and
 state; a restarted query resumes from the last committed batch.
 
 Appending jobs (new distinct lines, joined pairs, ingested files) use the file sink, whose
@@ -22,9 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from keyline.operators.aggregates import HELLO_TERM, checked_sum, contains_count
 from keyline.operators.parsing import explode_tokens, parse_edges, parse_int_pairs, parse_traffic
-
-# Marker that makes a snapshot of a running aggregate count.
-SNAPSHOT_MARKER = "_COMMITTED"
+from keyline.streaming.commits import CommitLog
 
 # State partitions per join key of the streaming path join.
 STREAM_JOIN_SALTS = 8
@@ -66,12 +65,17 @@ class RunningAggregate:
         self.keys = list(keys)
         self.schema: T.StructType | None = None
 
-    @property
-    def changes(self) -> str:
-        return f"{self.table}/changes"
+    def _changes(self, spark: SparkSession) -> CommitLog:
+        return CommitLog(spark, f"{self.table}/changes")
+
+    def _snapshots(self, spark: SparkSession) -> CommitLog:
+        return CommitLog(spark, f"{self.table}/snapshots")
 
     def _write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.changes}/batch={batch_id}")
+        log = self._changes(batch.sparkSession)
+        target = log.attempt(batch_id)
+        batch.withColumn("batch", F.lit(batch_id).cast("long")).write.parquet(target)
+        log.commit(target)
 
     def start(self, updates: DataFrame, checkpoint: str, *, available_now: bool = True,
               processing_time: str | None = None) -> StreamingQuery:
@@ -82,16 +86,20 @@ class RunningAggregate:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current value of every key: its newest change, starting from the latest snapshot."""
-        fs, path = _fs(spark, self.changes)
-        if not fs.exists(path):
+        snapshot = self._snapshots(spark).latest()
+        upto = snapshot[0] if snapshot else -1
+        batches = self._changes(spark).committed()
+        parts = []
+        if snapshot:
+            parts.append(spark.read.parquet(snapshot[1]).withColumn("batch", F.lit(upto).cast("long")))
+        newer = [batches[n] for n in sorted(batches) if n > upto]
+        if newer:
+            parts.append(spark.read.parquet(*newer))
+        if not parts:
             if self.schema is None:
                 raise FileNotFoundError(f"no batch has been written to {self.table} yet")
             return spark.createDataFrame([], self.schema)
-        upto = self._latest_snapshot(spark)
-        changes = spark.read.parquet(self.changes)
-        if upto is not None:
-            base = spark.read.parquet(self._snapshot_dir(upto)).withColumn("batch", F.lit(upto).cast("int"))
-            changes = base.unionByName(changes.where(F.col("batch") > upto))
+        changes = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
         values = [c for c in changes.columns if c not in self.keys and c != "batch"]
         latest = F.max_by(F.struct(*values), F.col("batch")).alias("__v")
         grouped = changes.groupBy(*self.keys).agg(latest) if self.keys else changes.agg(latest)
@@ -101,35 +109,15 @@ class RunningAggregate:
         """Write the current values as a snapshot of all batches so far and return its batch.
 
         Later reads start from the newest snapshot and only scan the batches after it. The
-        snapshot counts once its marker file exists, so an interrupted compaction is ignored.
+        snapshot counts once committed, so an interrupted compaction is ignored.
         """
-        upto = spark.read.parquet(self.changes).agg(F.max("batch")).first()[0]
-        target = self._snapshot_dir(upto)
-        self.read(spark).write.mode("overwrite").parquet(target)
-        fs, path = _fs(spark, f"{target}/{SNAPSHOT_MARKER}")
-        fs.create(path, True).close()
+        upto = max(self._changes(spark).committed())
+        log = self._snapshots(spark)
+        target = log.attempt(upto)
+        self.read(spark).write.parquet(target)
+        log.commit(target)
         return int(upto)
 
-    def _snapshot_dir(self, upto: int) -> str:
-        return f"{self.table}/snapshots/upto={upto}"
-
-    def _latest_snapshot(self, spark: SparkSession) -> int | None:
-        fs, root = _fs(spark, f"{self.table}/snapshots")
-        if not fs.exists(root):
-            return None
-        done = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if name.startswith("upto=") and fs.exists(status.getPath().suffix(f"/{SNAPSHOT_MARKER}")):
-                done.append(int(name[len("upto="):]))
-        return max(done) if done else None
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
 
 def word_counts(lines: DataFrame) -> DataFrame:
     """Streaming word counts: ``word, count``."""
