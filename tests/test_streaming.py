@@ -130,3 +130,23 @@ def test_tree_ingest_loads_each_file_once_with_empty_files(spark, scratch):
         assert ingest.run_once() == 0
     got = {r.path: (r.length, bytes(r.content)) for r in ingest.read().collect()}
     assert got == {k: (len(v), v) for k, v in expected.items()}
+
+
+def test_commit_log_ignores_uncommitted_attempts(spark, scratch):
+    from keyline.streaming.commits import CommitLog
+
+    log = CommitLog(spark, f"{scratch}/log")
+    assert log.committed() == {} and log.latest() is None
+    failed = log.attempt(1)
+    spark.range(3).write.parquet(failed)
+    assert log.committed() == {}
+    first, retry = log.attempt(1), log.attempt(1)
+    for folder in (first, retry):
+        spark.range(3).write.parquet(folder)
+        log.commit(folder)
+    second = log.attempt(2)
+    spark.range(1).write.parquet(second)
+    log.commit(second)
+    entries = log.committed()
+    assert sorted(entries) == [1, 2] and entries[1] in (first, retry)
+    assert log.latest()[0] == 2
