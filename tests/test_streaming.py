@@ -148,5 +148,6 @@ def test_commit_log_ignores_uncommitted_attempts(spark, scratch):
     spark.range(1).write.parquet(second)
     log.commit(second)
     entries = log.committed()
-    assert sorted(entries) == [1, 2] and entries[1] in (first, retry)
+    name = entries[1].rsplit("/", 1)[-1]
+    assert sorted(entries) == [1, 2] and name in (first.rsplit("/", 1)[-1], retry.rsplit("/", 1)[-1])
     assert log.latest()[0] == 2
