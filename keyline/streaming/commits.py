@@ -1,9 +1,11 @@
 """Numbered entries written once each and committed by a marker.
 
 Every attempt at entry ``n`` writes into a new folder ``<root>/<n>-<unique>`` and commits it by
-creating a marker file in it last. Readers use only committed folders, so a failed or
-interrupted attempt is ignored and never has to be deleted or overwritten; a retried entry
-simply commits a second folder with the same content, and readers take one of them.
+creating the marker file ``<root>/_<n>-<unique>.committed`` last. One listing of the root finds
+every committed entry. Readers use only committed folders, so a failed or interrupted attempt
+is ignored and never has to be deleted or overwritten; a retried entry simply commits a
+second folder with the same content, and readers take one of them. Marker names start with
+``_`` so Spark's file readers skip them.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-MARKER = "_COMMITTED"
+MARKER_SUFFIX = ".committed"
 
 
 class CommitLog:
@@ -29,7 +31,8 @@ class CommitLog:
         return f"{self.root}/{number:012d}-{uuid.uuid4().hex}"
 
     def commit(self, folder: str) -> None:
-        self._fs.create(self._path(f"{folder}/{MARKER}"), True).close()
+        name = folder.rstrip("/").rsplit("/", 1)[-1]
+        self._fs.create(self._path(f"{self.root}/_{name}{MARKER_SUFFIX}"), True).close()
 
     def committed(self) -> dict[int, str]:
         """Entry number to its committed folder (the last one by name when retried)."""
@@ -37,12 +40,15 @@ class CommitLog:
         if not self._fs.exists(root):
             return {}
         entries: dict[int, str] = {}
-        for status in sorted(self._fs.listStatus(root), key=lambda s: s.getPath().getName()):
-            name = status.getPath().getName()
-            number, _, _ = name.partition("-")
-            if status.isDirectory() and number.isdigit() \
-                    and self._fs.exists(self._path(f"{status.getPath().toString()}/{MARKER}")):
-                entries[int(number)] = status.getPath().toString()
+        statuses = self._fs.listStatus(root)
+        folders = {s.getPath().getName(): s.getPath().toString() for s in statuses if s.isDirectory()}
+        markers = sorted(s.getPath().getName() for s in statuses if not s.isDirectory())
+        for marker in markers:
+            if marker.startswith("_") and marker.endswith(MARKER_SUFFIX):
+                name = marker[1:-len(MARKER_SUFFIX)]
+                number = name.partition("-")[0]
+                if number.isdigit() and name in folders:
+                    entries[int(number)] = folders[name]
         return entries
 
     def latest(self) -> tuple[int, str] | None:
