@@ -162,3 +162,21 @@ def test_hot_key_rows_spread_over_salts(spark):
     assert len(per_salt) == 10 and max(r["count"] for r in per_salt) < 200
     copies = joins._salted(rk, hot, ~F.col("__split_left"), ["k2", "y"])
     assert copies.where(F.col("k2") == 0).count() == 10 and copies.where(F.col("k2") == 1).count() == 1
+
+
+def test_default_thresholds_salt_a_founder_with_many_children(spark):
+    from pyspark.sql import functions as F
+
+    # Made-up family list: one founder parents 300,000 children and has three parents.
+    kids = spark.range(300_000).select(F.concat(F.lit("k"), F.col("id").cast("string")).alias("child"),
+                                       F.lit("F").alias("parent"))
+    edges = kids.unionByName(spark.createDataFrame([("F", "G1"), ("F", "G2"), ("F", "G3")],
+                                                   "child string, parent string"))
+    w = joins.weighted(edges, ["child", "parent"])
+    a = w.select(F.col("parent").alias("__k"), "child")
+    b = w.select(F.col("child").alias("__k"), "parent")
+    hot = joins._hot_keys(a, b, joins.HOT_KEY_ROWS, joins.MAX_HOT_KEYS, joins.ROWS_PER_SALT, joins.MAX_SALTS)
+    assert [tuple(r) for r in hot.collect()] == [("F", 3, True)]
+    paths = joins.two_hop(edges)
+    assert paths.count() == 900_000
+    assert paths.where(F.col("grandparent") == "G2").count() == 300_000
