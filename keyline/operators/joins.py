@@ -211,6 +211,8 @@ def ancestors(edges: DataFrame, child: str = "child", parent: str = "parent", *,
     pair = ["descendant", "ancestor"]
     location = fresh_dir(spark, "ancestors")
     name = "keyline_ancestors_" + location.rsplit("-", 1)[-1]
+    jvm = spark.sparkContext._jvm
+    fs = jvm.org.apache.hadoop.fs.Path(location).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def append(rows: DataFrame, mode: str) -> None:
         (rows.select(*pair, "generations").write.mode(mode).format("parquet")
@@ -230,7 +232,8 @@ def ancestors(edges: DataFrame, child: str = "child", parent: str = "parent", *,
         new = reached.join(found.select(*pair), pair, "left_anti").distinct()
         generation += 1
         append(new.withColumn("generations", F.lit(generation)), "append")
-        if spark.table(name).where(F.col("generations") == generation).isEmpty():
+        # A partition folder is written only for a round that found pairs.
+        if not fs.exists(jvm.org.apache.hadoop.fs.Path(f"{location}/generations={generation}")):
             break
     result = spark.read.parquet(location)
     # The table was registered with an explicit location, so dropping it keeps the files.
