@@ -48,3 +48,17 @@ def test_file_ingest_command(spark, scratch, capsys):
     main(["file-ingest", f"{scratch}/tree", f"{scratch}/table"])
     outputs = [json.loads(x) for x in capsys.readouterr().out.strip().splitlines()[-2:]]
     assert outputs == [{"added": 2}, {"added": 0}]
+
+
+def test_traffic_merge_command_merges_each_file_once(spark, scratch, capsys):
+    from keyline.streaming.incremental import TotalsTable
+
+    batch = spark.createDataFrame([("f1", "x\tp\tx\tx\tx\tx\t1\t2\t3\t4"), ("f2", "x\tq\tx\tx\tx\tx\t5\t5\t5\t5")],
+                                  "log_file string, line string")
+    batch.write.parquet(f"{scratch}/batch")
+    main(["traffic-merge", f"{scratch}/batch", f"{scratch}/totals"])
+    main(["traffic-merge", f"{scratch}/batch", f"{scratch}/totals"])
+    outputs = [json.loads(x) for x in capsys.readouterr().out.strip().splitlines()[-2:]]
+    assert outputs == [{"merged": True}, {"merged": False}]
+    got = sorted(tuple(r) for r in TotalsTable(spark, f"{scratch}/totals").totals().collect())
+    assert got == [("p", 1, 2, 3, 4), ("q", 5, 5, 5, 5)]
