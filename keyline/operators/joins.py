@@ -69,9 +69,10 @@ def salted_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str
     lcols, rcols = list(left.columns), list(right.columns)
     lk = left.withColumn("__k", F.col(left_key))
     rk = right.withColumn("__k", F.col(right_key))
-    # Both sides are tagged from the same (at most max_hot_keys rows) table; caching it makes
-    # the two broadcasts share one computation of the key counts.
-    hot = _hot_keys(lk, rk, hot_rows, max_hot_keys, rows_per_salt, max_salts).cache()
+    # The hot-key table has at most max_hot_keys rows, so it is collected once and both sides
+    # are tagged from the same small local table.
+    found = _hot_keys(lk, rk, hot_rows, max_hot_keys, rows_per_salt, max_salts)
+    hot = left.sparkSession.createDataFrame(found.collect(), found.schema)
     ls = _salted(lk, hot, F.col("__split_left"), lcols)
     rs = _salted(rk, hot, ~F.col("__split_left"), rcols)
     return ls.join(rs, ["__k", "__salt"], "inner").select(*lcols, *rcols)
