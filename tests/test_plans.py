@@ -48,5 +48,5 @@ def test_joins_have_no_cartesian_product(spark):
     edges = spark.createDataFrame([("a", "b"), ("b", "c")], "child string, parent string")
     plan = _plan(joins.two_hop(edges))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
-    # The only broadcast is the size-capped table of hot keys.
-    assert "TakeOrderedAndProject" in plan or "limit" in plan.lower()
+    # The hot keys arrive as a small local table, collected from a size-capped query.
+    assert "LocalTableScan" in plan
