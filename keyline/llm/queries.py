@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyline.llm import langid, mixing, packing, quality, secrets, toxicity, urls, warc
+from keyline.llm import embeddings, jaccard, langid, mixing, packing, quality, secrets, toxicity, urls, warc
 from keyline.plans.tables import table
 from keyline.session import fresh_dir
 
@@ -101,3 +101,13 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
             .withColumn("kept", ~F.col("base_failed") & quality.decide(rules))
             .select("doc_id", *long("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
                     "base_failed", "kept"))
+
+
+def linked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose three-word runs agree to nine tenths."""
+    return jaccard.jaccard_components(table(spark, folder, "documents"), words=3, percent=90)
+
+
+def linked_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of equally labelled embeddings whose cosine reaches 0.93."""
+    return embeddings.near_duplicates(table(spark, folder, "embeddings"))
