@@ -86,14 +86,15 @@ def index_lists(table: DataFrame, percent: int) -> DataFrame:
     The order of n-grams is: the slice first, then rare before frequent. ``early`` marks those
     that also a set of equal or larger size could meet first.
     """
-    entries = table.select("node", "size", "sliced", F.explode("grams").alias("gram"))
+    entries = table.select("node", F.explode("grams").alias("gram"))
+    sizes = table.groupBy("node").agg(F.first("size").alias("size"), F.first("sliced").alias("sliced"))
     shared = entries.groupBy("gram").agg(F.count("*").alias("sets")).filter("sets > 1")
     later = (~F.col("gram").between(0, slice_limit(percent) - 1)).cast("int")
     by_set = Window.partitionBy("node")
     ordered = by_set.orderBy("later", "sets", "gram")
     # The same set may come from several tasks; its n-grams count once.
     fresh = F.when(F.lag("gram").over(ordered) == F.col("gram"), 0).otherwise(1)
-    ranked = (entries.join(shared, "gram").withColumn("later", later).withColumn("fresh", fresh)
+    ranked = (entries.join(shared, "gram").join(sizes, "node").withColumn("later", later).withColumn("fresh", fresh)
               .withColumn("rank", F.sum("fresh").over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
               .withColumn("in_slice", F.sum(F.when(F.col("later") == 0, F.col("fresh")).otherwise(0)).over(by_set))
               .withColumn("in_all", F.sum("fresh").over(by_set)).filter("fresh = 1"))
@@ -206,7 +207,8 @@ def jaccard_components(documents: DataFrame, *, words: int = 5, percent: int = 8
     without words have no n-grams and stay alone. N-grams and sets are compared by 64-bit hashes.
     """
     table = stored(gram_table(documents, id_column, text_column, words, percent), "grams")
-    met = stored(connected_components(met_sets(index_lists(table, percent), percent)), "groups")
+    lists = stored(index_lists(table, percent), "lists")
+    met = stored(connected_components(met_sets(lists, percent)), "groups")
     texts = (table.select("id", "node").join(met.withColumnRenamed("component", "met"), "node")
              .groupBy("node", "met").agg(F.min("id").alias("id")))
     texts = stored(texts, "chosen")

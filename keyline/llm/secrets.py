@@ -105,7 +105,7 @@ def randomness(string: Column, ratios: Column) -> Column:
 
 
 def find_secrets(documents: DataFrame, ratios: Column, *, text_column: str = "text",
-                 threshold: float = 0.5) -> DataFrame:
+                 threshold: float = 0.0) -> DataFrame:
     """``documents`` with ``secrets``: an array of ``(start, kind, end)``, sorted.
 
     ``kind`` is the place in ``KINDS``. Random strings that touch a fixed pattern are not
