@@ -34,13 +34,15 @@ def word_count(lines: DataFrame, *, line_col: str = "line", sep: str = "\t",
 
 
 def checked_sum(column: str) -> Column:
-    """Aggregate: the 64-bit sum of ``column``; a sum outside 64 bits fails the job whatever
-    the session's ANSI setting (``try_sum`` gives NULL on overflow, which is turned into an
-    error unless the column held no values)."""
-    total = F.try_sum(column)
-    overflow = total.isNull() & (F.count(column) > 0)
-    return F.when(overflow, F.raise_error(F.lit(f"sum of {column} outside 64 bits")).cast("bigint")) \
-        .otherwise(total.cast("bigint"))
+    """Aggregate: the 64-bit sum of ``column``.
+
+    Adds up as decimals, so only the total has to fit 64 bits and the order of rows does not
+    matter. A total outside fails the job whatever the session's ANSI setting.
+    """
+    total = F.sum(F.col(column).cast("decimal(28,0)"))
+    fits = total.isNull() | total.between(F.lit(-2 ** 63), F.lit(2 ** 63 - 1))
+    return F.when(fits, total.cast("bigint")).otherwise(
+        F.raise_error(F.lit(f"sum of {column} outside 64 bits")).cast("bigint"))
 
 
 def sum_by_key(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:

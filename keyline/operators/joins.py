@@ -236,7 +236,8 @@ def ancestors(edges: DataFrame, child: str = "child", parent: str = "parent", *,
         # A partition folder is written only for a round that found pairs.
         if not fs.exists(jvm.org.apache.hadoop.fs.Path(f"{location}/generations={generation}")):
             break
-    result = spark.read.parquet(location)
+    # The schema is given because a graph without edges leaves no file to read it from.
+    result = spark.read.schema(spark.table(name).schema).parquet(location)
     # The table was registered with an explicit location, so dropping it keeps the files.
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     return result.select(*pair, F.col("generations").cast("int").alias("generations"))
