@@ -27,7 +27,6 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
 
 from keyline.operators.aggregates import checked_sum
 from keyline.operators.parsing import parse_traffic
@@ -138,11 +137,3 @@ class TotalsTable:
         self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet "
                        f"CLUSTERED BY (phone) INTO {buckets} BUCKETS LOCATION '{quoted}'")
         return name
-
-    def merge_stream(self, batches: DataFrame, checkpoint: str, *,
-                     available_now: bool = True) -> StreamingQuery:
-        """Merge every micro-batch of a stream of ``log_file, line`` rows."""
-        writer = (batches.writeStream.foreachBatch(lambda df, _: self.merge(df))
-                  .option("checkpointLocation", checkpoint))
-        writer = writer.trigger(availableNow=True) if available_now else writer
-        return writer.start()

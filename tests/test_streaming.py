@@ -151,18 +151,3 @@ def test_commit_log_ignores_uncommitted_attempts(spark, scratch):
     name = entries[1].rsplit("/", 1)[-1]
     assert sorted(entries) == [1, 2] and name in (first.rsplit("/", 1)[-1], retry.rsplit("/", 1)[-1])
     assert log.latest()[0] == 2
-
-
-def test_totals_merge_stream_resumes(spark, scratch):
-    schema = "log_file string, line string"
-    landing = f"{scratch}/in"
-    spark.createDataFrame(LOG[:2], schema).coalesce(1).write.mode("append").parquet(landing)
-    table = TotalsTable(spark, f"{scratch}/totals")
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(landing)
-    table.merge_stream(stream, f"{scratch}/ckpt").awaitTermination()
-    spark.createDataFrame(LOG[2:], schema).coalesce(1).write.mode("append").parquet(landing)
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(landing)
-    table.merge_stream(stream, f"{scratch}/ckpt").awaitTermination()
-    log = spark.createDataFrame(LOG, schema)
-    expected = agg.sum_by_key(parse_traffic(log), "phone", ["t1", "t2", "t3", "t4"])
-    assert rows(table.totals()) == rows(expected)
