@@ -99,3 +99,15 @@ def factory_count_per_address(spark: SparkSession, folder: str) -> DataFrame:
     return (addresses.join(per_key, "key", "left")
             .select("key", "addressed", F.coalesce("factories", F.lit(0)).cast("bigint")
                     .alias("factories")))
+
+
+PLANT_UNLINKED_RECORDS_SQL = f"""
+WITH r AS ({PLANT_RECORDS_SQL})
+SELECT * FROM r WHERE NOT EXISTS (SELECT 1 FROM r o WHERE o.key = r.key AND o.side <> r.side)"""
+
+
+def plant_unlinked_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Factories without an address and addresses without a factory, repeats kept."""
+    recs = records(spark, folder)
+    both = recs.groupBy("key").agg(F.min("side").alias("a"), F.max("side").alias("b")).where("a <> b")
+    return recs.join(both, "key", "left_anti").select("side", "key", "name")

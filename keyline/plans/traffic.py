@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyline.operators import aggregates as agg
-from keyline.operators.parsing import parse_traffic
+from keyline.operators.parsing import TRAFFIC_FIELDS, TRAFFIC_MIN_FIELDS, parse_fields, parse_traffic
 from keyline.operators.sketches import approx_distinct
 from keyline.plans.tables import table
 from keyline.session import fresh_dir
@@ -70,7 +70,10 @@ def traffic_totals_routed(spark: SparkSession, folder: str) -> DataFrame:
 def read_routed_totals(spark: SparkSession, path: str) -> DataFrame:
     """``bucket, phone, t1..t4`` from routed ``phone<TAB>t1..t4`` text output."""
     parts = F.split(F.col("value"), "\t", -1)
-    return spark.read.text(path).select(
+    lines = spark.read.text(path)
+    if "bucket" not in lines.columns:  # no phones, so no bucket folder
+        lines = lines.withColumn("bucket", F.lit(None).cast("int"))
+    return lines.select(
         F.col("bucket").cast("int").alias("bucket"), parts[0].alias("phone"),
         *[parts[i + 1].cast("bigint").alias(c) for i, c in enumerate(COUNTERS)])
 
@@ -114,3 +117,38 @@ def traffic_file_summary(spark: SparkSession, folder: str) -> DataFrame:
     deliveries (a file delivered twice doubles its lines but not its phones)."""
     return agg.group_summary(parse_traffic(_log(spark, folder), keep=["log_file"]), "log_file",
                              "phone", COUNTERS)
+
+
+TRAFFIC_HOURLY_TOTALS_SQL = f"""
+SELECT make_timestamp((ms - ((ms % 3600000) + 3600000) % 3600000) * 1000) AS hour, count(DISTINCT phone)::BIGINT AS phones,
+       sum(t1)::BIGINT AS t1, sum(t2)::BIGINT AS t2, sum(t3)::BIGINT AS t3, sum(t4)::BIGINT AS t4
+FROM ({_SQL_PARSED.format(keep='ms,', source="(SELECT split_part(line, chr(9), 1)::BIGINT AS ms, line FROM traffic_log)")})
+GROUP BY 1"""
+
+
+def traffic_hourly_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct phones and the four totals per UTC hour in which the traffic happened."""
+    timed = parse_fields(_log(spark, folder), {"ms": (0, "bigint"), **TRAFFIC_FIELDS}, min_fields=TRAFFIC_MIN_FIELDS)
+    hour = F.timestamp_millis(F.expr("ms - pmod(ms, 3600000L)"))
+    return timed.groupBy(hour.alias("hour")).agg(
+        F.countDistinct("phone").alias("phones"), *(agg.checked_sum(c).alias(c) for c in COUNTERS))
+
+
+TRAFFIC_LATE_LINES_SQL = r"""
+SELECT log_file, count(*)::BIGINT AS lines,
+       CASE WHEN start IS NOT NULL THEN count(*) FILTER (ms < start)::BIGINT END AS late_lines
+FROM (SELECT log_file, split_part(line, chr(9), 1)::BIGINT AS ms,
+             epoch_ms(TRY_CAST(regexp_extract(log_file, '(?:^|/)(\d{4}-\d\d-\d\d)/h(?:[01]\d|2[0-3])/[^/]*$', 1) AS DATE)::TIMESTAMP)
+             + 3600000 * TRY_CAST(regexp_extract(log_file, '/h(\d\d)/[^/]*$', 1) AS BIGINT) AS start
+      FROM traffic_log)
+GROUP BY log_file, start"""
+
+
+def traffic_late_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines per delivered log file, and those older than the hour that its folders name."""
+    timed = parse_fields(_log(spark, folder), {"ms": (0, "bigint")}, min_fields=0, keep=["log_file"])
+    covered = lambda group: F.regexp_extract("log_file", r"(?:^|/)(\d{4}-\d\d-\d\d)/h([01]\d|2[0-3])/[^/]*$", group)
+    start = F.unix_date(covered(1).try_cast("date")).cast("long") * 86_400_000 + covered(2).try_cast("long") * 3_600_000
+    counted = timed.withColumn("start", start).groupBy("log_file", "start").agg(
+        F.count("*").alias("lines"), F.count_if(F.col("ms") < F.col("start")).alias("late"))
+    return counted.select("log_file", "lines", F.when(F.col("start").isNotNull(), F.col("late")).alias("late_lines"))

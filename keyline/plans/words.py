@@ -10,7 +10,7 @@ states the same result; the tests compare the two.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyline.operators import aggregates as agg
@@ -222,3 +222,32 @@ def documents_lines_containing(spark: SparkSession, folder: str) -> DataFrame:
     """Number of document lines containing ``the`` (case-sensitive substring)."""
     return agg.count_lines_containing(text_lines(table(spark, folder, "documents"), "text"), ["the"])
 
+
+
+WORD_COUNT_TOP_SQL = f"""
+SELECT row_number() OVER (ORDER BY count DESC, word)::INT AS rank, word, count
+FROM ({WORD_COUNT_SQL}) QUALIFY rank <= 100"""
+
+
+def word_count_top(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
+    """The ``k`` most frequent words as ``rank, word, count``; equal counts by word."""
+    order = [F.desc("count"), F.asc("word")]
+    # Each task keeps k words, so only the final k rows are ranked in one place.
+    top = agg.word_count(_corpus(spark, folder)).orderBy(*order).limit(k)
+    return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "word", "count")
+
+
+WORD_TFIDF_SQL = f"""
+SELECT path, word, count(*)::BIGINT AS count, count(*) OVER (PARTITION BY word)::BIGINT AS files,
+       count(*) * ln((SELECT count(DISTINCT path) FROM word_lines) / files) AS weight
+FROM ({_SQL_WORDS.format(keep='path,', source='word_lines')}) GROUP BY path, word"""
+
+
+def word_tfidf(spark: SparkSession, folder: str) -> DataFrame:
+    """Each word of each file with its count and how characteristic it is of that file."""
+    corpus = _corpus(spark, folder)
+    paths = corpus.select("path").distinct().count()
+    counts = agg.word_count(corpus, by=["path"])
+    files = counts.groupBy("word").agg(F.count("*").alias("files"))
+    return counts.join(files, "word").select(
+        "path", "word", "count", "files", (F.col("count") * F.log(F.lit(float(paths)) / F.col("files"))).alias("weight"))

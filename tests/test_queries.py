@@ -46,6 +46,10 @@ CASES = {
     "factory_address_join": (plants.factory_address_join, plants.FACTORY_ADDRESS_JOIN_SQL),
     "factory_count_per_address": (plants.factory_count_per_address,
                                   plants.FACTORY_COUNT_PER_ADDRESS_SQL),
+    "word_count_top": (words.word_count_top, words.WORD_COUNT_TOP_SQL),
+    "plant_unlinked_records": (plants.plant_unlinked_records, plants.PLANT_UNLINKED_RECORDS_SQL),
+    "traffic_hourly_totals": (traffic.traffic_hourly_totals, traffic.TRAFFIC_HOURLY_TOTALS_SQL),
+    "traffic_late_lines": (traffic.traffic_late_lines, traffic.TRAFFIC_LATE_LINES_SQL),
     "file_inventory": (files.file_inventory, files.FILE_INVENTORY_SQL),
     "file_load": (files.file_load, files.FILE_LOAD_SQL),
     "sequence_file_write": (files.sequence_file_write, files.SEQUENCE_FILE_WRITE_SQL),
