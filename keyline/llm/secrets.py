@@ -22,6 +22,8 @@ PATTERNS = (
 RANDOM = "random"
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-"
+# Weight of the frequencies of single characters, in pairs.
+SMOOTHING = 5
 KINDS = (*(p[0] for p in PATTERNS), RANDOM)
 
 # Ordinary strings that are long and unbroken, as code and addresses have them.
@@ -63,12 +65,13 @@ def matches(text: Column, pattern: str, group: int, least: int, number: int) ->
 def sample_strings(spark: SparkSession, words: DataFrame, *, count: int = 2000) -> DataFrame:
     """``string, random``: labelled samples for the models.
 
-    Random ones are digests written in base 64 and 16. Ordinary ones are the built-in
-    identifiers and up to ``count`` of the given ``word`` rows, the first by their hash.
+    Random ones are digests written in base 64: with digests in base 16 among them, the model
+    would expect a hexadecimal digit after each digit and miss other random strings. Ordinary
+    ones are the built-in identifiers and up to ``count`` of the given ``word`` rows, the first
+    by their hash.
     """
-    digest = F.sha2(F.col("id").cast("string"), 256)
-    drawn = spark.range(count).select(F.explode(F.array(
-        F.base64(F.unhex(digest)), F.lower(F.substring(digest, 1, 40)))).alias("string"), F.lit(1).alias("random"))
+    drawn = spark.range(count).select(F.base64(F.unhex(F.sha2(F.col("id").cast("string"), 256))).alias("string"),
+                                      F.lit(1).alias("random"))
     known = spark.sql("SELECT explode(split('" + " ".join(IDENTIFIERS) + "', ' ')) AS string, 0 AS random")
     ordinary = words.select(F.col("word").alias("string"), F.lit(0).alias("random")).orderBy(F.xxhash64("word")).limit(count)
     return drawn.unionByName(known).unionByName(ordinary)
@@ -80,19 +83,26 @@ def character_place(string: Column, at: Column) -> Column:
 
 
 def train_random_strings(samples: DataFrame) -> Column:
-    """Count character pairs of ``string, random`` rows; return the table of log ratios."""
+    """Count character pairs of ``string, random`` rows; return the table of log ratios.
+
+    Rare pairs are smoothed towards how often their second character occurs at all.
+    """
     width = len(ALPHABET) + 1
     pairs = (samples.filter("length(string) > 1")
              .select("random", "string", F.explode(F.sequence(F.lit(1), F.length("string") - 1)).alias("at"))
              .groupBy(character_place(F.col("string"), F.col("at")).alias("a"),
                       character_place(F.col("string"), F.col("at") + 1).alias("b"))
              .agg(F.sum("random"), F.sum(1 - F.col("random"))).collect())
-    counts = [[[0.5] * width for _ in range(width)] for _ in range(2)]
+    counts = [[[0] * width for _ in range(width)] for _ in range(2)]
     for a, b, random, ordinary in pairs:
         counts[1][a][b] += random
         counts[0][a][b] += ordinary
-    ratios = [log(counts[1][a][b] / sum(counts[1][a])) - log(counts[0][a][b] / sum(counts[0][a]))
-              for a in range(width) for b in range(width)]
+    chances = []
+    for table in counts:
+        seen = [1 + sum(row[b] for row in table) for b in range(width)]
+        chances.append([(row[b] + SMOOTHING * seen[b] / sum(seen)) / (sum(row) + SMOOTHING)
+                        for row in table for b in range(width)])
+    ratios = [log(random / ordinary) for ordinary, random in zip(*chances)]
     return F.expr("array(" + ",".join(f"{r:.4f}D" for r in ratios) + ")")
 
 
