@@ -1,119 +1,37 @@
 """Approximate distinct counts and heavy hitters in bounded memory.
 
-Distinct counts use Spark's HyperLogLog++ aggregate, which merges fixed-size registers map-side.
-
-Heavy hitters use Misra-Gries summaries. Each task folds its rows, one Arrow batch at a time,
-into a summary of at most ``k`` counters. Summaries then merge in a tree of bounded fan-in, so
-no task ever holds more than ``fan_in * (k + 1)`` rows, however large the data. A counter
-under-counts a word by at most ``(N - S) / (k + 1)``, where ``N`` is the number of words and
-``S`` the sum of the final counters. Adding that amount gives an estimate that never falls
-below the true count and exceeds it by less than ``N / (k + 1)``.
+Both use Spark's own sketch aggregates: HyperLogLog++ registers and frequent-items summaries of
+a fixed size. Each task folds its rows into one sketch, so only sketches reach the shuffle.
 """
 
 from __future__ import annotations
 
-import math
+from math import ceil
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Counters per summary; the estimate error is below N / (HEAVY_COUNTERS + 1).
-HEAVY_COUNTERS = 4000
-# Summaries merged by one task at each level of the merge tree.
-MERGE_FAN_IN = 32
 # Relative standard deviation of the distinct-count sketch.
 DISTINCT_RSD = 0.01
 
-_SUMMARY_SCHEMA = "item string, cnt long, total long, level_group long"
-
 
 def approx_distinct(column: Column | str, rsd: float = DISTINCT_RSD) -> Column:
     """Aggregate: estimated number of distinct non-NULL values, as a double."""
     return F.approx_count_distinct(column, rsd=rsd).cast("double")
 
 
-def _prune(counts: pd.Series, k: int) -> pd.Series:
-    if len(counts) <= k:
-        return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    counts = counts - cut
-    return counts[counts > 0]
-
-
-def _fold(counts: pd.Series, more: pd.Series, k: int) -> pd.Series:
-    merged = more if counts.empty else pd.concat([counts, more]).groupby(level=0, sort=False).sum()
-    return _prune(merged, k)
-
-
-def _summary_frame(counts: pd.Series, total: int, group: int) -> pd.DataFrame:
-    # One row per counter, plus one row without item that carries the summary's word total.
-    items = [None, *counts.index.tolist()]
-    cnts = [0, *counts.values.tolist()]
-    totals = [total] + [0] * len(counts)
-    return pd.DataFrame({"item": pd.Series(items, dtype=object),
-                         "cnt": pd.Series(cnts, dtype="int64"),
-                         "total": pd.Series(totals, dtype="int64"), "level_group": group})
-
-
-def _partition_summaries(k: int, item_col: str):
-    def run(batches):
-        counts = pd.Series(dtype="int64")
-        total = 0
-        group = None
-        for pdf in batches:
-            if group is None and len(pdf):
-                group = int(pdf["__pid"].iloc[0])
-            total += len(pdf)
-            counts = _fold(counts, pdf[item_col].value_counts(sort=False), k)
-        if group is not None:
-            yield _summary_frame(counts, total, group)
-    return run
-
-
-def _merge_group(k: int):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        group = int(pdf["level_group"].iloc[0])
-        total = int(pdf["total"].sum())
-        rows = pdf[pdf["item"].notna()]
-        counts = pd.Series(rows["cnt"].values, index=rows["item"].values, dtype="int64")
-        counts = _prune(counts.groupby(level=0, sort=False).sum(), k)
-        return _summary_frame(counts, total, group)
-    return run
-
-
-def heavy_hitters(items: DataFrame, item_col: str = "word", *, support: float = 0.001,
-                  k: int = HEAVY_COUNTERS, fan_in: int = MERGE_FAN_IN) -> DataFrame:
+def heavy_hitters(items: DataFrame, item_col: str = "word", *, support: float = 0.001) -> DataFrame:
     """Items whose estimated frequency is at least ``support`` of all items.
 
-    Returns ``item_col, count_estimate`` with ``count <= count_estimate < count + N/(k+1)``.
-    Every item with ``count >= support * N`` is reported; with ``k + 1 > 2 / support`` no
-    item below ``support / 2 * N`` is. NULL items are not counted.
+    Returns ``item_col, count_estimate``. An estimate is never below the true count and exceeds
+    it by at most 0.27 ``support`` of all items. So every item with that support is reported,
+    and none below 0.73 of it. NULL items are not counted. ``support`` is at least 0.00001.
     """
-    src = items.select(F.col(item_col).alias("__item")).where(F.col("__item").isNotNull())
-    src = src.select(F.col("__item").alias(item_col), F.spark_partition_id().cast("long").alias("__pid"))
-    partitions = src.rdd.getNumPartitions()
-    level = src.mapInPandas(_partition_summaries(k, item_col), _SUMMARY_SCHEMA)
-    width = max(partitions, 1)
-    while True:
-        width = math.ceil(width / fan_in)
-        level = (level.withColumn("level_group", F.floor(F.col("level_group") / fan_in).cast("long"))
-                 .groupBy("level_group")
-                 .applyInPandas(_merge_group(k), _SUMMARY_SCHEMA))
-        if width <= 1:
-            break
-    whole = _whole()
-    words = F.sum("total").over(whole)
-    slack = F.floor((words - F.sum("cnt").over(whole)) / (k + 1))
-    estimated = level.select("item", (F.col("cnt") + slack).cast("bigint").alias("count_estimate"),
-                             words.alias("words"))
-    return (estimated.where(F.col("item").isNotNull()
-                            & (F.col("count_estimate") >= F.lit(support) * F.col("words")))
-            .select(F.col("item").alias(item_col), "count_estimate"))
-
-
-def _whole():
-    from pyspark.sql import Window
-
-    # The final level is a single summary of at most k rows, so one window partition is bounded.
-    return Window.partitionBy("level_group")
+    # The error is at most 3.5 / (tracked / 0.75) of all items. At most 1 / (0.73 support)
+    # items can be reported, so the list of 2 / support leaves none out.
+    top = F.call_function("approx_top_k", F.col(item_col), F.lit(ceil(2 / support)), F.lit(ceil(10 / support)))
+    found = (items.where(F.col(item_col).isNotNull())
+             .agg(top.alias("top"), F.count(F.lit(1)).alias("total"))
+             .select("total", F.inline("top")))
+    return (found.where(F.col("count") >= F.lit(support) * F.col("total"))
+            .select(F.col("item").alias(item_col), F.col("count").alias("count_estimate")))

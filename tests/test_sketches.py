@@ -10,15 +10,20 @@ def test_heavy_hitter_guarantees(spark):
         words += [f"w{i}"] * max(1, 6000 // (i * i))
     words += [f"tail{i}" for i in range(30000)]
     df = spark.createDataFrame([(w,) for w in words], "word string").repartition(16)
-    k, support = 120, 0.02  # k + 1 > 2 / support, so reported words hold at least support / 2
-    got = {w: c for w, c in heavy_hitters(df, "word", support=support, k=k, fan_in=3).collect()}
+    support = 0.02
+    got = {w: c for w, c in heavy_hitters(df, "word", support=support).collect()}
     exact, n = Counter(words), len(words)
     assert {w for w, c in exact.items() if c >= support * n} <= set(got)
     for w, est in got.items():
-        assert exact[w] <= est < exact[w] + n / (k + 1)
+        assert exact[w] <= est <= exact[w] + 0.27 * support * n
         assert exact[w] >= support / 2 * n
 
 
+def test_heavy_hitters_of_no_items(spark):
+    df = spark.createDataFrame([(None,), (None,)], "word string")
+    assert heavy_hitters(df).collect() == [] and heavy_hitters(df.limit(0)).collect() == []
+
+
 def test_approx_distinct_within_five_percent(spark):
     df = spark.range(0, 200000).selectExpr("cast(id % 50000 as string) as v")
     est = df.agg(approx_distinct("v")).first()[0]
