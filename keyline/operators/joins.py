@@ -1,81 +1,97 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows.
 
 Relationship data is skewed: a few founders parent a tenth of all children, a few address
-ids are shared by a tenth of all factories. A plain shuffle join sends every row of such a
-key to one task. ``salted_join`` finds the hot keys with a partial aggregate, splits the
-larger side of each hot key over several salt values and copies the smaller side to each of
-them. The set of hot keys is cut to a fixed number of rows before it is broadcast, so the
-broadcast never grows with the data.
+ids are shared by a tenth of all factories. A plain shuffle join sends every pair of such a
+key to one task. ``salted_join`` counts the rows of each key on both sides with a partial
+aggregate. Each key that makes more than a given share of all pairs is cut into a grid: the rows
+of both sides are dealt into parts, and each part of one side meets each part of the other in a
+cell of its own. Fewer than ``1 / share`` keys can be that hot, so their table stays small.
 
 Repeated rows are collapsed to one row with a multiplicity before joining and expanded again
-at the end, so repeats cost a counter rather than a copy in the shuffle.
+at the end. A row with very many repeats is joined in pieces, so its copies spread as well.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-# A key is hot when one side holds at least this many rows for it.
-HOT_KEY_ROWS = 200_000
-# At most this many keys are salted; the broadcast table has at most this many rows.
-MAX_HOT_KEYS = 1_000
-# Target rows per salt value of a hot key, and the largest number of salt values.
-ROWS_PER_SALT = 100_000
-MAX_SALTS = 4_096
+# Most repeats that one joined row stands for.
+PIECE = 1_000
 # Copies generated per chunk when repeated rows are expanded after a join.
 EXPAND_CHUNK = 10_000
 
 
-def _hot_keys(left: DataFrame, right: DataFrame, hot_rows: int, max_hot_keys: int,
-              rows_per_salt: int, max_salts: int) -> DataFrame:
-    """``__k, __salts, __split_left`` for at most ``max_hot_keys`` keys with many rows."""
-    counts = (left.select("__k", F.lit(1).alias("__l"), F.lit(0).alias("__r"))
-              .unionByName(right.select("__k", F.lit(0).alias("__l"), F.lit(1).alias("__r")))
+def _hot_keys(left: DataFrame, right: DataFrame, share: float) -> DataFrame:
+    """``__k, __lparts, __rparts``: the grid of each key with more than ``share`` of the work.
+
+    The work of a key is its rows plus its pairs; ``__n`` is the number of repeats of a row.
+    """
+    rows = F.col("__n").cast("double")
+    none = F.lit(0.0)
+    work = F.col("__l") + F.col("__r") + F.col("__l") * F.col("__r")
+    everything = Observation()
+    counts = (left.select("__k", rows.alias("__l"), none.alias("__r"))
+              .unionByName(right.select("__k", none.alias("__l"), rows.alias("__r")))
               .where(F.col("__k").isNotNull())
-              .groupBy("__k").agg(F.sum("__l").alias("__nl"), F.sum("__r").alias("__nr")))
-    biggest = F.greatest("__nl", "__nr")
-    return (counts.where(biggest >= hot_rows)
-            .orderBy(biggest.desc()).limit(max_hot_keys)
-            .select("__k",
-                    F.least(F.lit(max_salts), F.ceil(biggest / rows_per_salt)).cast("int")
-                    .alias("__salts"),
-                    (F.col("__nl") >= F.col("__nr")).alias("__split_left")))
-
-
-def _salted(side: DataFrame, hot: DataFrame, split_when: Column, row_cols: Sequence[str]) -> DataFrame:
-    tagged = side.join(F.broadcast(hot), "__k", "left")
-    salts = F.coalesce(F.col("__salts"), F.lit(1))
-    row_hash = F.xxhash64(*[F.col(c) for c in row_cols]) if row_cols else F.lit(0)
-    own = F.pmod(row_hash, salts.cast("bigint")).cast("int")
-    salt = (F.when(F.col("__salts").isNull(), F.array(F.lit(0)))
-            .when(split_when, F.array(own))
-            .otherwise(F.sequence(F.lit(0), salts - 1)))
-    return tagged.select(*side.columns, F.explode(salt).alias("__salt"))
+              .groupBy("__k").agg(F.sum("__l").alias("__l"), F.sum("__r").alias("__r"))
+              .withColumn("__work", work)
+              .observe(everything, F.sum("__work").alias("work")))
+    largest = counts.orderBy(F.desc("__work")).limit(ceil(1 / share))
+    found = largest.collect()
+    least = share * (everything.get["work"] or 0.0) if found else 0.0
+    grids = []
+    for key, lrows, rrows, made in found:
+        if made > least:
+            cells = ceil(made / least)
+            # Parts of about equal size on both sides need the fewest copies of rows.
+            lparts = min(cells, max(1, round((cells * max(lrows, 1) / max(rrows, 1)) ** 0.5)))
+            grids.append((key, lparts, ceil(cells / lparts)))
+    schema = largest.select("__k", F.lit(0).alias("__lparts"), F.lit(0).alias("__rparts")).schema
+    return left.sparkSession.createDataFrame(grids, schema)
+
+
+def _salted(side: DataFrame, hot: DataFrame, row_cols: Sequence[str], *, left: bool) -> DataFrame:
+    """``side`` with the cell of the grid in ``__salt``, one copy of a row per cell it meets in."""
+    own, other = ("__lparts", "__rparts") if left else ("__rparts", "__lparts")
+    part = F.pmod(F.xxhash64(*row_cols), F.col(own)).cast("int")
+    cells = F.transform(F.sequence(F.lit(0), F.col(other) - 1), lambda i: (
+        part * F.col("__rparts") + i if left else i * F.col("__rparts") + part))
+    return (side.join(F.broadcast(hot), "__k", "left")
+            .select(*side.columns, F.explode(F.coalesce(cells, F.array(F.lit(0)))).alias("__salt")))
 
 
 def salted_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str, *,
-                hot_rows: int = HOT_KEY_ROWS, max_hot_keys: int = MAX_HOT_KEYS,
-                rows_per_salt: int = ROWS_PER_SALT, max_salts: int = MAX_SALTS) -> DataFrame:
+                repeats: tuple[str, str] | None = None, share: float | None = None) -> DataFrame:
     """Inner equi-join of ``left.left_key = right.right_key`` with hot keys spread out.
 
-    Rows of a hot key on its larger side go to one salt value chosen by a hash of the whole
-    row (deterministic, so a recomputed task places every row as before); rows on the
-    smaller side are copied to every salt value of that key. Column names of the two sides
-    must not clash. NULL keys never match.
+    A key with more than ``share`` of all rows and pairs (by default one part in as many as
+    the session has shuffle partitions) is cut into a grid of cells of about that share. A hash
+    of the whole row deals it to its part, so a recomputed task places every row as before.
+    ``repeats`` names a column per side that tells how many equal rows a row stands for. Column
+    names of the two sides must not clash. NULL keys never match.
     """
+    if share is None:
+        share = 1 / int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     lcols, rcols = list(left.columns), list(right.columns)
     lk = left.withColumn("__k", F.col(left_key))
     rk = right.withColumn("__k", F.col(right_key))
-    # The hot-key table has at most max_hot_keys rows, so it is collected once and both sides
-    # are tagged from the same small local table.
-    found = _hot_keys(lk, rk, hot_rows, max_hot_keys, rows_per_salt, max_salts)
-    hot = left.sparkSession.createDataFrame(found.collect(), found.schema)
-    ls = _salted(lk, hot, F.col("__split_left"), lcols)
-    rs = _salted(rk, hot, ~F.col("__split_left"), rcols)
-    return ls.join(rs, ["__k", "__salt"], "inner").select(*lcols, *rcols)
+    lcount, rcount = (F.col(c) for c in repeats) if repeats else (F.lit(1), F.lit(1))
+    hot = _hot_keys(lk.withColumn("__n", lcount), rk.withColumn("__n", rcount), share)
+    ls, rs = _salted(lk, hot, lcols, left=True), _salted(rk, hot, rcols, left=False)
+    # A broadcast chosen at run time would join the rows where they were before the exchange,
+    # with all copies of a repeated row in one task.
+    return ls.join(rs.hint("merge"), ["__k", "__salt"], "inner").select(*lcols, *rcols)
+
+
+def pieces(df: DataFrame, weight: str, piece: str, size: int = PIECE) -> DataFrame:
+    """Split rows that repeat more than ``size`` times; ``piece`` numbers the parts of a row."""
+    last = F.floor((F.col(weight) - 1) / size).cast("long")
+    return (df.withColumn(piece, F.explode(F.sequence(F.lit(0).cast("long"), last)))
+            .withColumn(weight, F.least(F.lit(size).cast("long"), F.col(weight) - F.col(piece) * size)))
 
 
 def weighted(df: DataFrame, columns: Sequence[str], weight: str = "n") -> DataFrame:
@@ -129,7 +145,8 @@ def link_tables(left: DataFrame, right: DataFrame, on: str, *, keep_key: bool =
     else:
         lw, rw = left.withColumnRenamed(weight, "__nl"), right.withColumnRenamed(weight, "__nr")
     lw, rw = lw.withColumnRenamed(on, "__lk"), rw.withColumnRenamed(on, "__rk")
-    joined = salted_join(lw, rw, "__lk", "__rk", **skew)
+    joined = salted_join(pieces(lw, "__nl", "__pl"), pieces(rw, "__nr", "__pr"), "__lk", "__rk",
+                         repeats=("__nl", "__nr"), **skew)
     out = joined.select(*([F.col("__lk").alias(on)] if keep_key else []), *lcols, *rcols,
                         (F.col("__nl") * F.col("__nr")).alias("__n"))
     return expand(out, "__n")
@@ -139,7 +156,8 @@ def two_hop_weighted(edges: DataFrame, child: str = "child", parent: str = "pare
                      weight: str | None = None, **skew) -> DataFrame:
     """``start, mid, end, paths`` for every pair of edges start->mid, mid->end.
 
-    ``paths`` is the number of edge pairs (repeated edges multiply). When ``edges`` already
+    ``paths`` is the number of edge pairs (repeated edges multiply); edges with very many
+    repeats give several rows that sum up to it. When ``edges`` already
     holds distinct edges with their repeat count in the column ``weight``, it is used as is.
     """
     if weight is None:
@@ -148,7 +166,8 @@ def two_hop_weighted(edges: DataFrame, child: str = "child", parent: str = "pare
         w = edges.withColumnRenamed(weight, "n") if weight != "n" else edges
     a = w.select(F.col(child).alias("start"), F.col(parent).alias("mid"), F.col("n").alias("na"))
     b = w.select(F.col(child).alias("mid_b"), F.col(parent).alias("end"), F.col("n").alias("nb"))
-    joined = salted_join(a, b, "mid", "mid_b", **skew)
+    joined = salted_join(pieces(a, "na", "__pa"), pieces(b, "nb", "__pb"), "mid", "mid_b",
+                         repeats=("na", "nb"), **skew)
     return joined.select("start", "mid", "end", (F.col("na") * F.col("nb")).alias("paths"))
 
 
@@ -181,11 +200,12 @@ def three_hop(edges: DataFrame, child: str = "child", parent: str = "parent", **
     with its number of routes.
     """
     w = shared(weighted(edges, [child, parent]))
-    pairs = (two_hop_weighted(w, child, parent, weight="n", **skew)
-             .groupBy("start", "end").agg(F.sum("paths").alias("np")))
+    pairs = shared(two_hop_weighted(w, child, parent, weight="n", **skew)
+                   .groupBy("start", "end").agg(F.sum("paths").alias("np")))
     c = w.select(F.col(child).alias("c_child"), F.col(parent).alias("c_parent"),
                  F.col("n").alias("nc"))
-    joined = salted_join(pairs, c, "end", "c_child", **skew)
+    joined = salted_join(pieces(pairs, "np", "__pp"), pieces(c, "nc", "__pc"), "end", "c_child",
+                         repeats=("np", "nc"), **skew)
     out = joined.select(F.col("start").alias("great_grandchild"),
                         F.col("c_parent").alias("great_grandparent"),
                         (F.col("np") * F.col("nc")).alias("paths"))

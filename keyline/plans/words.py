@@ -173,7 +173,7 @@ def approx_distinct_words(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_heavy_words(spark: SparkSession, folder: str) -> DataFrame:
-    """Words holding at least 0.1% of all words, with over-estimated counts (Misra-Gries)."""
+    """Words holding at least 0.1% of all words, with over-estimated counts."""
     words = explode_tokens(_corpus(spark, folder))
     return heavy_hitters(words, "word", support=0.001)
 

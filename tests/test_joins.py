@@ -1,6 +1,7 @@
 from collections import Counter, deque
 
 import pytest
+from pyspark.sql import functions as F
 
 from keyline.operators import joins
 from keyline.operators.parsing import classify_records, parse_edges
@@ -12,8 +13,8 @@ from .conftest import lines_df, read_parts, rows
 F5A = ["child\tparent", "Ann\tBo", "Ann\tCy", "Bo\tDee", "Cy\tDee", "Bo\tEd", "Zed\tZed", "child\tBo"]
 F5A_PATHS = [("Ann", "Dee"), ("Ann", "Dee"), ("Ann", "Ed"), ("Zed", "Zed")]
 
-# Forces every key with two or more rows to be salted, to exercise the skew path on small data.
-SALT_ALL = {"hot_rows": 2, "rows_per_salt": 1, "max_salts": 4}
+# Cuts almost every key into a grid, to exercise the skew path on small data.
+SALT_ALL = {"share": 0.02}
 
 
 @pytest.mark.parametrize("dialect", ["whitespace", "tab"])
@@ -62,7 +63,7 @@ def _brute_paths(edges, hops):
     return Counter(paths)
 
 
-@pytest.mark.parametrize("skew", [{}, SALT_ALL, {"hot_rows": 50, "rows_per_salt": 10}])
+@pytest.mark.parametrize("skew", [{}, SALT_ALL, {"share": 0.1}])
 def test_two_and_three_hops_match_brute_force(spark, skew):
     edges = _edges_with_hot_parent()
     df = spark.createDataFrame(edges, "child string, parent string")
@@ -76,7 +77,7 @@ def test_salted_join_matches_plain_join(spark):
     left = spark.createDataFrame([(i % 3 if i < 90 else i, f"l{i}") for i in range(100)], "a int, x string")
     right = spark.createDataFrame([(i % 5, f"r{i}") for i in range(20)], "b int, y string")
     plain = left.join(right, left.a == right.b)
-    salted = joins.salted_join(left, right, "a", "b", hot_rows=5, rows_per_salt=3)
+    salted = joins.salted_join(left, right, "a", "b", share=0.01)
     assert rows(salted) == rows(plain)
 
 
@@ -148,35 +149,45 @@ def test_expand_in_chunks(spark):
     assert got == {"a": 25, "b": 1, "c": 10}
 
 
-def test_hot_key_rows_spread_over_salts(spark):
-    from pyspark.sql import functions as F
-
-    # One key holds a third of the left rows.
-    left = spark.createDataFrame([(0 if i % 3 == 0 else i, i) for i in range(3000)], "k int, x int")
-    right = spark.createDataFrame([(0, "hot"), (1, "one")], "k2 int, y string")
-    lk, rk = left.withColumn("__k", F.col("k")), right.withColumn("__k", F.col("k2"))
-    hot = joins._hot_keys(lk, rk, hot_rows=100, max_hot_keys=10, rows_per_salt=100, max_salts=64)
-    assert [tuple(r) for r in hot.collect()] == [(0, 10, True)]
-    salted = joins._salted(lk, hot, F.col("__split_left"), ["k", "x"])
-    per_salt = salted.where(F.col("k") == 0).groupBy("__salt").count().collect()
-    assert len(per_salt) == 10 and max(r["count"] for r in per_salt) < 200
-    copies = joins._salted(rk, hot, ~F.col("__split_left"), ["k2", "y"])
-    assert copies.where(F.col("k2") == 0).count() == 10 and copies.where(F.col("k2") == 1).count() == 1
-
-
-def test_default_thresholds_salt_a_founder_with_many_children(spark):
-    from pyspark.sql import functions as F
-
+def test_pairs_of_a_key_that_is_hot_on_both_sides_spread_over_cells(spark):
+    # Each key is made up; key 0 holds a third of the rows of both sides.
+    side = lambda name: spark.range(3000).select(
+        F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("__k"), F.col("id").alias(name), F.lit(1).alias("__n"))
+    left, right = side("x"), side("y")
+    hot = joins._hot_keys(left, right, 0.01)
+    assert [r["__k"] for r in hot.collect()] == [0]
+    cells = (joins._salted(left, hot, ["x"], left=True).groupBy("__k", "__salt").agg(F.count("*").alias("l"))
+             .join(joins._salted(right, hot, ["y"], left=False).groupBy("__k", "__salt").agg(F.count("*").alias("r")),
+                   ["__k", "__salt"]).where("__k = 0").selectExpr("l * r AS pairs").collect())
+    assert sum(c.pairs for c in cells) == 1_000_000 and max(c.pairs for c in cells) < 0.03 * 1_000_000
+
+
+def test_copies_of_a_repeated_pair_come_from_several_tasks(spark):
+    left = spark.range(200_000).select(F.lit("k").alias("k"), F.lit("a").alias("x"))
+    right = spark.createDataFrame([("k", "b")] * 2, "k string, y string")
+    with_setting = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in with_setting}
+    try:
+        for name, value in with_setting.items():
+            spark.conf.set(name, value)
+        made = (joins.link_tables(left, right, "k", share=0.01).groupBy(F.spark_partition_id()).count().collect())
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sum(r["count"] for r in made) == 400_000 and max(r["count"] for r in made) < 200_000
+
+
+def test_joins_of_empty_tables(spark):
+    none = spark.createDataFrame([], "child string, parent string")
+    assert joins.two_hop(none).collect() == joins.three_hop(none).collect() == []
+
+
+def test_a_founder_with_many_children_is_split_by_default(spark):
     # Made-up family list: one founder parents 300,000 children and has three parents.
     kids = spark.range(300_000).select(F.concat(F.lit("k"), F.col("id").cast("string")).alias("child"),
                                        F.lit("F").alias("parent"))
     edges = kids.unionByName(spark.createDataFrame([("F", "G1"), ("F", "G2"), ("F", "G3")],
                                                    "child string, parent string"))
-    w = joins.weighted(edges, ["child", "parent"])
-    a = w.select(F.col("parent").alias("__k"), "child")
-    b = w.select(F.col("child").alias("__k"), "parent")
-    hot = joins._hot_keys(a, b, joins.HOT_KEY_ROWS, joins.MAX_HOT_KEYS, joins.ROWS_PER_SALT, joins.MAX_SALTS)
-    assert [tuple(r) for r in hot.collect()] == [("F", 3, True)]
     paths = joins.two_hop(edges)
     assert paths.count() == 900_000
     assert paths.where(F.col("grandparent") == "G2").count() == 300_000

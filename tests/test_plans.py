@@ -48,5 +48,5 @@ def test_joins_have_no_cartesian_product(spark):
     edges = spark.createDataFrame([("a", "b"), ("b", "c")], "child string, parent string")
     plan = _plan(joins.two_hop(edges))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
-    # The hot keys, collected from a size-capped query, are broadcast to tag both sides.
-    assert "BroadcastExchange" in plan and "__salts" in plan
+    # The table of hot keys, bounded by the share that makes a key hot, is broadcast to tag both sides.
+    assert "BroadcastExchange" in plan and "__lparts" in plan

@@ -78,5 +78,5 @@ def test_two_hop_matches_nested_loops(spark, edges):
     lines = [f" {c} \t{p}" for c, p in edges]
     expected = Counter((a, d) for a, b in edges for c, d in edges if b == c)
     got = Counter(tuple(r) for r in joins.two_hop(parse_edges(lines_df(spark, lines), "whitespace"),
-                                                  hot_rows=2, rows_per_salt=1, max_salts=3).collect())
+                                                  share=0.02).collect())
     assert got == expected
