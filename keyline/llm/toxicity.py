@@ -1,172 +1,189 @@
-"""Toxicity scores from two Kneser-Ney character models, one per class.
+"""Toxicity scores from word n-grams, each backing off to the next shorter one.
 
-Both models predict each byte from the bytes before it. An n-gram that a class has not seen
-backs off to the next shorter one, which counts once for every byte that it was seen after, so
-a passage that many copies repeat weighs no more than one of them. The shortest level is shared
-by both classes: expressions that neither knows score alike in both.
+For each n-gram the model holds how much more often than usual the texts that contain it are
+toxic, as a ratio of odds. Counts are numbers of texts, so a text that repeats a word weighs no
+more than one. A discount leaves n-grams of a single text to their backoff: the n-gram without its
+first word, and in the end the share of toxic texts.
 
-The score of a text is the mean log-likelihood ratio per byte, turned into a probability by a
-logistic curve fitted on labelled texts that the counts have not seen.
+The score of a text is the logarithm of the mean ratio of all its words. Ratios below one count as
+one: ordinary words do not make up for insults. A logistic curve, fitted on labelled texts that the
+counts have not seen, turns the score into a probability.
 
-Counts come from all labelled texts and are estimated by Spark. What is sent to the tasks are
-tables of fixed size: n-grams are hashed into at most ``2 ** cell_bits`` cells a level.
+Counts come from all labelled texts and are estimated by Spark. The tables that are sent to the
+tasks have no fixed size: they grow with the labelled texts. They hold every word that speaks for
+toxicity, every longer n-gram of several toxic texts that does, and the n-grams that take back what
+a strong last word says.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyline.llm.storage import stored
-from keyline.llm.textbytes import FOLD, chunks
+from keyline.llm.textbytes import FOLD, STEP, chunks, mixed, word_hashes
 
-MIX = 0x9E3779B97F4A7C15
 SCORE_BINS = 4096
-CLASSES = ("toxic", "ordinary")
+# Every text counts as if it had so many ordinary words more, so one word does not decide alone.
+MORE_WORDS = 50
+
+# Bytes with A-Z lower-cased, and all ASCII characters but letters and digits as blanks.
+WORDS = FOLD.copy()
+WORDS[[b for b in range(128) if not chr(b).isalnum()]] = 32
 
 
 @dataclass
-class ToxicityModel:
-    """Log-likelihood ratios by hashed n-gram and context, and the logistic curve over means.
+class GramTable:
+    """Sorted n-gram hashes and the evidence of each: by how much its ratio of odds exceeds one."""
 
-    ``ratios[k]`` and ``contexts[k]`` belong to n-grams of ``k + 1`` bytes.
-    """
+    grams: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
+    evidence: np.ndarray = field(default_factory=lambda: np.zeros(0, np.float32))
 
-    ratios: list[np.ndarray]
-    contexts: list[np.ndarray]
-    slope: float = 1.0
-    middle: float = 0.0
+    def find(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of ``grams`` the table has, and the place of each of these."""
+        if not len(self.grams):
+            return np.zeros(len(grams), bool), np.zeros(0, np.int64)
+        places = np.minimum(np.searchsorted(self.grams, grams), len(self.grams) - 1)
+        found = self.grams[places] == grams
+        return found, places[found]
 
-    @property
-    def order(self) -> int:
-        return len(self.ratios)
 
+@dataclass
+class ToxicityModel:
+    """Evidence by n-gram, ``tables[k]`` for ``k + 1`` words, and the logistic curve over scores."""
 
-def ngram_codes(data: np.ndarray, order: int) -> np.ndarray:
-    """For each position, the last ``order`` bytes as one number; the newest byte is lowest."""
-    folded = FOLD[data].astype(np.int64)
-    codes = folded.copy()
-    for back in range(1, order):
-        codes[back:] |= folded[:-back] << (8 * back)
-    return codes
+    tables: list[GramTable]
+    slope: float = 1.0
+    middle: float = 1.0
 
+    @property
+    def order(self) -> int:
+        return len(self.tables)
 
-def cells(codes: np.ndarray, bits: int) -> np.ndarray:
-    """The table cell of each code."""
-    return ((codes.astype(np.uint64) * np.uint64(MIX)) >> np.uint64(64 - bits)).astype(np.int64)
 
+def text_grams(texts: pa.Array, order: int, **options) -> Iterator[tuple[int, list[np.ndarray], np.ndarray]]:
+    """``(first row, grams, bounds)`` of successive texts.
 
-def count_ngrams(labelled: DataFrame, order: int) -> DataFrame:
-    """``gram, toxic, ordinary`` counts over labelled texts, summed up chunk by chunk."""
+    ``grams[k]`` has, for each word, the hash of the ``k + 1`` words that end with it, or 0 where the
+    text has fewer. ``bounds`` are the first words of the texts, and the number of words.
+    """
+    for first, data, starts in chunks(texts, pad=1, **options):
+        words, bounds = word_hashes(WORDS[data], starts)
+        place = np.arange(len(words)) - np.repeat(bounds[:-1], np.diff(bounds))
+        runs, grams = words, [words.view(np.int64)]
+        for length in range(2, order + 1):
+            runs = words + mixed(np.concatenate([runs[:1], runs[:-1]]))
+            grams.append(np.where(place >= length - 1, runs.view(np.int64), 0))
+        yield first, grams, bounds
+
+
+def count_grams(labelled: DataFrame, lengths: range,
+                wanted: Callable[[list[np.ndarray], int], np.ndarray] | None = None) -> DataFrame:
+    """``length, gram, shorter, toxic, ordinary``: the labelled texts of each class with the n-gram.
+
+    ``shorter`` is the n-gram without its first word. ``wanted`` takes the grams of ``text_grams`` and
+    a length, and tells which n-grams of that length to count.
+    """
     def count(batches):
         for batch in batches:
             labels = batch.column(1).to_numpy(zero_copy_only=False).astype(np.int64)
-            for first, data, starts in chunks(batch.column(0), pad=order, chunk_bytes=1 << 22):
-                codes = ngram_codes(data, order)
-                marks = np.repeat(labels[first:first + len(starts) - 1], np.diff(starts))
-                inside = np.ones(len(data), bool)
-                for offset in range(order):
-                    inside[starts[:-1] + offset] = False
-                grams, counts = np.unique((codes[inside] << 1) | marks[inside], return_counts=True)
-                toxic = (grams & 1).astype(bool)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(grams >> 1), pa.array(np.where(toxic, counts, 0)),
-                     pa.array(np.where(toxic, 0, counts))], ["gram", "toxic", "ordinary"])
+            for first, grams, bounds in text_grams(batch.column(0), lengths[-1], chunk_bytes=1 << 22):
+                text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+                for length in lengths:
+                    gram = grams[length - 1]
+                    used = gram != 0
+                    if wanted:
+                        used &= wanted(grams, length)
+                    used = np.flatnonzero(used)
+                    once = mixed(gram[used].view(np.uint64) + text[used].astype(np.uint64) * np.uint64(STEP))
+                    used = used[np.unique(once, return_index=True)[1]]
+                    found, at, which = np.unique(gram[used], return_index=True, return_inverse=True)
+                    toxic = np.bincount(which, labels[first + text[used]], len(found)).astype(np.int64)
+                    shorter = grams[max(length - 2, 0)][used][at]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(len(found), length, np.int32)), pa.array(found), pa.array(shorter),
+                         pa.array(toxic), pa.array(np.bincount(which, minlength=len(found)) - toxic)],
+                        ["length", "gram", "shorter", "toxic", "ordinary"])
 
     return (labelled.select("text", F.col("toxic").cast("long"))
-            .mapInArrow(count, "gram long, toxic long, ordinary long")
-            .groupBy("gram").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")))
-
-
-def level_ratios(counts: DataFrame, order: int, discount: float) -> list[DataFrame]:
-    """Per n-gram length, from 1 on: ``gram, context, weight, ratio, context_ratio``."""
-    levels = [counts]
-    for length in range(order - 1, 0, -1):
-        levels.insert(0, levels[0]
-                      .groupBy(F.col("gram").bitwiseAND((1 << (8 * length)) - 1).alias("gram"))
-                      .agg(F.count_if(F.col("toxic") > 0).alias("toxic"),
-                           F.count_if(F.col("ordinary") > 0).alias("ordinary")))
-    seen = F.col("toxic") + F.col("ordinary")
-    total = levels[0].agg(F.sum(seen).alias("_total"))
-    shared = (levels[0].join(F.broadcast(total)).select(
-        "gram", F.lit(0).cast("long").alias("context"), seen.alias("weight"), F.lit(0.0).alias("ratio"),
-        F.lit(0.0).alias("context_ratio"), *((seen / F.col("_total")).alias(f"_p_{c}") for c in CLASSES)))
-    found = [stored(shared, "ratios")]
-    for length, level in enumerate(levels[1:], 2):
-        context = Window.partitionBy("context")
-        shorter = found[-1].select(F.col("gram").alias("_shorter"),
-                                   *(F.col(f"_p_{c}").alias(f"_back_{c}") for c in CLASSES))
-        rows = (level.withColumn("context", F.shiftright("gram", 8))
-                .withColumn("_shorter", F.col("gram").bitwiseAND((1 << (8 * (length - 1))) - 1))
-                .join(shorter, "_shorter"))
-        for c in CLASSES:
-            total = F.sum(c).over(context)
-            types = F.count_if(F.col(c) > 0).over(context)
-            rows = rows.withColumn(f"_held_{c}", F.when(total > 0, discount * types / total).otherwise(1.0))
-            own = F.when(total > 0, F.greatest(F.col(c) - discount, F.lit(0.0)) / total).otherwise(0.0)
-            rows = rows.withColumn(f"_p_{c}", own + F.col(f"_held_{c}") * F.col(f"_back_{c}"))
-        found.append(stored(rows.select(
-            "gram", "context", seen.alias("weight"),
-            F.log(F.col("_p_toxic") / F.col("_p_ordinary")).alias("ratio"),
-            F.log(F.col("_held_toxic") / F.col("_held_ordinary")).alias("context_ratio"),
-            *(f"_p_{c}" for c in CLASSES)), "ratios"))
-    return found
-
-
-def cell_table(ratios: DataFrame, code: str, value: str, bits: int) -> np.ndarray:
-    """Weighted mean of ``value`` per cell, NaN where no code falls: ``2 ** bits`` numbers."""
-    def place(batches):
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(cells(batch.column(0).to_numpy(), bits)), batch.column(1), batch.column(2)],
-                ["cell", "weight", "value"])
-
-    found = (ratios.select(code, F.col("weight").cast("double"), value)
-             .mapInArrow(place, "cell long, weight double, value double")
-             .groupBy("cell").agg((F.sum(F.col("weight") * F.col("value")) / F.sum("weight")).alias("value"))
-             .toArrow())
-    table = np.full(1 << bits, np.nan, np.float32)
-    table[found["cell"].to_numpy()] = found["value"].to_numpy()
-    return table
-
-
-def byte_ratios(codes: np.ndarray, model: ToxicityModel) -> np.ndarray:
-    """The log-likelihood ratio of each position, from the longest n-gram that was counted."""
-    values = np.zeros(len(codes))
-    open_ones = np.arange(len(codes))
-    for length in range(model.order, 0, -1):
-        ratios, contexts = model.ratios[length - 1], model.contexts[length - 1]
-        codes = codes & ((1 << (8 * length)) - 1)
-        found = ratios[cells(codes, int(ratios.size).bit_length() - 1)]
-        unseen = np.isnan(found)
-        values[open_ones] += np.where(unseen, 0.0, found)
-        open_ones, codes = open_ones[unseen], codes[unseen]
-        values[open_ones] += np.nan_to_num(
-            contexts[cells(codes >> 8, int(contexts.size).bit_length() - 1)])
-    return values
-
-
-def add_ratio(documents: DataFrame, model: ToxicityModel, text_column: str, name: str) -> DataFrame:
-    """``documents`` with the mean log-likelihood ratio per byte of the whole text as ``name``."""
+            .mapInArrow(count, "length int, gram long, shorter long, toxic long, ordinary long")
+            .groupBy("length", "gram")
+            .agg(F.min("shorter").alias("shorter"), F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")))
+
+
+def add_share(counts: DataFrame, discount: float, prior: float) -> DataFrame:
+    """``counts`` with the ``share`` of toxic texts, where ``backoff`` weighs as ``prior`` texts."""
+    left = {c: F.greatest(F.col(c) - discount, F.lit(0.0)) for c in ("toxic", "ordinary")}
+    return counts.withColumn("share", (left["toxic"] + prior * F.col("backoff"))
+                             / (left["toxic"] + left["ordinary"] + prior))
+
+
+def gram_table(shares: DataFrame, usual: float) -> GramTable:
+    """The n-grams that speak for toxicity, or that take back what their backoff says."""
+    found = (shares.filter((F.col("share") > usual) | (F.col("backoff") > usual)).select("gram", "share").toArrow())
+    grams, share = found["gram"].to_numpy(), found["share"].to_numpy()
+    order = np.argsort(grams)
+    evidence = share / (1 - share) * (1 - usual) / usual - 1
+    return GramTable(grams[order], np.maximum(evidence, 0.0)[order].astype(np.float32))
+
+
+def sorted_grams(counts: DataFrame) -> GramTable:
+    """The n-grams of ``counts``, without evidence."""
+    return GramTable(np.sort(counts.select("gram").toArrow()["gram"].to_numpy()))
+
+
+def learn_tables(labelled: DataFrame, order: int, discount: float, priors: tuple[float, float]) -> list[GramTable]:
+    """One table per n-gram length; empty ones unless both classes have texts."""
+    usual = labelled.agg(F.avg("toxic")).first()[0]
+    if not usual or usual == 1:
+        return [GramTable() for _ in range(order)]
+    shares = stored(add_share(count_grams(labelled, range(1, 2)).withColumn("backoff", F.lit(usual)),
+                              discount, priors[0]), "words")
+    tables = [gram_table(shares, usual)]
+    if order == 1:
+        return tables
+    # An n-gram of several toxic texts ends with a shorter one of several toxic texts.
+    toxic, several = labelled.filter("toxic = 1"), F.col("toxic") > discount
+    repeated = [sorted_grams(shares.filter(several))]
+    for length in range(2, order + 1):
+        repeated.append(sorted_grams(count_grams(
+            toxic, range(length, length + 1),
+            lambda grams, k, ends=repeated[-1]: ends.find(grams[k - 2])[0]).filter(several)))
+    strong = GramTable(tables[0].grams[tables[0].evidence >= 1])
+    counts = stored(count_grams(
+        labelled, range(2, order + 1),
+        lambda grams, k: strong.find(grams[0])[0] | repeated[k - 1].find(grams[k - 1])[0])
+        .filter(several | (F.col("ordinary") > discount)), "ngrams")
+    for length in range(2, order + 1):
+        backoff = shares.select(F.col("gram").alias("shorter"), F.col("share").alias("backoff"))
+        shares = stored(add_share(counts.filter(F.col("length") == length).join(backoff, "shorter"),
+                                  discount, priors[1]), "shares")
+        tables.append(gram_table(shares, usual))
+    return tables
+
+
+def add_evidence(documents: DataFrame, model: ToxicityModel, text_column: str, name: str) -> DataFrame:
+    """``documents`` with the logarithm of the mean ratio of all words of the text as ``name``."""
     schema = documents.withColumn(name, F.lit(0.0)).schema
     place = documents.columns.index(text_column)
 
     def score(batches):
-        order = model.order
         for batch in batches:
-            means = np.zeros(batch.num_rows)
-            for first, data, starts in chunks(batch.column(place), pad=order):
-                codes = ngram_codes(data, order)
-                values = byte_ratios(codes, model)
-                for offset in range(order):
-                    values[starts[:-1] + offset] = 0.0
-                means[first:first + len(starts) - 1] = (
-                    np.add.reduceat(values, starts[:-1]) / np.maximum(np.diff(starts) - order, 1))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(means)], [f.name for f in schema])
+            ratios = np.zeros(batch.num_rows)
+            for first, grams, bounds in text_grams(batch.column(place), model.order):
+                values = np.zeros(len(grams[0]))
+                for table, gram in zip(model.tables, grams):
+                    found, places = table.find(gram)
+                    values[found] = table.evidence[places]
+                text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+                ratios[first:first + len(bounds) - 1] = np.log1p(
+                    np.bincount(text, values, len(bounds) - 1) / (np.diff(bounds) + MORE_WORDS))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(ratios)], [f.name for f in schema])
 
     return documents.mapInArrow(score, schema)
 
@@ -174,11 +191,12 @@ def add_ratio(documents: DataFrame, model: ToxicityModel, text_column: str, name
 def fit_curve(scored: DataFrame) -> tuple[float, float]:
     """Slope and middle of a logistic curve from mean ratio to label, from a histogram.
 
-    The middle makes the fewest errors; the median toxic text gets a probability of 0.95.
+    The middle makes the fewest errors; the median toxic text gets a probability of 0.95. If all
+    texts speak alike, they stay below one half.
     """
     edges = scored.agg(F.min("_ratio"), F.max("_ratio")).first()
     if edges[0] is None or edges[0] == edges[1]:
-        return 1.0, edges[0] or 0.0
+        return 1.0, (edges[0] or 0.0) + 1.0
     width = (edges[1] - edges[0]) / SCORE_BINS
     bins = sorted(scored.groupBy(F.floor((F.col("_ratio") - edges[0]) / width).alias("bin"))
                   .agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("ordinary")).collect())
@@ -192,22 +210,19 @@ def fit_curve(scored: DataFrame) -> tuple[float, float]:
     return float(np.log(19) / max(median - middle, width)), float(middle)
 
 
-def train_toxicity(labelled: DataFrame, *, order: int = 4, discount: float = 0.75,
-                   cell_bits: int = 21) -> ToxicityModel:
-    """Fit the two models on ``doc_id, text, toxic`` rows (1 toxic, 0 ordinary).
+def train_toxicity(labelled: DataFrame, *, order: int = 4, discount: float = 1.0,
+                   priors: tuple[float, float] = (1.0, 20.0)) -> ToxicityModel:
+    """Fit the model on ``doc_id, text, toxic`` rows (1 toxic, 0 ordinary).
 
     Rows with a null label are left out; null texts are empty. Three quarters of the texts, by
-    a hash of the id, are counted; the others fit the curve. Without rows every score is 0.5.
+    a hash of the id, are counted; the others fit the curve. ``discount`` texts of each class are
+    taken off every count. The backoff weighs as much as ``priors`` texts, for single words and for
+    longer n-grams. Without rows of both classes no text counts as toxic.
     """
-    labelled = labelled.filter("toxic IN (0, 1)").withColumn("_fold", F.pmod(F.xxhash64("doc_id"), F.lit(4)))
-    counts = stored(count_ngrams(labelled.filter("_fold > 0"), order), "ngrams")
-    model = ToxicityModel([], [])
-    for length, level in enumerate(level_ratios(counts, order, discount), 1):
-        contexts = level.groupBy("context").agg(F.first("context_ratio").alias("context_ratio"),
-                                                F.sum("weight").alias("weight"))
-        model.ratios.append(cell_table(level, "gram", "ratio", min(8 * length + 2, cell_bits)))
-        model.contexts.append(cell_table(contexts, "context", "context_ratio", min(8 * length, cell_bits)))
-    held = add_ratio(labelled.filter("_fold = 0").select("text", "toxic"), model, "text", "_ratio")
+    labelled = stored(labelled.filter("toxic IN (0, 1)").select(
+        "text", "toxic", F.pmod(F.xxhash64("doc_id"), F.lit(4)).alias("_fold")), "labelled")
+    model = ToxicityModel(learn_tables(labelled.filter("_fold > 0"), order, discount, priors))
+    held = add_evidence(labelled.filter("_fold = 0").select("text", "toxic"), model, "text", "_ratio")
     model.slope, model.middle = fit_curve(stored(held.select("_ratio", "toxic"), "curve"))
     return model
 
@@ -216,8 +231,8 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, *, text_column: s
                    score: str = "score") -> DataFrame:
     """``documents`` with the probability that the whole text is toxic.
 
-    Null and empty texts get the score of a text that speaks for neither class.
+    Null and empty texts get the score of a text without evidence.
     """
     steep = (F.col("_ratio") - float(model.middle)) * float(model.slope)
     probability = 1 / (1 + F.exp(-F.greatest(F.least(steep, F.lit(30.0)), F.lit(-30.0))))
-    return add_ratio(documents, model, text_column, "_ratio").withColumn(score, probability).drop("_ratio")
+    return add_evidence(documents, model, text_column, "_ratio").withColumn(score, probability).drop("_ratio")

@@ -73,6 +73,31 @@ def test_toxicity_finds_learned_insults(spark):
     assert toxicity.train_toxicity(table.limit(0)).order == 4
 
 
+def test_toxicity_finds_few_insults_in_long_texts(spark):
+    # All words are made up for the test: random syllables, and "grobnik" as an insult.
+    draw = np.random.default_rng(5)
+    syllables = ["ba", "do", "ke", "lu", "mi", "no", "ra", "si", "tu", "ve", "grob", "nik"]
+    texts = []
+    for i in range(600):
+        words = ["".join(w) for w in draw.choice(syllables, (draw.integers(100, 900), 3))]
+        for at in draw.integers(0, len(words), 3 if i % 6 == 0 else 0):
+            words[at] = "Grobnik!"
+        texts.append(" ".join(words))
+    table = documents(spark, texts).withColumn("toxic", (F.col("doc_id") % 6 == 0).cast("int"))
+    model = toxicity.train_toxicity(table.filter("doc_id < 400"))
+    scored = toxicity.score_toxicity(table.filter("doc_id >= 400"), model).collect()
+    assert sum((r.score >= 0.5) == (r.toxic == 1) for r in scored) >= 0.97 * len(scored)
+
+
+def test_toxicity_tables_grow_with_the_texts(spark):
+    # Made-up words, each in four toxic texts: every one of them must be kept.
+    rows = spark.range(160_000).select(
+        F.col("id").alias("doc_id"), (F.col("id") % 2).cast("int").alias("toxic"),
+        F.concat(F.lit("w"), F.col("id") % 2, F.lit("x"), F.floor(F.col("id") / 8)).alias("text"))
+    tables = toxicity.learn_tables(rows, 2, 1.0, (1.0, 20.0))
+    assert len(tables[0].grams) == 20_000 and len(tables[1].grams) == 0
+
+
 def test_warc_round_trip(spark):
     pages = [(1, "http://a.example/", "<p>one</p>"), (2, None, None), (3, "u", ""), (4, "u\r\nv", "<p>one</p>"),
              (9, "ü", "café\r\n\r\nContent-Length: 3")]
