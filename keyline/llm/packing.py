@@ -17,6 +17,7 @@ import heapq
 import json
 import os
 import zlib
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -53,6 +54,27 @@ def load_encoding(path: str):
                              mergeable_ranks=ranks, special_tokens=special)
 
 
+def load_encoder(path: str) -> Callable[[str], np.ndarray]:
+    """A function from a text to its token ids, by a ``tokenizers`` JSON file.
+
+    ``tiktoken`` refuses texts with very long runs of white space; ``tokenizers`` encodes these.
+    """
+    encoding, slower = load_encoding(path), None
+
+    def encode(text: str) -> np.ndarray:
+        nonlocal slower
+        try:
+            return encoding.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            if slower is None:
+                from tokenizers import Tokenizer
+
+                slower = Tokenizer.from_file(path)
+            return np.array(slower.encode(text, add_special_tokens=False).ids, np.uint32)
+
+    return encode
+
+
 def cut_pieces(documents: DataFrame, tokenizer_path: str, *, id_column: str = "doc_id",
                text_column: str = "text", length: int = 1024, part: int = 256) -> DataFrame:
     """One row per piece of a document: where it starts, its length and its ids' checksum.
@@ -64,13 +86,12 @@ def cut_pieces(documents: DataFrame, tokenizer_path: str, *, id_column: str = "d
     id_type = documents.schema[id_column].dataType
 
     def cut(batches):
-        encoding = load_encoding(tokenizer_path)
+        encode = load_encoder(tokenizer_path)
         for batch in batches:
             columns = [[], [], [], [], []]
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 text = text.as_py() or ""
-                ids = np.append(encoding.encode_to_numpy(text, allowed_special="all"),
-                                np.uint32(END_ID)).astype("<u4", copy=False)
+                ids = np.append(encode(text), np.uint32(END_ID)).astype("<u4", copy=False)
                 whole = len(ids) - len(ids) % length
                 for start in (*range(0, whole, length), *range(whole, len(ids), part)):
                     piece = ids[start:start + (length if start < whole else part)]

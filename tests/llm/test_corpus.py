@@ -42,6 +42,17 @@ def test_packing_round_trip(spark):
     assert packing.pack_documents(documents(spark, []), path).count() == 0
 
 
+def test_packing_of_a_long_blank_run(spark):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    text = "a" + " " * 2_000_000 + "b"
+    ids = np.array([*Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids, 0], "<u4")
+    pieces = packing.pack_documents(documents(spark, [text, "short"]), path).filter("doc_id = 0").collect()
+    assert sum(p.length for p in pieces) == len(ids) and {p.doc_tokens for p in pieces} == {len(ids)}
+    assert all(zlib.crc32(ids[p.start:p.start + p.length]) == p.ids_crc32 for p in pieces)
+
+
 def test_mix_comes_near_targets(spark):
     rows = [(i, " ".join(["w"] * (i * 37 % 90 + 1)), s, 0) for i, s in enumerate(["a", "b", None, "c"] * 300)]
     rows += [(5000, None, "a", 0), (5001, "", None, 0)]
