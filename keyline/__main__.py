@@ -22,6 +22,10 @@ JOBS = {
     "sequence-read": jobs.sequence_read_job,
     "file-inventory": jobs.file_inventory_job,
     "file-load": jobs.file_load_job,
+    "file-pack": jobs.file_pack_job,
+    "listed-terms": jobs.listed_terms_job,
+    "size-summaries": jobs.size_summaries_job,
+    "size-quantiles": jobs.size_quantiles_job,
 }
 
 # Streaming jobs take a landing folder, a result table and a checkpoint folder.
@@ -30,6 +34,7 @@ STREAM_JOBS = {
     "hello-counter-stream": stream_jobs.hello_counter_stream_job,
     "max-value-stream": stream_jobs.max_value_stream_job,
     "traffic-totals-stream": stream_jobs.traffic_totals_stream_job,
+    "hourly-totals-stream": stream_jobs.hourly_totals_stream_job,
     "distinct-lines-stream": stream_jobs.distinct_lines_stream_job,
     "grandparents-stream": stream_jobs.grandparents_stream_job,
     "file-ingest-stream": stream_jobs.file_ingest_stream_job,
@@ -51,6 +56,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--separator", help="word separator (one character)")
     parser.add_argument("--parallelism", type=int, help="writing tasks of traffic-routed")
     parser.add_argument("--dialect", choices=["whitespace", "tab"], help="grandparents input")
+    parser.add_argument("--terms", help="file or folder of the terms that listed-terms looks for")
+    parser.add_argument("--target-bytes", type=int, help="size of the files that file-pack writes")
     args = parser.parse_args(argv)
 
     options = {}
@@ -66,6 +73,10 @@ def main(argv: list[str] | None = None) -> None:
         options["sep"] = args.separator
     if args.parallelism:
         options["parallelism"] = args.parallelism
+    if args.terms:
+        options["terms"] = args.terms
+    if args.target_bytes:
+        options["target_bytes"] = args.target_bytes
     if args.dialect:
         options["dialect"] = args.dialect
     spark = build_session()

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyline.operators.parsing import explode_tokens
@@ -33,16 +33,33 @@ def word_count(lines: DataFrame, *, line_col: str = "line", sep: str = "\t",
     return words.groupBy(*by, "word").agg(F.count(F.lit(1)).alias("count"))
 
 
-def checked_sum(column: str) -> Column:
-    """Aggregate: the 64-bit sum of ``column``.
+def exact_sum(column: str) -> Column:
+    """Aggregate: the sum of a 64-bit ``column`` as a decimal, also where it leaves 64 bits.
 
-    Adds up as decimals, so only the total has to fit 64 bits and the order of rows does not
-    matter. A total outside fails the job whatever the session's ANSI setting.
+    The upper and lower 32 bits of the values are added up as two longs and put together once
+    per group, so rows cost no decimal arithmetic and their order does not matter. Both parts
+    keep the sign of the value. A sum too large even for the parts fails the job.
     """
-    total = F.sum(F.col(column).cast("decimal(28,0)"))
+    half = F.lit(2 ** 32)
+    high = F.try_sum(F.call_function("div", F.col(column), half))
+    low = F.try_sum(F.col(column) % half)
+    total = high.cast("decimal(20,0)") * half.cast("decimal(10,0)") + low.cast("decimal(20,0)")
+    return F.when((F.count(column) > 0) & total.isNull(), _too_large(column)).otherwise(total)
+
+
+def _too_large(column: str) -> Column:
+    return F.raise_error(F.lit(f"sum of {column} outside 64 bits"))
+
+
+def narrowed(total: Column, column: str) -> Column:
+    """An exact total as a 64-bit number; one outside fails the job, whatever the ANSI setting."""
     fits = total.isNull() | total.between(F.lit(-2 ** 63), F.lit(2 ** 63 - 1))
-    return F.when(fits, total.cast("bigint")).otherwise(
-        F.raise_error(F.lit(f"sum of {column} outside 64 bits")).cast("bigint"))
+    return F.when(fits, total.cast("bigint")).otherwise(_too_large(column).cast("bigint"))
+
+
+def checked_sum(column: str) -> Column:
+    """Aggregate: the 64-bit sum of ``column``; only the total has to fit 64 bits."""
+    return narrowed(exact_sum(column), column)
 
 
 def sum_by_key(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
@@ -158,6 +175,29 @@ def group_summary(df: DataFrame, group: str, key: str, columns: Sequence[str], *
         *[checked_sum(c).alias(c) for c in columns])
 
 
+def top_per_group(df: DataFrame, group: str, order: Sequence[Column], k: int, *, rank: str = "rank") -> DataFrame:
+    """The first ``k`` rows of each ``group`` in ``order``, numbered from 1 in ``rank``.
+
+    ``order`` must not leave ties. Spark keeps only ``k`` rows per group in each task before the
+    shuffle (up to ``spark.sql.optimizer.windowGroupLimitThreshold``), so no task sees a whole group.
+    """
+    place = F.row_number().over(Window.partitionBy(group).orderBy(*order))
+    return df.withColumn(rank, place).where(F.col(rank) <= k)
+
+
+def cube_totals(df: DataFrame, dimensions: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """``level, *dimensions, lines, *columns``: rows and column totals for every subset of ``dimensions``.
+
+    A dimension that a subtotal sums over is NULL and sets its bit in ``level``, the last
+    dimension the lowest one, so 0 is the finest level. Rows are first summed at that level; only
+    those sums are repeated for the subtotals.
+    """
+    finest = df.groupBy(*dimensions).agg(F.count(F.lit(1)).alias("lines"), *[exact_sum(c).alias(c) for c in columns])
+    return finest.cube(*dimensions).agg(
+        F.grouping_id(*dimensions).cast("int").alias("level"), F.sum("lines").alias("lines"),
+        *[narrowed(F.sum(c), c).alias(c) for c in columns]).select("level", *dimensions, "lines", *columns)
+
+
 def lines_per_group(lines: DataFrame, group: str, term: str = HELLO_TERM, *,
                     line_col: str = "line") -> DataFrame:
     """Per group: number of lines and number of lines containing ``term``."""

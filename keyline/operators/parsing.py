@@ -24,14 +24,17 @@ TRAFFIC_MIN_FIELDS = 10
 # Field positions of an integer pair line.
 PAIR_FIELDS = {"k": (0, "int"), "v": (1, "int")}
 
+# Epoch milliseconds that a timestamp can hold (microseconds in 64 bits).
+MAX_MILLIS = (2 ** 63 - 1) // 1000
+
 
 def parse_fields(lines: DataFrame, spec: Mapping[str, tuple[int, str]], *,
                  line_col: str = "line", sep: str = "\t", min_fields: int | None = None,
                  keep: Iterable[str] = ()) -> DataFrame:
     """Pick and type fields by position; other fields are ignored.
 
-    ``spec`` maps an output name to ``(index, type)`` where type is ``string``, ``int`` or
-    ``bigint``. A line with fewer than ``min_fields`` fields (by default one more than the
+    ``spec`` maps an output name to ``(index, type)`` where type is ``string``, ``int``,
+    ``bigint`` or ``millis`` (a bigint of epoch milliseconds that a timestamp can hold). A line with fewer than ``min_fields`` fields (by default one more than the
     largest index) or a number that is not ``[+-]digits`` within range fails the job.
     The whole record is checked by every output column, so the check holds even when a
     later projection reads only some of them.
@@ -43,14 +46,17 @@ def parse_fields(lines: DataFrame, spec: Mapping[str, tuple[int, str]], *,
     for index, type_name in spec.values():
         if type_name != "string":
             text = parts[index]
-            valid = valid & text.rlike(INTEGER_TEXT) & text.try_cast(type_name).isNotNull()
+            number = text.try_cast("bigint" if type_name == "millis" else type_name)
+            fits = number.between(-MAX_MILLIS, MAX_MILLIS) if type_name == "millis" else number.isNotNull()
+            valid = valid & text.rlike(INTEGER_TEXT) & F.coalesce(fits, F.lit(False))
     checked = F.when(valid, parts).otherwise(
         F.raise_error(F.concat(F.lit("malformed line: "), F.col(line_col))).cast("array<string>"))
     staged = lines.select(*keep, checked.alias("__f"))
     out = []
     for name, (index, type_name) in spec.items():
         raw = F.col("__f")[index]
-        out.append((raw if type_name == "string" else raw.cast(type_name)).alias(name))
+        typed = {"string": raw, "millis": raw.cast("bigint")}.get(type_name)
+        out.append((raw.cast(type_name) if typed is None else typed).alias(name))
     return staged.select(*keep, *out)
 
 

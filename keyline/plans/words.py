@@ -237,6 +237,17 @@ def word_count_top(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "word", "count")
 
 
+WORD_TOP_PER_FILE_SQL = f"""
+SELECT path, row_number() OVER (PARTITION BY path ORDER BY count DESC, word)::INT AS rank, word, count
+FROM ({WORD_COUNT_PER_FILE_SQL}) QUALIFY rank <= 10"""
+
+
+def word_top_per_file(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The ``k`` most frequent words of each file as ``path, rank, word, count``; equal counts by word."""
+    counts = agg.word_count(_corpus(spark, folder), by=["path"])
+    return agg.top_per_group(counts, "path", [F.desc("count"), F.asc("word")], k).select("path", "rank", "word", "count")
+
+
 WORD_TFIDF_SQL = f"""
 SELECT path, word, count(*)::BIGINT AS count, count(*) OVER (PARTITION BY word)::BIGINT AS files,
        count(*) * ln((SELECT count(DISTINCT path) FROM word_lines) / files) AS weight

@@ -78,6 +78,17 @@ def traffic_totals_stream_job(spark: SparkSession, source: str, table: str, chec
     return _aggregate(spark, running.traffic_totals(lines), ["phone"], table, checkpoint, once, interval)
 
 
+def hourly_totals_stream_job(spark: SparkSession, source: str, table: str, checkpoint: str, *,
+        input_format: str = "text", files_per_batch: int | None = None,
+        once: bool = True, interval: str = "1 minute"):
+    """Running totals and distinct phones per hour of the traffic, late lines included.
+
+    Read the hours that are over with ``running.published_hours``.
+    """
+    lines = landed_lines(spark, source, input_format, files_per_batch=files_per_batch)
+    return _aggregate(spark, running.hourly_totals(lines), ["hour"], table, checkpoint, once, interval)
+
+
 def distinct_lines_stream_job(spark: SparkSession, source: str, table: str, checkpoint: str, *,
         input_format: str = "text", files_per_batch: int | None = None,
         once: bool = True, interval: str = "1 minute"):

@@ -14,15 +14,17 @@ metadata log makes every micro-batch's files visible exactly once.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from keyline.operators.aggregates import HELLO_TERM, checked_sum, contains_count
-from keyline.operators.parsing import explode_tokens, parse_edges, parse_int_pairs, parse_traffic
+from keyline.operators.parsing import (TRAFFIC_FIELDS, TRAFFIC_MIN_FIELDS, explode_tokens, parse_edges, parse_fields,
+                                       parse_int_pairs, parse_traffic)
 from keyline.streaming.commits import CommitLog
 
 # State partitions per join key of the streaming path join.
@@ -135,6 +137,37 @@ def traffic_totals(lines: DataFrame) -> DataFrame:
     return parsed.groupBy("phone").agg(*[checked_sum(c).alias(c) for c in ("t1", "t2", "t3", "t4")])
 
 
+def _distinct_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from pa.Table.from_batches([batch]).group_by(batch.schema.names).aggregate([]).to_batches()
+
+
+def hourly_totals(lines: DataFrame) -> DataFrame:
+    """Streaming totals per UTC hour of the traffic: ``hour, phones, t1..t4, latest``.
+
+    ``phones`` counts distinct phones and ``latest`` is the last event time in the hour. Lines may
+    arrive in any order and however late: there is no watermark, and each line counts in the hour of
+    its event time. The state holds one entry per hour and phone, to tell which phones are new.
+    """
+    counters = ("t1", "t2", "t3", "t4")
+    timed = parse_fields(lines, {"ms": (0, "millis"), **TRAFFIC_FIELDS}, min_fields=TRAFFIC_MIN_FIELDS) \
+        .withColumn("hour", F.timestamp_millis(F.col("ms") - F.pmod("ms", F.lit(3_600_000))))
+    pairs = timed.select("hour", "phone")
+    # Dropping repeats within each batch of rows first keeps a busy phone from filling one task.
+    new_phones = pairs.mapInArrow(_distinct_in_batch, pairs.schema).dropDuplicates(["hour", "phone"])
+    none = F.lit(None).cast("bigint")
+    both = timed.select("hour", none.alias("new"), *counters, "ms").unionByName(
+        new_phones.select("hour", F.lit(1).cast("bigint").alias("new"), *[none.alias(c) for c in counters], none.alias("ms")))
+    return both.groupBy("hour").agg(F.sum("new").alias("phones"), *[checked_sum(c).alias(c) for c in counters],
+                                    F.max("ms").alias("latest"))
+
+
+def published_hours(hours: DataFrame) -> DataFrame:
+    """The hours of ``hourly_totals`` that event time has moved past; later lines still correct them."""
+    reached = hours.agg(F.timestamp_millis(F.max("latest"))).scalar()
+    return hours.where(F.col("hour") + F.expr("INTERVAL 1 HOUR") <= reached).drop("latest")
+
+
 def term_counter(lines: DataFrame, term: str = HELLO_TERM) -> DataFrame:
     """Streaming number of lines holding ``term``: one row, ``lines``."""
     return lines.agg(contains_count(F.col("line"), term).cast("bigint").alias("lines"))

@@ -35,7 +35,9 @@ def test_traffic_totals_prune_unused_columns(spark, scratch):
     df = agg.sum_by_key(parse_traffic(log), "phone", ["t1", "t2", "t3", "t4"])
     plan = _plan(df)
     assert "ReadSchema: struct<line:string>" in plan
-    assert "partial_try_sum" in plan and plan.count("HashAggregate") >= 2
+    # Rows are added up as longs before the shuffle; decimals appear only in the totals.
+    partial = next(part for part in plan.split("HashAggregate") if "partial_" in part)
+    assert "partial_try_sum" in partial and "decimal" not in partial.split("output=")[0]
 
 
 def test_term_filter_reaches_the_scan(spark, scratch):

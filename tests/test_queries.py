@@ -8,7 +8,7 @@ import os
 import duckdb
 import pytest
 
-from keyline.plans import files, kin, pairs, plants, traffic, words
+from keyline.plans import activity, files, kin, pairs, plants, traffic, words
 
 CASES = {
     "word_count": (words.word_count, words.WORD_COUNT_SQL),
@@ -50,6 +50,12 @@ CASES = {
     "plant_unlinked_records": (plants.plant_unlinked_records, plants.PLANT_UNLINKED_RECORDS_SQL),
     "traffic_hourly_totals": (traffic.traffic_hourly_totals, traffic.TRAFFIC_HOURLY_TOTALS_SQL),
     "traffic_late_lines": (traffic.traffic_late_lines, traffic.TRAFFIC_LATE_LINES_SQL),
+    "traffic_sessions": (activity.traffic_sessions, activity.TRAFFIC_SESSIONS_SQL),
+    "traffic_previous_record": (activity.traffic_previous_record, activity.TRAFFIC_PREVIOUS_RECORD_SQL),
+    "traffic_session_overlaps": (activity.traffic_session_overlaps, activity.TRAFFIC_SESSION_OVERLAPS_SQL),
+    "traffic_concurrent_phones": (activity.traffic_concurrent_phones, activity.TRAFFIC_CONCURRENT_PHONES_SQL),
+    "traffic_totals_cube": (activity.traffic_totals_cube, activity.TRAFFIC_TOTALS_CUBE_SQL),
+    "word_top_per_file": (words.word_top_per_file, words.WORD_TOP_PER_FILE_SQL),
     "file_inventory": (files.file_inventory, files.FILE_INVENTORY_SQL),
     "file_load": (files.file_load, files.FILE_LOAD_SQL),
     "sequence_file_write": (files.sequence_file_write, files.SEQUENCE_FILE_WRITE_SQL),
