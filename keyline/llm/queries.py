@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyline.llm import embeddings, jaccard, langid, mixing, packing, quality, secrets, toxicity, urls, warc
+from keyline.llm import chat, embeddings, jaccard, langid, mixing, packing, quality, secrets, toxicity, urls, warc
 from keyline.plans.tables import table
 from keyline.session import fresh_dir
 
@@ -111,3 +111,13 @@ def linked_documents(spark: SparkSession, folder: str) -> DataFrame:
 def linked_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of equally labelled embeddings whose cosine reaches 0.93."""
     return embeddings.near_duplicates(table(spark, folder, "embeddings"))
+
+
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Every conversation formatted for training, as digests of what is read back from the output."""
+    read = chat.format_chats(conversations).withColumn("turns", chat.read_chat(F.col("formatted")))
+    told = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    read = read.withColumn("learned", chat.learned_text(F.col("turns"), F.col("mask")))
+    return read.select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(told, 256).alias("turns_sha256"),
+                       F.length("learned").cast("long").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"),
+                       F.length("formatted").cast("long").alias("formatted_chars"))
