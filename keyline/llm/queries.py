@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyline.llm import chat, embeddings, jaccard, langid, mixing, packing, quality, secrets, toxicity, urls, warc
+from keyline.llm import chat, collocations, embeddings, jaccard, langid, mixing, packing, quality, secrets, toxicity, urls, warc
 from keyline.plans.tables import table
 from keyline.session import fresh_dir
 
@@ -121,3 +121,8 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
     return read.select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(told, 256).alias("turns_sha256"),
                        F.length("learned").cast("long").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"),
                        F.length("formatted").cast("long").alias("formatted_chars"))
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest phrases of two and three words in the documents of each language."""
+    return collocations.mine_collocations(table(spark, folder, "documents"))

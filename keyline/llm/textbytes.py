@@ -50,13 +50,13 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
-def word_hashes(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, starts: np.ndarray, blank: np.ndarray = BLANK) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words, A-Z lower-cased, and the first word of each text.
 
-    Words are runs without ASCII white space. Each text must follow a blank, as ``chunks`` gives
+    Words are runs without the bytes that ``blank`` marks, by default ASCII white space. Each text must follow a blank, as ``chunks`` gives
     with ``pad=1``. Prefix sums of a polynomial hash give all words at once.
     """
-    blank = BLANK[data]
+    blank = blank[data]
     first = np.flatnonzero(blank[:-1] & ~blank[1:]) + 1
     last = np.flatnonzero(np.append(~blank[:-1] & blank[1:], not blank[-1]))
     powers = np.full(len(data), STEP, np.uint64)
