@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyline.llm import chat, collocations, embeddings, jaccard, langid, mixing, packing, quality, secrets, toxicity, urls, warc
+from keyline.llm import (chat, collocations, embeddings, jaccard, langid, lexical, mixing, packing, quality,
+                         secrets, toxicity, urls, warc)
 from keyline.plans.tables import table
 from keyline.session import fresh_dir
 
@@ -126,3 +127,8 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
 def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
     """The 2000 strongest phrases of two and three words in the documents of each language."""
     return collocations.mine_collocations(table(spark, folder, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that fit each benchmark item best."""
+    return lexical.search_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
