@@ -134,7 +134,8 @@ def learn_rules(labelled: DataFrame, *, bins: int = 64, most_rules: int = 8, mos
             cuts[f] = sorted({*cuts.get(f, ()), *(found[f] or ())})
     if not any(cuts.values()):
         return []
-    binned = valued.select("bad", (F.rand(7) < 0.67).alias("grow"), *(
+    # A hash of its numbers deals each text to a share, so reruns learn the same rules.
+    binned = valued.select("bad", (F.pmod(F.xxhash64(*valued.columns), F.lit(100)) < 67).alias("grow"), *(
         F.expr(f"size(filter(array({','.join(f'{c!r}D' for c in cuts[f])}), c -> c <= `{f}`))").alias(f"_{f}")
         for f in FEATURES))
     left = binned = stored(binned, "binned")

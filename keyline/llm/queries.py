@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from keyline.llm import (chat, collocations, embeddings, jaccard, langid, lexical, mixing, packing, quality,
                          secrets, toxicity, urls, warc)
+from keyline.llm.storage import possible_matches, stored
 from keyline.plans.tables import table
 from keyline.session import fresh_dir
 
@@ -32,9 +33,10 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
     """The toxicity models, learned from the labelled documents outside the held-out fold."""
-    labels = table(spark, folder, "labels").filter(fold(5) != 0).select("doc_id", "toxic")
-    return toxicity.train_toxicity(
-        table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id"))
+    labels = table(spark, folder, "labels").filter((fold(5) != 0) & F.col("toxic").isNotNull()).select("doc_id", "toxic")
+    labelled = possible_matches(table(spark, folder, "documents").select("doc_id", "text"), labels, "doc_id")
+    # One plan for all sizes: labels grow with the documents and are never sent to all tasks.
+    return toxicity.train_toxicity(labelled.join(labels.hint("merge"), "doc_id"))
 
 
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,11 +96,12 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Statistics of every document and whether base limits and learned rules keep it."""
     documents = table(spark, folder, "documents").select("doc_id", "text")
-    labels = table(spark, folder, "labels").select("doc_id", "quality")
-    rules = quality.learn_rules(quality.text_statistics(documents.join(labels, "doc_id")))
+    # The statistics are taken once; only these numbers meet the labels.
+    statistics = stored(quality.text_statistics(documents).drop("text"), "statistics")
+    rules = quality.learn_rules(statistics.join(table(spark, folder, "labels").select("doc_id", "quality"), "doc_id"))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     long = lambda *names: [F.col(n).cast("long").alias(n) for n in names]
-    return (quality.text_statistics(documents).withColumn("base_failed", failed)
+    return (statistics.withColumn("base_failed", failed)
             .withColumn("kept", ~F.col("base_failed") & quality.decide(rules))
             .select("doc_id", *long("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
                     "base_failed", "kept"))

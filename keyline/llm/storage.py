@@ -33,3 +33,23 @@ def numbered(df: DataFrame, order: list[Column], column: str = "number") -> Data
     return (placed.withColumn("_part", part).join(F.broadcast(before), "_part")
             .withColumn(column, F.col(column).bitwiseAND((1 << 33) - 1) + F.col("_before"))
             .drop("_part", "_before"))
+
+
+# Bits of the table that stands for a set of keys: 16 MB, whatever the number of keys.
+KEY_BITS = 1 << 27
+BUCKET_BITS = 1 << 15
+
+
+def possible_matches(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows of ``df`` whose ``key`` may be in ``keys``, so that a join has less to shuffle.
+
+    A table of bits, one per hash of a key, goes to all tasks. Its size is fixed: more keys let more
+    rows pass that have no match, but never lose one that has.
+    """
+    cell = F.xxhash64(key).bitwiseAND(F.lit(KEY_BITS - 1))
+    bucket, bit = F.floor(cell / BUCKET_BITS), cell % BUCKET_BITS
+    bits = keys.groupBy(bucket.alias("_bucket")).agg(F.bitmap_construct_agg(bit).alias("_bits"))
+    byte = F.conv(F.hex(F.substring("_bits", F.floor(bit / 8).cast("int") + 1, 1)), 16, 10).cast("int")
+    is_set = F.call_function("getbit", byte, (bit % 8).cast("int")) == 1
+    return (df.withColumn("_bucket", bucket).join(F.broadcast(bits), "_bucket").where(is_set)
+            .drop("_bucket", "_bits"))

@@ -1,23 +1,23 @@
-"""Toxicity scores from word n-grams, each backing off to the next shorter one.
+"""Toxicity scores from two Kneser-Ney word models, one of toxic and one of ordinary texts.
 
-For each n-gram the model holds how much more often than usual the texts that contain it are
-toxic, as a ratio of odds. Counts are numbers of texts, so a text that repeats a word weighs no
-more than one. A discount leaves n-grams of a single text to their backoff: the n-gram without its
-first word, and in the end the share of toxic texts.
+Each model takes a discount off the number of its texts that hold a word and gives what it took to
+words by their continuation count: after how many different words a word occurs, in texts of both
+classes. Rare words thus have nearly the same probability in both models, up to a constant, which is
+left out.
 
-The score of a text is the logarithm of the mean ratio of all its words. Ratios below one count as
-one: ordinary words do not make up for insults. A logistic curve, fitted on labelled texts that the
-counts have not seen, turns the score into a probability.
+A toxic text is mostly made of ordinary words. Its likelihood is that of an ordinary text in which a
+toxic word stands at any one place. Compared with the likelihood as an ordinary text, that is the
+mean of the ratio of both models over all words. Its logarithm is the score; a ratio below one
+counts as one, as ordinary words do not make up for insults. A logistic curve, fitted on labelled
+texts that the counts have not seen, turns the score into a probability.
 
-Counts come from all labelled texts and are estimated by Spark. The tables that are sent to the
-tasks have no fixed size: they grow with the labelled texts. They hold every word that speaks for
-toxicity, every longer n-gram of several toxic texts that does, and the n-grams that take back what
-a strong last word says.
+Counts come from all labelled texts and stay in Spark tables. Only the words that speak for toxicity
+are sent to the tasks, as many as the labelled texts show.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -37,134 +37,83 @@ WORDS = FOLD.copy()
 WORDS[[b for b in range(128) if not chr(b).isalnum()]] = 32
 
 
-@dataclass
-class GramTable:
-    """Sorted n-gram hashes and the evidence of each: by how much its ratio of odds exceeds one."""
-
-    grams: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
-    evidence: np.ndarray = field(default_factory=lambda: np.zeros(0, np.float32))
-
-    def find(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which of ``grams`` the table has, and the place of each of these."""
-        if not len(self.grams):
-            return np.zeros(len(grams), bool), np.zeros(0, np.int64)
-        places = np.minimum(np.searchsorted(self.grams, grams), len(self.grams) - 1)
-        found = self.grams[places] == grams
-        return found, places[found]
-
-
 @dataclass
 class ToxicityModel:
-    """Evidence by n-gram, ``tables[k]`` for ``k + 1`` words, and the logistic curve over scores."""
+    """Sorted word hashes with the evidence of each, by how much its ratio exceeds one, and the curve."""
 
-    tables: list[GramTable]
+    words: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
+    evidence: np.ndarray = field(default_factory=lambda: np.zeros(0, np.float32))
     slope: float = 1.0
     middle: float = 1.0
 
-    @property
-    def order(self) -> int:
-        return len(self.tables)
+    def of(self, words: np.ndarray) -> np.ndarray:
+        """The evidence of each word; 0 for all that do not speak for toxicity."""
+        if not len(self.words):
+            return np.zeros(len(words))
+        places = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
+        return np.where(self.words[places] == words, self.evidence[places], 0.0)
 
 
-def text_grams(texts: pa.Array, order: int, **options) -> Iterator[tuple[int, list[np.ndarray], np.ndarray]]:
-    """``(first row, grams, bounds)`` of successive texts.
-
-    ``grams[k]`` has, for each word, the hash of the ``k + 1`` words that end with it, or 0 where the
-    text has fewer. ``bounds`` are the first words of the texts, and the number of words.
-    """
+def text_words(texts: pa.Array, **options) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """``(first row, words, text of each word, words per text)`` of successive texts."""
     for first, data, starts in chunks(texts, pad=1, **options):
         words, bounds = word_hashes(WORDS[data], starts)
-        place = np.arange(len(words)) - np.repeat(bounds[:-1], np.diff(bounds))
-        runs, grams = words, [words.view(np.int64)]
-        for length in range(2, order + 1):
-            runs = words + mixed(np.concatenate([runs[:1], runs[:-1]]))
-            grams.append(np.where(place >= length - 1, runs.view(np.int64), 0))
-        yield first, grams, bounds
+        lengths = np.diff(bounds)
+        yield first, words.view(np.int64), np.repeat(np.arange(len(lengths)), lengths), lengths
 
 
-def count_grams(labelled: DataFrame, lengths: range,
-                wanted: Callable[[list[np.ndarray], int], np.ndarray] | None = None) -> DataFrame:
-    """``length, gram, shorter, toxic, ordinary``: the labelled texts of each class with the n-gram.
-
-    ``shorter`` is the n-gram without its first word. ``wanted`` takes the grams of ``text_grams`` and
-    a length, and tells which n-grams of that length to count.
-    """
+def count_words(labelled: DataFrame) -> DataFrame:
+    """``word, toxic, ordinary``: the texts of each class that hold a word."""
     def count(batches):
         for batch in batches:
             labels = batch.column(1).to_numpy(zero_copy_only=False).astype(np.int64)
-            for first, grams, bounds in text_grams(batch.column(0), lengths[-1], chunk_bytes=1 << 22):
-                text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-                for length in lengths:
-                    gram = grams[length - 1]
-                    used = gram != 0
-                    if wanted:
-                        used &= wanted(grams, length)
-                    used = np.flatnonzero(used)
-                    once = mixed(gram[used].view(np.uint64) + text[used].astype(np.uint64) * np.uint64(STEP))
-                    used = used[np.unique(once, return_index=True)[1]]
-                    found, at, which = np.unique(gram[used], return_index=True, return_inverse=True)
-                    toxic = np.bincount(which, labels[first + text[used]], len(found)).astype(np.int64)
-                    shorter = grams[max(length - 2, 0)][used][at]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(found), length, np.int32)), pa.array(found), pa.array(shorter),
-                         pa.array(toxic), pa.array(np.bincount(which, minlength=len(found)) - toxic)],
-                        ["length", "gram", "shorter", "toxic", "ordinary"])
+            for first, words, text, _ in text_words(batch.column(0), chunk_bytes=1 << 22):
+                once = mixed(words.view(np.uint64) + text.astype(np.uint64) * np.uint64(STEP))
+                used = np.unique(once, return_index=True)[1]
+                found, which = np.unique(words[used], return_inverse=True)
+                toxic = np.bincount(which, labels[first + text[used]], len(found)).astype(np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(found), pa.array(toxic), pa.array(np.bincount(which, minlength=len(found)) - toxic)],
+                    ["word", "toxic", "ordinary"])
 
     return (labelled.select("text", F.col("toxic").cast("long"))
-            .mapInArrow(count, "length int, gram long, shorter long, toxic long, ordinary long")
-            .groupBy("length", "gram")
-            .agg(F.min("shorter").alias("shorter"), F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")))
-
-
-def add_share(counts: DataFrame, discount: float, prior: float) -> DataFrame:
-    """``counts`` with the ``share`` of toxic texts, where ``backoff`` weighs as ``prior`` texts."""
-    left = {c: F.greatest(F.col(c) - discount, F.lit(0.0)) for c in ("toxic", "ordinary")}
-    return counts.withColumn("share", (left["toxic"] + prior * F.col("backoff"))
-                             / (left["toxic"] + left["ordinary"] + prior))
-
-
-def gram_table(shares: DataFrame, usual: float) -> GramTable:
-    """The n-grams that speak for toxicity, or that take back what their backoff says."""
-    found = (shares.filter((F.col("share") > usual) | (F.col("backoff") > usual)).select("gram", "share").toArrow())
-    grams, share = found["gram"].to_numpy(), found["share"].to_numpy()
-    order = np.argsort(grams)
-    evidence = share / (1 - share) * (1 - usual) / usual - 1
-    return GramTable(grams[order], np.maximum(evidence, 0.0)[order].astype(np.float32))
-
-
-def sorted_grams(counts: DataFrame) -> GramTable:
-    """The n-grams of ``counts``, without evidence."""
-    return GramTable(np.sort(counts.select("gram").toArrow()["gram"].to_numpy()))
-
-
-def learn_tables(labelled: DataFrame, order: int, discount: float, priors: tuple[float, float]) -> list[GramTable]:
-    """One table per n-gram length; empty ones unless both classes have texts."""
-    usual = labelled.agg(F.avg("toxic")).first()[0]
-    if not usual or usual == 1:
-        return [GramTable() for _ in range(order)]
-    shares = stored(add_share(count_grams(labelled, range(1, 2)).withColumn("backoff", F.lit(usual)),
-                              discount, priors[0]), "words")
-    tables = [gram_table(shares, usual)]
-    if order == 1:
-        return tables
-    # An n-gram of several toxic texts ends with a shorter one of several toxic texts.
-    toxic, several = labelled.filter("toxic = 1"), F.col("toxic") > discount
-    repeated = [sorted_grams(shares.filter(several))]
-    for length in range(2, order + 1):
-        repeated.append(sorted_grams(count_grams(
-            toxic, range(length, length + 1),
-            lambda grams, k, ends=repeated[-1]: ends.find(grams[k - 2])[0]).filter(several)))
-    strong = GramTable(tables[0].grams[tables[0].evidence >= 1])
-    counts = stored(count_grams(
-        labelled, range(2, order + 1),
-        lambda grams, k: strong.find(grams[0])[0] | repeated[k - 1].find(grams[k - 1])[0])
-        .filter(several | (F.col("ordinary") > discount)), "ngrams")
-    for length in range(2, order + 1):
-        backoff = shares.select(F.col("gram").alias("shorter"), F.col("share").alias("backoff"))
-        shares = stored(add_share(counts.filter(F.col("length") == length).join(backoff, "shorter"),
-                                  discount, priors[1]), "shares")
-        tables.append(gram_table(shares, usual))
-    return tables
+            .mapInArrow(count, "word long, toxic long, ordinary long")
+            .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")))
+
+
+def count_continuations(labelled: DataFrame) -> DataFrame:
+    """``word, after``: the number of different words that a word follows, in texts of any class."""
+    def pairs(batches):
+        for batch in batches:
+            for _, words, text, _ in text_words(batch.column(0), chunk_bytes=1 << 22):
+                hashes = words.view(np.uint64)
+                pair = (mixed(hashes[:-1]) + hashes[1:])[text[:-1] == text[1:]]
+                found, at = np.unique(pair, return_index=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(words[1:][text[:-1] == text[1:]][at]), pa.array(found.view(np.int64))], ["word", "pair"])
+
+    return (labelled.select("text").mapInArrow(pairs, "word long, pair long").distinct()
+            .groupBy("word").agg(F.count("*").alias("after")))
+
+
+def learn_words(labelled: DataFrame, discount: float) -> ToxicityModel:
+    """The words that are likelier in toxic than in ordinary texts; none unless both classes have texts."""
+    counts = stored(count_words(labelled), "words")
+    classes = ("toxic", "ordinary")
+    total = counts.agg(F.count("*").alias("words"), *[F.sum(c).alias(f"sum_{c}") for c in classes],
+                       *[F.sum(F.least(F.col(c), F.lit(discount))).alias(f"taken_{c}") for c in classes]).first()
+    if not total.sum_toxic or not total.sum_ordinary:
+        return ToxicityModel()
+    words = stored(counts.join(count_continuations(labelled), "word", "left").fillna(0, ["after"]), "continuations")
+    after = words.agg(F.sum("after")).first()[0]
+    # Half a continuation more for every word, and one for the words that the labelled texts lack.
+    shared = (F.col("after") + 0.5) / (after + total.words / 2 + 1)
+    # What the discount left to a word, in units of what it gave to all words.
+    kept = lambda c: F.greatest(F.col(c) - discount, F.lit(0.0)) / total[f"taken_{c}"]
+    found = (words.select("word", ((kept("toxic") + shared) / (kept("ordinary") + shared) - 1).alias("evidence"))
+             .filter("evidence > 0").toArrow())
+    order = np.argsort(found["word"].to_numpy())
+    return ToxicityModel(found["word"].to_numpy()[order], found["evidence"].to_numpy()[order].astype(np.float32))
 
 
 def add_evidence(documents: DataFrame, model: ToxicityModel, text_column: str, name: str) -> DataFrame:
@@ -175,14 +124,9 @@ def add_evidence(documents: DataFrame, model: ToxicityModel, text_column: str, n
     def score(batches):
         for batch in batches:
             ratios = np.zeros(batch.num_rows)
-            for first, grams, bounds in text_grams(batch.column(place), model.order):
-                values = np.zeros(len(grams[0]))
-                for table, gram in zip(model.tables, grams):
-                    found, places = table.find(gram)
-                    values[found] = table.evidence[places]
-                text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-                ratios[first:first + len(bounds) - 1] = np.log1p(
-                    np.bincount(text, values, len(bounds) - 1) / (np.diff(bounds) + MORE_WORDS))
+            for first, words, text, lengths in text_words(batch.column(place)):
+                ratios[first:first + len(lengths)] = np.log1p(
+                    np.bincount(text, model.of(words), len(lengths)) / (lengths + MORE_WORDS))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(ratios)], [f.name for f in schema])
 
     return documents.mapInArrow(score, schema)
@@ -210,18 +154,16 @@ def fit_curve(scored: DataFrame) -> tuple[float, float]:
     return float(np.log(19) / max(median - middle, width)), float(middle)
 
 
-def train_toxicity(labelled: DataFrame, *, order: int = 4, discount: float = 1.0,
-                   priors: tuple[float, float] = (1.0, 20.0)) -> ToxicityModel:
+def train_toxicity(labelled: DataFrame, *, discount: float = 2.0) -> ToxicityModel:
     """Fit the model on ``doc_id, text, toxic`` rows (1 toxic, 0 ordinary).
 
     Rows with a null label are left out; null texts are empty. Three quarters of the texts, by
     a hash of the id, are counted; the others fit the curve. ``discount`` texts of each class are
-    taken off every count. The backoff weighs as much as ``priors`` texts, for single words and for
-    longer n-grams. Without rows of both classes no text counts as toxic.
+    taken off every count. Without rows of both classes no text counts as toxic.
     """
     labelled = stored(labelled.filter("toxic IN (0, 1)").select(
         "text", "toxic", F.pmod(F.xxhash64("doc_id"), F.lit(4)).alias("_fold")), "labelled")
-    model = ToxicityModel(learn_tables(labelled.filter("_fold > 0"), order, discount, priors))
+    model = learn_words(labelled.filter("_fold > 0"), discount)
     held = add_evidence(labelled.filter("_fold = 0").select("text", "toxic"), model, "text", "_ratio")
     model.slope, model.middle = fit_curve(stored(held.select("_ratio", "toxic"), "curve"))
     return model
@@ -231,8 +173,11 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, *, text_column: s
                    score: str = "score") -> DataFrame:
     """``documents`` with the probability that the whole text is toxic.
 
-    Null and empty texts get the score of a text without evidence.
+    Null and empty texts get the score of a text without evidence. A column named ``score`` is replaced.
     """
-    steep = (F.col("_ratio") - float(model.middle)) * float(model.slope)
+    ratio = f"{score}_ratio"
+    while ratio in documents.columns:
+        ratio += "_"
+    steep = (F.col(ratio) - float(model.middle)) * float(model.slope)
     probability = 1 / (1 + F.exp(-F.greatest(F.least(steep, F.lit(30.0)), F.lit(-30.0))))
-    return add_evidence(documents, model, text_column, "_ratio").withColumn(score, probability).drop("_ratio")
+    return add_evidence(documents, model, text_column, ratio).withColumn(score, probability).drop(ratio)

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from keyline.llm import langid, mixing, packing, quality, secrets, toxicity, urls, warc
+from keyline.llm.storage import possible_matches
 from keyline.session import fresh_dir
 
 ODD_TEXTS = [None, "", " \n\t", "x", "word " * 3000, "naïve café \U0001f600 text", "same", "same"]
@@ -81,7 +82,9 @@ def test_toxicity_finds_learned_insults(spark):
     assert sum((r.score >= 0.5) == (r.toxic == 1) for r in scored) >= 0.97 * len(scored)
     odd = toxicity.score_toxicity(documents(spark, ODD_TEXTS), model).collect()
     assert len(odd) == len(ODD_TEXTS) and all(0 <= r.score <= 1 for r in odd)
-    assert toxicity.train_toxicity(table.limit(0)).order == 4
+    assert len(toxicity.train_toxicity(table.limit(0)).words) == 0
+    clashing = toxicity.score_toxicity(table.withColumns({"score": F.lit("x"), "score_ratio": F.lit(1)}), model)
+    assert clashing.count() == 400 and clashing.columns.count("score") == 1
 
 
 def test_toxicity_finds_few_insults_in_long_texts(spark):
@@ -105,8 +108,41 @@ def test_toxicity_tables_grow_with_the_texts(spark):
     rows = spark.range(160_000).select(
         F.col("id").alias("doc_id"), (F.col("id") % 2).cast("int").alias("toxic"),
         F.concat(F.lit("w"), F.col("id") % 2, F.lit("x"), F.floor(F.col("id") / 8)).alias("text"))
-    tables = toxicity.learn_tables(rows, 2, 1.0, (1.0, 20.0))
-    assert len(tables[0].grams) == 20_000 and len(tables[1].grams) == 0
+    assert len(toxicity.learn_words(rows, 2.0).words) == 20_000
+
+
+def test_word_evidence_is_that_of_two_kneser_ney_models(spark):
+    # Texts made up for the test; the probabilities are computed here word by word.
+    draw, rows = np.random.default_rng(8), []
+    for i in range(300):
+        words = [f"w{int(w)}" for w in draw.geometric(0.05, draw.integers(1, 30))] + ["grobnik"] * (i % 3 == 0)
+        rows.append((" ".join(words), int(i % 3 == 0)))
+    counts, before = {0: {}, 1: {}}, {}
+    for text, toxic in rows:
+        words = text.split()
+        for word in set(words):
+            counts[toxic][word] = counts[toxic].get(word, 0) + 1
+        for last, word in zip(words, words[1:]):
+            before.setdefault(word, set()).add(last)
+    vocabulary, pairs = {*counts[0], *counts[1]}, sum(map(len, before.values()))
+    expected = []
+    for word in vocabulary:
+        shared = (len(before.get(word, ())) + 0.5) / (pairs + len(vocabulary) / 2 + 1)
+        likelihood = []
+        for c in (1, 0):
+            texts = sum(counts[c].values())
+            freed = sum(min(n, 2) for n in counts[c].values()) / texts
+            likelihood.append((max(counts[c].get(word, 0) - 2, 0) / texts + freed * shared) / freed)
+        expected.append(likelihood[0] / likelihood[1] - 1)
+    model = toxicity.learn_words(spark.createDataFrame(rows, "text string, toxic int").repartition(4), 2.0)
+    assert np.allclose(np.sort(model.evidence), np.sort([e for e in expected if e > 1e-9]), rtol=1e-5)
+
+
+def test_rows_without_a_match_are_left_out_before_a_join(spark):
+    keys = spark.range(0, 40_000, 8).toDF("id")
+    kept = possible_matches(spark.range(40_000), keys, "id")
+    assert kept.join(keys, "id").count() == 5_000 and kept.count() < 5_100
+    assert possible_matches(keys, keys.limit(0), "id").count() == 0
 
 
 def test_warc_round_trip(spark):
