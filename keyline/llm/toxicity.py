@@ -81,16 +81,20 @@ def count_words(labelled: DataFrame) -> DataFrame:
             .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")))
 
 
-def count_continuations(labelled: DataFrame) -> DataFrame:
-    """``word, after``: the number of different words that a word follows, in texts of any class."""
+def count_continuations(labelled: DataFrame, wanted: np.ndarray) -> DataFrame:
+    """``word, after``: how many different words each ``wanted`` word (a sorted hash) follows.
+
+    All texts count, whatever their class. The row with a NULL word has the sum of all other words.
+    """
     def pairs(batches):
         for batch in batches:
             for _, words, text, _ in text_words(batch.column(0), chunk_bytes=1 << 22):
                 hashes = words.view(np.uint64)
-                pair = (mixed(hashes[:-1]) + hashes[1:])[text[:-1] == text[1:]]
-                found, at = np.unique(pair, return_index=True)
+                near = text[:-1] == text[1:]
+                found, at = np.unique((mixed(hashes[:-1]) + hashes[1:])[near], return_index=True)
+                last = words[1:][near][at]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(words[1:][text[:-1] == text[1:]][at]), pa.array(found.view(np.int64))], ["word", "pair"])
+                    [pa.array(last, mask=~np.isin(last, wanted)), pa.array(found.view(np.int64))], ["word", "pair"])
 
     return (labelled.select("text").mapInArrow(pairs, "word long, pair long").distinct()
             .groupBy("word").agg(F.count("*").alias("after")))
@@ -104,16 +108,18 @@ def learn_words(labelled: DataFrame, discount: float) -> ToxicityModel:
                        *[F.sum(F.least(F.col(c), F.lit(discount))).alias(f"taken_{c}") for c in classes]).first()
     if not total.sum_toxic or not total.sum_ordinary:
         return ToxicityModel()
-    words = stored(counts.join(count_continuations(labelled), "word", "left").fillna(0, ["after"]), "continuations")
-    after = words.agg(F.sum("after")).first()[0]
-    # Half a continuation more for every word, and one for the words that the labelled texts lack.
-    shared = (F.col("after") + 0.5) / (after + total.words / 2 + 1)
     # What the discount left to a word, in units of what it gave to all words.
-    kept = lambda c: F.greatest(F.col(c) - discount, F.lit(0.0)) / total[f"taken_{c}"]
-    found = (words.select("word", ((kept("toxic") + shared) / (kept("ordinary") + shared) - 1).alias("evidence"))
-             .filter("evidence > 0").toArrow())
-    order = np.argsort(found["word"].to_numpy())
-    return ToxicityModel(found["word"].to_numpy()[order], found["evidence"].to_numpy()[order].astype(np.float32))
+    kept = {c: F.greatest(F.col(c) - discount, F.lit(0.0)) / total[f"taken_{c}"] for c in classes}
+    speaking = counts.select("word", *[kept[c].alias(c) for c in classes]).filter("toxic > ordinary").toArrow()
+    order = np.argsort(speaking["word"].to_numpy())
+    words, toxic, ordinary = (speaking[c].to_numpy()[order] for c in ("word", *classes))
+    after = count_continuations(labelled, words).toArrow()
+    # Half a continuation more for every word, and one for the words that the labelled texts lack.
+    shared = np.full(len(words), 0.5)
+    known = after.filter(after["word"].is_valid())
+    shared[np.searchsorted(words, known["word"].to_numpy())] += known["after"].to_numpy()
+    shared /= sum(after["after"].to_pylist()) + total.words / 2 + 1
+    return ToxicityModel(words, ((toxic + shared) / (ordinary + shared) - 1).astype(np.float32))
 
 
 def add_evidence(documents: DataFrame, model: ToxicityModel, text_column: str, name: str) -> DataFrame:
