@@ -22,6 +22,8 @@ JOBS = {
     "sequence-read": jobs.sequence_read_job,
     "file-inventory": jobs.file_inventory_job,
     "file-load": jobs.file_load_job,
+    "folder-sizes": jobs.folder_sizes_job,
+    "duplicate-files": jobs.duplicate_files_job,
     "file-pack": jobs.file_pack_job,
     "listed-terms": jobs.listed_terms_job,
     "size-summaries": jobs.size_summaries_job,

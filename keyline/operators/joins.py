@@ -261,3 +261,37 @@ def ancestors(edges: DataFrame, child: str = "child", parent: str = "parent", *,
     # The table was registered with an explicit location, so dropping it keeps the files.
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     return result.select(*pair, F.col("generations").cast("int").alias("generations"))
+
+
+# Rounds that only drop people without both a known child and a known parent, before any pairs are made.
+TRIM_ROUNDS = 4
+
+
+def cycles(edges: DataFrame, child: str = "child", parent: str = "parent", **skew) -> DataFrame:
+    """People who are their own ancestors: ``person, cycle, people``.
+
+    Two people share a ``cycle`` if each is an ancestor of the other. It is named by its smallest
+    person, and ``people`` is their number; someone listed as their own parent is one too.
+
+    People at the ends of acyclic lines are dropped first. Each further round joins the known
+    descendant-ancestor pairs with themselves, which doubles the length of the chains that they span:
+    a cycle of a thousand people takes ten rounds. The pairs among people in and between cycles are
+    all kept, so this suits lists where cycles are errors, not ones that are mostly one large cycle.
+    """
+    pair = ["descendant", "ancestor"]
+    pairs = shared(edges.select(F.col(child).alias("descendant"), F.col(parent).alias("ancestor")).dropna().distinct())
+    for _ in range(TRIM_ROUNDS):
+        parents = pairs.select(F.col("ancestor").alias("descendant")).distinct()
+        children = pairs.select(F.col("descendant").alias("ancestor")).distinct()
+        pairs = shared(pairs.join(parents, "descendant", "left_semi").join(children, "ancestor", "left_semi").select(*pair))
+    known = pairs.count()
+    while known:
+        onwards = pairs.select(F.col("descendant").alias("through"), F.col("ancestor").alias("reached"))
+        longer = salted_join(pairs, onwards, "ancestor", "through", **skew)
+        pairs = shared(pairs.union(longer.select("descendant", "reached")).distinct())
+        before, known = known, pairs.count()
+        if known == before:
+            break
+    mutual = pairs.join(pairs.select(F.col("ancestor").alias("descendant"), F.col("descendant").alias("ancestor")), pair)
+    return mutual.groupBy(F.col("descendant").alias("person")).agg(
+        F.min("ancestor").alias("cycle"), F.count(F.lit(1)).alias("people"))

@@ -92,3 +92,17 @@ def great_grandparents(spark: SparkSession, folder: str) -> DataFrame:
 def ancestors_closure(spark: SparkSession, folder: str) -> DataFrame:
     """All ``descendant, ancestor`` pairs at any depth with the fewest generations between."""
     return joins.ancestors(space_edges(spark, folder))
+
+
+KIN_CYCLES_SQL = f"""
+WITH RECURSIVE edges AS (SELECT DISTINCT * FROM ({_SQL_SPACE_EDGES})),
+reached AS (SELECT child, parent FROM edges
+            UNION SELECT reached.child, edges.parent FROM reached JOIN edges ON reached.parent = edges.child)
+SELECT a.child AS person, min(a.parent) AS cycle, count(*) AS people
+FROM reached a JOIN reached b ON a.child = b.parent AND a.parent = b.child
+GROUP BY a.child"""
+
+
+def kin_cycles(spark: SparkSession, folder: str) -> DataFrame:
+    """People who are their own ancestors, with the cycle that they belong to and its size."""
+    return joins.cycles(space_edges(spark, folder))

@@ -191,3 +191,14 @@ def test_a_founder_with_many_children_is_split_by_default(spark):
     paths = joins.two_hop(edges)
     assert paths.count() == 900_000
     assert paths.where(F.col("grandparent") == "G2").count() == 300_000
+
+
+def test_cycles_of_any_length_and_their_groups(spark):
+    ring = [(f"r{i:03}", f"r{(i + 1) % 200:03}") for i in range(200)]
+    line = [(f"l{i}", f"l{i + 1}") for i in range(30)]
+    edges = ring + line + [("self", "self"), ("b", "a"), ("a", "b"), ("b", "c"), ("c", "b"), ("b", "a"),
+                           ("l30", "r000"), ("r005", "a"), ("x", None)]
+    found = joins.cycles(spark.createDataFrame(edges, "child string, parent string"))
+    expected = [(f"r{i:03}", "r000", 200) for i in range(200)] + [("self", "self", 1)]
+    assert rows(found) == sorted(expected + [(p, "a", 3) for p in "abc"])
+    assert joins.cycles(spark.createDataFrame(line, "child string, parent string")).count() == 0

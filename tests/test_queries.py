@@ -56,6 +56,9 @@ CASES = {
     "traffic_concurrent_phones": (activity.traffic_concurrent_phones, activity.TRAFFIC_CONCURRENT_PHONES_SQL),
     "traffic_totals_cube": (activity.traffic_totals_cube, activity.TRAFFIC_TOTALS_CUBE_SQL),
     "word_top_per_file": (words.word_top_per_file, words.WORD_TOP_PER_FILE_SQL),
+    "kin_cycles": (kin.kin_cycles, kin.KIN_CYCLES_SQL),
+    "folder_sizes": (files.tree_folder_sizes, files.FOLDER_SIZES_SQL),
+    "file_duplicates": (files.tree_duplicates, files.FILE_DUPLICATES_SQL),
     "file_inventory": (files.file_inventory, files.FILE_INVENTORY_SQL),
     "file_load": (files.file_load, files.FILE_LOAD_SQL),
     "sequence_file_write": (files.sequence_file_write, files.SEQUENCE_FILE_WRITE_SQL),
