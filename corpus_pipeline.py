@@ -36,9 +36,17 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents repeated or left out so that sources come near their target weights."""
-    copies = mixing.mix_sources(docs).select("doc_id", "copies").filter("copies > 0")
-    return (docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+    """Documents repeated or left out so that sources come near their target weights.
+
+    Id and text together stand for a document, so ids may repeat or be null. Rows that are equal
+    in both share their copies.
+    """
+    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+    copies = (mixing.mix_sources(keyed, id_column="_key").groupBy("_key")
+              .agg((F.sum("copies") / F.count("*")).alias("_copies")).filter("_copies > 0"))
+    # A share of a copy becomes a whole one by chance; without repeated rows there is none.
+    number = F.floor(F.col("_copies") + F.rand(0)).cast("int")
+    return (keyed.join(copies, "_key").withColumn("_copy", F.explode(F.array_repeat(F.lit(1), number)))
             .select(*docs.columns))
 
 

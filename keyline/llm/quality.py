@@ -117,14 +117,17 @@ def best_condition(counts: dict[str, list[tuple[int, int, int]]]) -> tuple[float
 
 
 def learn_rules(labelled: DataFrame, *, bins: int = 64, most_rules: int = 8, most_conditions: int = 3,
-                precision: float = 0.9, least_texts: int = 5) -> list[list[Condition]]:
+                precision: float = 0.9, least_texts: int = 5, id_column: str = "doc_id") -> list[list[Condition]]:
     """Ordered rules for bad texts, from the statistics of labelled ones and ``quality`` (0 bad).
 
     A rule is kept if at least ``precision`` of the pruning texts that it covers, and at least
     ``least_texts`` of them, are bad. Rows with a null label are left out.
     """
+    # A hash of its id deals each text to a share, so reruns learn the same rules.
+    grow = F.pmod(F.xxhash64(id_column), F.lit(100)) < 67
     valued = stored(labelled.filter("quality IN (0, 1)").select(
-        (1 - F.col("quality")).alias("bad"), *(F.expr(e).alias(f) for f, e in FEATURES.items())), "labelled")
+        (1 - F.col("quality")).alias("bad"), grow.alias("grow"),
+        *(F.expr(e).alias(f) for f, e in FEATURES.items())), "labelled")
     steps = [i / bins for i in range(1, bins)]
     # Quantiles of the bad and of all texts, so that thresholds are fine where rules cut.
     cuts = {}
@@ -134,8 +137,7 @@ def learn_rules(labelled: DataFrame, *, bins: int = 64, most_rules: int = 8, mos
             cuts[f] = sorted({*cuts.get(f, ()), *(found[f] or ())})
     if not any(cuts.values()):
         return []
-    # A hash of its numbers deals each text to a share, so reruns learn the same rules.
-    binned = valued.select("bad", (F.pmod(F.xxhash64(*valued.columns), F.lit(100)) < 67).alias("grow"), *(
+    binned = valued.select("bad", "grow", *(
         F.expr(f"size(filter(array({','.join(f'{c!r}D' for c in cuts[f])}), c -> c <= `{f}`))").alias(f"_{f}")
         for f in FEATURES))
     left = binned = stored(binned, "binned")

@@ -75,10 +75,11 @@ def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict", "probability")
 
 
-def random_string_ratios(spark: SparkSession, documents: DataFrame):
-    """The character models, with ordinary words from about a thousand of the texts."""
-    texts = documents.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < F.lit(1 << 10))
-    words = texts.select(F.explode(F.regexp_extract_all("text", F.lit(r"\b[A-Za-z_-]{6,}\b"), F.lit(0))).alias("word"))
+def random_string_ratios(spark: SparkSession, documents: DataFrame, *, texts: int = 1000):
+    """The character models, with ordinary words from about ``texts`` of the texts, or all if fewer."""
+    share = texts / max(documents.count(), 1)
+    drawn = documents.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 40)) < F.lit(int(share * (1 << 40))))
+    words = drawn.select(F.explode(F.regexp_extract_all("text", F.lit(r"\b[A-Za-z]{3,}\b"), F.lit(0))).alias("word"))
     return secrets.train_random_strings(secrets.sample_strings(spark, words))
 
 

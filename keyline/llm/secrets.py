@@ -38,6 +38,19 @@ notification_preferences_updated_at isAuthenticatedUserAllowed parseHttpResponse
 --------------------------------------- ======================================= ______________________________
 """.split()
 
+# Words that names in code and paths are often made of.
+NAME_WORDS = """
+access action active address amount application array attribute available background before block body
+browser build button cache callback change channel character check child class client close code column
+command common complete component config connection container content context control count create current
+data date debug default delete description device display document domain download duration element email
+enable encrypt entry error event example execute extension factory feature field file filter first folder
+format frame function global graphic group hash header height hidden hook icon identifier image import index
+input instance integer interface item javascript job join journal jump key keyboard kernel label language last
+layout length level library limit line link local location lock login manager map mask member memory menu
+method model module mouse name native node normal number object operation option order output package page
+""".split()
+
 
 def matches(text: Column, pattern: str, group: int, least: int, number: int) -> Column:
     """Spans ``(start, number, end)`` of all matches whose ``group`` has ``least`` characters.
@@ -68,12 +81,17 @@ def sample_strings(spark: SparkSession, words: DataFrame, *, count: int = 2000)
     Random ones are digests written in base 64: with digests in base 16 among them, the model
     would expect a hexadecimal digit after each digit and miss other random strings. Ordinary
     ones are the built-in identifiers and up to ``count`` of the given ``word`` rows, the first
-    by their hash.
+    by their hash, and words of names, each also in the ways in which code and paths join words.
     """
     drawn = spark.range(count).select(F.base64(F.unhex(F.sha2(F.col("id").cast("string"), 256))).alias("string"),
                                       F.lit(1).alias("random"))
     known = spark.sql("SELECT explode(split('" + " ".join(IDENTIFIERS) + "', ' ')) AS string, 0 AS random")
-    ordinary = words.select(F.col("word").alias("string"), F.lit(0).alias("random")).orderBy(F.xxhash64("word")).limit(count)
+    names = spark.sql("SELECT explode(split('" + " ".join(NAME_WORDS) + "', ' ')) AS word")
+    chosen = words.select("word").distinct().orderBy(F.xxhash64("word"), "word").limit(count).unionByName(names)
+    low, up, title = F.lower("word"), F.upper("word"), F.initcap("word")
+    styles = (F.col("word"), F.concat(low, title, title), F.concat_ws("_", up, up, up),
+              F.concat_ws("_", low, low), F.concat_ws("/", low, low), F.concat_ws("-", low, low))
+    ordinary = chosen.select(F.explode(F.array(*styles)).alias("string"), F.lit(0).alias("random"))
     return drawn.unionByName(known).unionByName(ordinary)
 
 
@@ -115,7 +133,7 @@ def randomness(string: Column, ratios: Column) -> Column:
 
 
 def find_secrets(documents: DataFrame, ratios: Column, *, text_column: str = "text",
-                 threshold: float = 0.0) -> DataFrame:
+                 threshold: float = 1.5) -> DataFrame:
     """``documents`` with ``secrets``: an array of ``(start, kind, end)``, sorted.
 
     ``kind`` is the place in ``KINDS``. Random strings that touch a fixed pattern are not

@@ -1,13 +1,17 @@
 """Corpus operators on small rows that the tests make up."""
 
+import base64
+import hashlib
 import os
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from keyline.llm import langid, mixing, packing, quality, secrets, toxicity, urls, warc
 from keyline.llm.storage import possible_matches
 from keyline.session import fresh_dir
@@ -203,6 +207,27 @@ def test_secret_spans(spark):
     assert spans[3][1] == "token=ab [secret]" and spans[6][1] == "see [secret] now" and spans[0][1] is None
 
 
+def test_random_strings_differ_from_names_of_unseen_words(spark):
+    ratios = secrets.train_random_strings(secrets.sample_strings(spark, spark.createDataFrame([], "word string")))
+    words = "weather station employee invoice shipping replica quarterly forecast worker payment".split()
+    threes = list(zip(words, words[3:] + words[:3], words[7:] + words[:7]))
+    names = [style(t) for t in threes for style in (
+        "_".join, "/".join, "-".join, lambda t: "_".join(t).upper(), lambda t: t[0] + t[1].title() + t[2].title())]
+    names = [n for n in names if len(n) >= 20]
+    # Made up for the test: digests of small numbers stand for random keys.
+    keys = [base64.b64encode(hashlib.md5(b"%d" % i).digest()).decode()[:22] for i in range(50)]
+    found = {r.text: len(r.secrets) for r in secrets.find_secrets(documents(spark, names + keys), ratios).collect()}
+    assert [n for n in names if found[n]] == [] and all(found[k] == 1 for k in keys)
+
+
+def test_mixing_stage_keeps_repeated_and_missing_ids_apart(spark):
+    rows = [(1, "a b c", "x"), (1, "d e f g", "x"), (None, "h i", "x"), (None, None, None), (2, "j k", "y"), (3, "", "y")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = Counter(map(tuple, corpus_pipeline.mix(spark, docs, "").collect()))
+    assert set(mixed) <= set(rows) and max(mixed.values()) <= 2
+    assert mixed[(None, None, None)] == mixed[(3, "", "y")] == 1
+
+
 def test_statistics_against_plain_python(spark):
     texts = ODD_TEXTS + ["a b c a b c a b c", "x\nx\n\nx y\n#|<", "one two three four one two three", "A! b? " * 9]
     for row in quality.text_statistics(documents(spark, texts)).collect():
