@@ -8,32 +8,63 @@ expression that scores a URL, so the filter is a plain projection without joins
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-CELLS = 4096
+CELLS = 1 << 15
 ALLOW, BLOCK = "allow", "block"
 
-# Made-up hosts that show the two labels, and paths that either kind has.
-BLOCKED_HOSTS = """
-casino-royal.example www.online-casino.example win-casino.example blog.casino-games.example
-free-bets.example sport-bets.example m.best-bets.example bets-win.example cheap-pills.example
-www.pills-shop.example cheap-meds.example pills.example adult-x.example www.adult-cam.example
-x-adult.example adult.example ads-track.example cdn.ads-server.example track-ads.example
-click-track.example spam-farm.example link-farm.example www.spam-links.example seo-spam.example
-poker-win.example free-poker.example cheap-replica.example win-free.example
+# Made-up site names that show the two labels. Each kind of unwanted site has a line or two; the
+# ordinary ones share its harmless words, such as "free", "best", "shop", "track" and "farm".
+BLOCKED_SITES = """
+royalcasino casinobonus24 grandcasinos vegas-slots slotmachines-online jackpot-spins pokerstarsclub
+onlinepoker-room texas-holdem-cash sportsbetting-tips livebetting bets24 betmaster bookmaker-odds
+roulette-wheel blackjack-live lottery-winners gambling-guide bingo-jackpots
+viagra-online cialis-discount canadian-pharmacy-meds no-prescription-pills dietpills-shop painpills-direct
+weightloss-miracle steroids-store xanax-express generic-viagra buy-tramadol pharmacy-discounts
+pornvideos free-porn-tube xxx-movies sexcams-live adultvideos adultdating hot-escorts nudegirls
+hentai-gallery webcamsex eroticstories milf-tube escort-agency adult-chat sexshop-toys
+adserver adserv-media ads-delivery popunder-ads bannerads-network clicktracker adtracking trackingpixel
+affiliate-clicks adclick-exchange pixeltrack-cdn retarget-ads popads-media
+buy-backlinks backlinks-cheap seo-linkfarm referrer-spam bulkmail-blaster buyfollowers likes-and-followers
+spam-comments article-spinner doorway-pages traffic-exchange-bot
+crackedsoftware keygen-download warez-scene serials-and-cracks free-hacks-cheats torrents-cracked
+fake-antivirus malware-drop phishing-login account-verify-login
+replica-watches replicahandbags fake-rolex designer-replicas cheap-jerseys-outlet
+payday-loans-fast instant-payday quickcash-loans forex-profit-robot crypto-doubler get-rich-quick
+binary-options-signals bitcoin-giveaway miracle-cures
 """.split()
-ALLOWED_HOSTS = """
-weather.example news.city-times.example library.example blog.garden-notes.example m.recipes.example
-museum.example www.school.example river-trust.example docs.software.example thehan.example
-ontion.example blog.ander.example www.theren.example m.tioner.example ingst.example enation.example
-blog.thering.example www.ouston.example history.example maps.example train-times.example
-www.university.example music-school.example forum.bikes.example m.health-service.example
-theatre.example blog.astronomy.example www.parliament.example erthan.example www.anding.example
-m.onsher.example blog.reathe.example estion.example nderhe.example
+ALLOWED_SITES = """
+city-times morning-herald dailytribune worldnews-report radio-north press-agency local-gazette
+weather-service trainplanner airport-arrivals ferry-timetable roadworks bus-tracker parceltrack
+publiclibrary national-archive cityhall parliament taxoffice courts-service embassy passport-office
+university-physics college-of-arts music-school kindergarten mathematics-forum chemistry-notes
+astronomy-club botanical-garden history-museum modern-art-gallery theatre-royal film-festival
+open-source-tools softwarefoundation python-docs linux-users database-manual free-fonts compilerweekly
+developer-handbook cloud-hosting webdesign-studio network-monitor link-checker download-mirror
+organic-farm dairyfarmers windfarm-energy farm-machinery seed-company beekeeping-guild orchard-cider
+familyrecipes bakery-and-cafe best-bread slowcooking wine-cellar cheese-shop tea-importers restaurant-guide
+mountain-hiking cycling-routes runningclub football-league chess-academy swimming-pool trackandtrail
+sportscience cricket-scores tennis-coaching ski-resort sailing-school climbing-wall winners-podium
+children-hospital dental-practice nursing-journal healthcare-trust vaccination-centre physiotherapy
+medical-research diabetes-support pharmacology-department adulteducation adult-literacy eyecare
+furniture-outlet garden-shop bookstore cheap-flights discount-tyres shoe-repair toy-shop secondhand-cameras
+watchmakers handbag-repairs jewellery-workshop online-grocer hardware-store gift-cards
+savings-bank credit-union insurance-broker pension-fund accountants mortgage-advice stock-exchange
+photography-blog travel-diary poetry-corner knitting-patterns woodworking parenting-advice book-reviews
+birdwatching dog-rescue cat-shelter aquarium-keepers horse-riding model-railway genealogy-records
+river-trust ocean-conservation forestry climate-data solar-panels recycling-centre water-company
+architects-office construction-supplies plumbing-services electricians locksmith car-rental removals
+community-centre volunteer-network church-choir youth-orchestra charity-run women-in-science sussex-walks
+essex-county middlesex-archive betterhomes alphabet-learning diabetes-diet addison-engineering
+klarvind ostrelle bramwick tolvera quenby-marsh halvorsen morrigan-dale petrescu yamashiro okonkwo
+lindqvist delacroix vandermeer kowalczyk fitzwilliam abernathy castellano
 """.split()
-SHARED_PATHS = ("/en/18815.html", "/fr/25930", "/de/4417/", "/es/1066", "/")
+# Either label has all of these, so that they carry no weight.
+PREFIXES = ("", "www.", "blog.", "m.")
+ENDINGS = (".example", ".example.com", ".example.org", ".example.net")
+PATHS = ("/", "/en/18815.html", "/2024/05/article", "/index.php", "/de/4417/", "/shop/item/66", "/fr/25930")
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -59,25 +90,26 @@ def url_cells(host: Column, path: Column, sizes: tuple[int, ...]) -> Column:
 
 
 def labelled_urls(spark: SparkSession) -> DataFrame:
-    """``url, blocked``: the built-in examples."""
-    rows = [f"('https://{host}{path}', {label}D)" for label, hosts in ((1, BLOCKED_HOSTS), (0, ALLOWED_HOSTS))
-            for host in hosts for path in SHARED_PATHS]
+    """``url, blocked``: the built-in examples, for callers without a labelled table of their own."""
+    rows = [f"('https://{PREFIXES[(i + k) % 4]}{site}{ENDINGS[k]}{PATHS[(i + k) % 7]}', {label}D)"
+            for label, sites in ((1, BLOCKED_SITES), (0, ALLOWED_SITES))
+            for i, site in enumerate(sites) for k in range(4)]
     return spark.sql(f"SELECT * FROM VALUES {', '.join(rows)} AS labelled(url, blocked)")
 
 
-def train_urls(labelled: DataFrame, *, sizes: tuple[int, ...] = (4, 5)) -> Column:
+def train_urls(labelled: DataFrame, *, sizes: tuple[int, ...] = (3, 4, 5), penalty: float = 0.003) -> Column:
     """Fit on ``url, blocked`` rows; return the block probability as a function of cells.
 
-    The result is an expression over the columns ``_host`` and ``_path``.
+    The result is an expression over the columns ``_host`` and ``_path``. The labelled table should
+    be small: a few thousand URLs of many kinds of sites are enough.
     """
     host, path = host_and_path(F.col("url"))
-    cells = labelled.select("blocked", url_cells(host, path, sizes).alias("cells"))
-    dense = F.transform(F.sequence(F.lit(0), F.lit(CELLS - 1)),
-                        lambda cell: F.array_contains("cells", cell).cast("double"))
-    model = (LogisticRegression(labelCol="blocked", featuresCol="features", regParam=0.01, maxIter=50,
-                                standardization=False)
-             .fit(cells.select("blocked", array_to_vector(dense).alias("features"))))
-    weights = F.expr("array(" + ",".join(f"{w:.6e}D" for w in model.coefficients.toArray()) + ")")
+    cells = labelled.select("blocked", url_cells(host, path, sizes).cast("array<string>").alias("cells"))
+    places = CountVectorizerModel.from_vocabulary([str(cell) for cell in range(CELLS)], "cells", "features")
+    model = (LogisticRegression(labelCol="blocked", featuresCol="features", regParam=penalty, maxIter=100,
+                                standardization=False).fit(places.transform(cells)))
+    # One constant array: the optimizer splits the text once.
+    weights = F.split(F.lit(",".join(f"{w:.5g}" for w in model.coefficients.toArray())), ",").cast("array<double>")
     score = F.aggregate(url_cells(F.col("_host"), F.col("_path"), sizes), F.lit(float(model.intercept)),
                         lambda total, cell: total + F.get(weights, cell))
     return 1 / (1 + F.exp(-score))
