@@ -51,7 +51,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Every page as read back from seekable WARC bundles."""
     bundles = fresh_dir(spark, "warc")
     records = warc.read_records(warc.archive_pages(table(spark, folder, "pages"), bundles), bundles)
-    page = lambda column: F.substring_index(column, ":", -1).cast("long")
+    page = lambda column: F.substring_index(column, ":", -1).try_cast("long")
     return records.select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest",
                           "record_type", page("refers_to").alias("refers_to"))
 

@@ -137,12 +137,16 @@ def write_bundles(records: DataFrame, folder: str, *, frame_bytes: int = 1 << 20
                   .mapInArrow(write, INDEX_SCHEMA), "warc-index")
 
 
-def read_records(index: DataFrame, folder: str) -> DataFrame:
+def read_records(index: DataFrame, folder: str, *, task_bytes: int = 16 << 20) -> DataFrame:
     """``record_id, record_type, payload_bytes, payload_digest, refers_to, uri, payload`` of indexed records.
 
-    Reads whole frames by their place in the index, each once. Revisits have no payload.
+    Reads whole frames by their place in the index, each once, about ``task_bytes`` packed bytes in
+    a task. Revisits have no payload.
     """
-    frames = (index.groupBy("bundle", "frame_start", "frame_length")
+    place = ["bundle", "frame_start", "frame_length"]
+    # The index is tiny beside the frames it names, so its own size says nothing about the work.
+    packed = index.select(*place).distinct().agg(F.sum("frame_length")).first()[0] or 0
+    frames = (index.repartition(1 + packed // task_bytes, *place).groupBy(*place)
               .agg(F.sort_array(F.collect_list("record_offset")).alias("offsets")))
 
     def read(batches):
@@ -178,15 +182,18 @@ def archive_pages(pages: DataFrame, folder: str, *, id_column: str = "page_id",
 
     The record id is ``urn:page:<id>``. Of pages with equal payloads of at least ``least_bytes``
     the one with the smallest id is stored, the others revisit it. Null texts are empty
-    payloads. Ids must differ between rows.
+    payloads. Rows that share an id keep a record each, and so do rows without an id, which are
+    named ``urn:page:null`` and never revisit or get revisited.
     """
     payload = F.coalesce(F.col(text_column), F.lit("")).cast("binary")
-    digests = stored(pages.select(F.col(id_column).alias("_id"), F.sha1(payload).alias("_sha1"),
-                                  F.octet_length(payload).alias("_bytes")), "digests")
+    pages = pages.select(F.col(id_column).alias("_page"), F.col(uri_column).alias("uri"), payload.alias("payload"))
+    digests = stored(pages.filter("_page IS NOT NULL").select(
+        F.col("_page").alias("_id"), F.sha1("payload").alias("_sha1"),
+        F.octet_length("payload").alias("_bytes")), "digests")
     # Only payloads that occur more than once need a join with the pages.
     first = (digests.filter(F.col("_bytes") >= least_bytes).groupBy("_sha1")
              .agg(F.min("_id").alias("_first"), F.count("*").alias("_copies")).filter("_copies > 1"))
-    revisits = digests.join(first, "_sha1").filter("_id > _first").select("_id", "_first")
+    revisits = digests.join(first, "_sha1").filter("_id > _first").select("_id", "_sha1", "_first").distinct()
     name = lambda column: F.concat(F.lit("urn:page:"), F.col(column).cast("string"))
 
     def digest(batches):
@@ -195,8 +202,9 @@ def archive_pages(pages: DataFrame, folder: str, *, id_column: str = "page_id",
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(values, pa.string())],
                                              [*batch.schema.names, "digest"])
 
-    records = (pages.join(revisits, F.col(id_column) == F.col("_id"), "left")
-               .select(name(id_column).alias("record_id"), F.col(uri_column).alias("uri"),
-                       name("_first").alias("refers_to"), payload.alias("payload"))
+    same = (F.col("_page") == F.col("_id")) & (F.sha1("payload") == F.col("_sha1"))
+    records = (pages.join(revisits, same, "left")
+               .select(F.coalesce(name("_page"), F.lit("urn:page:null")).alias("record_id"), "uri",
+                       name("_first").alias("refers_to"), "payload")
                .mapInArrow(digest, "record_id string, uri string, refers_to string, payload binary, digest string"))
     return write_bundles(records, folder)
