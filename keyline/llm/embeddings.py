@@ -49,7 +49,12 @@ def quantising_rotation(axes: np.ndarray, random: np.random.Generator, rounds: i
 
 
 def learn_tables(sample: np.ndarray, *, bits: int, tables: int, rounds: int = 30, seed: int = 0) -> SignTables:
-    """Sign tables from a sample of vectors (rows)."""
+    """Sign tables from a sample of vectors (rows).
+
+    Fewer vectors than axes tell nothing about directions; they share the one cell of one table.
+    """
+    if len(sample) < sample.shape[1]:
+        return SignTables(np.zeros(sample.shape[1]), [np.zeros((sample.shape[1], 0))])
     random = np.random.default_rng(seed)
     units = sample / np.linalg.norm(sample, axis=1, keepdims=True)
     centre = units.mean(0)
@@ -105,8 +110,9 @@ def near_duplicates(embeddings: DataFrame, *, least_cosine: float = 0.93, id_col
 
     Rows link if their labels are equal and their cosine reaches ``least_cosine``. Null labels and
     vectors that are null, zero, or hold null or non-finite numbers link with nothing. Vectors
-    whose length is not the most common one link only with equal ones. ``kept`` is true for the
-    smallest id of each component. The rotations are learned from about ``sample_rows`` vectors.
+    are compared with those of equal length. ``kept`` is true for the smallest id of each
+    component. Each length has rotations of its own, learned from about ``sample_rows`` vectors;
+    a table is expected to hold few different lengths.
     """
     whole = (F.exists(vector_column, lambda x: x != 0)
              & F.forall(vector_column, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))))
@@ -114,31 +120,40 @@ def near_duplicates(embeddings: DataFrame, *, least_cosine: float = 0.93, id_col
         F.coalesce(whole, F.lit(False)) & F.col(label_column).isNotNull(), F.col(vector_column)).alias("vector"))
     classes = stored(rows.filter("vector IS NOT NULL").groupBy("label", "vector")
                      .agg(F.min("id").alias("node"), F.count("*").alias("copies")), "vectors")
-    shape = classes.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
-    if shape is None:
+    shapes = (classes.groupBy(F.size("vector").alias("length"), "label").count()
+              .groupBy("length").agg(F.max("count").alias("largest"), F.sum("count").alias("total")).collect())
+    if not shapes:
         return rows.select(F.col("id").alias(id_column), F.lit(0).cast("long").alias("n_links"),
                            F.col("id").cast("long").alias("component_id"), F.lit(True).alias("kept"))
-    equal = classes.filter(F.size("vector") == shape[0])
-    largest = equal.groupBy("label").count().agg(F.max("count")).first()[0]
-    bits = min(shape[0], max(1, ceil(log2(max(largest / cell_rows, 1)))))
-    agree = (1 - acos(least_cosine) / pi) ** bits
-    count = max(2, ceil(log(1 - recall) / log(1 - agree)))
-    share = min(1.0, sample_rows / shape[1])
-    sample = equal.filter(F.pmod(F.xxhash64("node", F.lit(seed)), F.lit(1 << 20)) <= share * (1 << 20)).select("vector")
-    tables = learn_tables(np.array([r[0] for r in sample.collect()] or [equal.first()["vector"]], dtype=np.float64),
-                          bits=bits, tables=count, seed=seed)
+    shares = F.create_map(*(F.lit(x) for s in shapes for x in (s.length, min(1.0, sample_rows / s.total))))
+    drawn = classes.filter(F.pmod(F.xxhash64("node", F.lit(seed)), F.lit(1 << 20))
+                           <= F.element_at(shares, F.size("vector")) * (1 << 20)).select("vector")
+    samples: dict[int, list] = {}
+    for (vector,) in drawn.collect():
+        samples.setdefault(len(vector), []).append(vector)
+    tables = {}
+    for shape in shapes:
+        bits = min(shape.length, max(1, ceil(log2(max(shape.largest / cell_rows, 1)))))
+        agree = (1 - acos(least_cosine) / pi) ** bits
+        tables[shape.length] = learn_tables(np.array(samples[shape.length], dtype=np.float64), bits=bits, seed=seed,
+                                            tables=max(2, ceil(log(1 - recall) / log(1 - agree))))
 
     def add_keys(batches):
         for batch in batches:
-            vectors = np.array(batch.column(2).to_pylist(), dtype=np.float64).reshape(batch.num_rows, -1)
-            keys = tables.keys(vectors) if batch.num_rows else np.zeros((0, count), np.int64)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(list(keys), pa.list_(pa.int64()))],
+            vectors, keys = batch.column(2), [None] * batch.num_rows
+            lengths = vectors.value_lengths().to_numpy(zero_copy_only=False)
+            for length in np.unique(lengths):
+                places = np.flatnonzero(lengths == length)
+                values = np.array(vectors.take(pa.array(places)).to_pylist(), dtype=np.float64)
+                for place, key in zip(places, tables[length].keys(values)):
+                    keys[place] = key
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(keys, pa.list_(pa.int64()))],
                                              ["label", "node", "vector", "copies", "keys"])
 
-    keyed = stored(equal.select("label", "node", "vector", "copies").mapInArrow(
-        add_keys, equal.select("label", "node", "vector", "copies").withColumn(
-            "keys", F.array().cast("array<long>")).schema), "keys")
-    cell = ["label", "table", "key"]
+    keyed = classes.select("label", "node", "vector", "copies")
+    keyed = stored(keyed.mapInArrow(add_keys, keyed.withColumn("keys", F.array().cast("array<long>")).schema), "keys")
+    keyed = keyed.withColumn("length", F.size("vector"))
+    cell = ["label", "length", "table", "key"]
     entries = keyed.select("*", F.posexplode("keys").alias("table", "key"))
     # Cells with one vector have nothing to compare.
     cells = entries.groupBy(*cell).count().filter("count > 1").withColumn("parts", F.ceil(F.col("count") / block_rows))
@@ -149,12 +164,13 @@ def near_duplicates(embeddings: DataFrame, *, least_cosine: float = 0.93, id_col
 
     def compare(key, group):
         group = group.sort_values("node", ignore_index=True)
-        if key[3] == key[4]:
-            return block_links(group, None, key[1], least_cosine)
-        first = (group["part"] == key[3]).to_numpy()
+        _, _, table, _, low, high = key
+        if low == high:
+            return block_links(group, None, table, least_cosine)
+        first = (group["part"] == low).to_numpy()
         if first.all() or not first.any():
             return pd.DataFrame({"a": [], "b": [], "links": []}).astype("int64")
-        return block_links(group[first], group[~first], key[1], least_cosine)
+        return block_links(group[first], group[~first], table, least_cosine)
 
     found = stored(squares.select(*cell, "low", "high", "part", "node", "copies", "vector", "keys")
                    .groupBy(*cell, "low", "high").applyInPandas(compare, "a long, b long, links long"), "links")

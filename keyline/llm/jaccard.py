@@ -86,6 +86,8 @@ def index_lists(table: DataFrame, percent: int) -> DataFrame:
     The order of n-grams is: the slice first, then rare before frequent. ``early`` marks those
     that also a set of equal or larger size could meet first.
     """
+    # The best match of a set is one n-gram larger; for small sets even that is too different.
+    table = table.filter(100 * F.col("size") >= percent * (F.col("size") + 1))
     entries = table.select("node", F.explode("grams").alias("gram"))
     sizes = table.groupBy("node").agg(F.first("size").alias("size"), F.first("sliced").alias("sliced"))
     shared = entries.groupBy("gram").agg(F.count("*").alias("sets")).filter("sets > 1")

@@ -144,12 +144,17 @@ def identify_languages(documents: DataFrame, network: ByteNetwork | None, *, tex
                        language: str = "lang_pred", score: str = "score") -> DataFrame:
     """``documents`` with the most likely language of the whole text and its probability.
 
-    Texts without any letter, null and empty ones included, get ``und`` and 0.
+    Texts without any letter, null and empty ones included, get ``und`` and 0. Columns that have
+    the names of the results are replaced.
     """
+    if text_column in (language, score):
+        raise ValueError(f"{text_column} cannot be both text and result")
+    documents = documents.drop(language, score)
     if network is None:
         return documents.withColumn(language, F.lit(UNKNOWN)).withColumn(score, F.lit(0.0))
     lettered = F.coalesce(F.col(text_column).rlike(r"\p{L}"), F.lit(False))
-    marked = documents.withColumn("_lettered", lettered)
+    free = "_".join(["lettered", *documents.columns])
+    marked = documents.withColumn(free, lettered)
     schema = documents.withColumn(language, F.lit("")).withColumn(score, F.lit(0.0)).schema
     place = documents.columns.index(text_column)
 
