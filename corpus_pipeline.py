@@ -23,9 +23,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each group that shares four fifths of its five-word runs."""
-    groups = jaccard.jaccard_components(docs).filter("doc_id <> component_id").select("doc_id")
-    return docs.join(groups, "doc_id", "left_anti").select(*docs.columns)
+    """The document with the smallest id of each group that shares four fifths of its five-word runs.
+
+    Id and text together stand for a document, so ids may repeat or be null. Of rows that are equal in
+    both, one stays.
+    """
+    keyed = docs.withColumn("_key", F.struct("doc_id", F.xxhash64("text").alias("text")))
+    groups = stored(jaccard.jaccard_components(keyed, id_column="_key"), "near-copies")
+    copies = groups.filter("_key <> component_id").select("_key")
+    repeated = groups.groupBy("_key").count().filter("count > 1").select("_key")
+    single = keyed.join(copies.unionByName(repeated), "_key", "left_anti")
+    one_of_each = (keyed.join(repeated, "_key", "left_semi").join(copies, "_key", "left_anti")
+                   .dropDuplicates(["_key"]))
+    return single.unionByName(one_of_each).select(*docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

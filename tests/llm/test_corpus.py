@@ -170,6 +170,17 @@ def test_warc_round_trip(spark):
     assert warc.archive_pages(table.limit(0), fresh_dir(spark, "warc")).count() == 0
 
 
+def test_warc_of_repeated_and_missing_ids(spark):
+    pages = [(1, "u", "p"), (2, "u", "p"), (2, "u", "p"), (2, "u", "other"), (None, "u", "p"), (None, "u", "q")]
+    folder = fresh_dir(spark, "warc")
+    index = warc.archive_pages(spark.createDataFrame(pages, "page_id long, url string, html string"), folder)
+    found = warc.read_records(index, folder, task_bytes=50)
+    assert found.rdd.getNumPartitions() > 1
+    assert Counter((r.record_id[9:], r.record_type, r.refers_to) for r in found.collect()) == {
+        ("1", "response", None): 1, ("2", "revisit", "urn:page:1"): 2, ("2", "response", None): 1,
+        ("null", "response", None): 2}
+
+
 def test_languages_held_out(spark):
     kinds = {"xa": "bado kede lumo ", "xb": "striph wendth koarg ", "xc": "éàu èlié où "}
     rows = [(i, " ".join(np.random.default_rng(i).permutation((text * 20).split())), lang, 0)
@@ -181,6 +192,9 @@ def test_languages_held_out(spark):
     odd = langid.identify_languages(documents(spark, [None, "", "12 !", "bado"]), network).collect()
     assert [r.lang_pred for r in odd][:3] == ["und"] * 3 and odd[3].lang_pred in kinds
     assert langid.train_languages(table.limit(0)) is None
+    clashing = table.withColumns({"score": F.lit("x"), "lang_pred": F.lit(1), "_lettered": F.lit("y")})
+    again = langid.identify_languages(clashing, network)
+    assert again.filter("lang = lang_pred AND score > 0.5 AND _lettered = 'y'").count() == 90
 
 
 def test_url_rules_and_verdicts(spark):
@@ -195,6 +209,32 @@ def test_url_rules_and_verdicts(spark):
     assert (found[6].rule, found[6].verdict) == ("example.org/es/", "block") and found[7].verdict == "allow"
 
 
+# Made up for the test; none of these names is among the built-in examples.
+UNWANTED_HOSTS = """bestcasino lucky-poker-night cheapviagra onlinepharmacy-pills livesexcams clicktrack-ads
+replica-rolex-bags keygens-warez linkfarm-backlinks sportsbet-odds payday-loan-cash""".split()
+HARMLESS_HOSTS = """pillsbury free-software farm-links betterhealth readability adelaide-university
+shadows-theatre scunthorpe-news classicalmusic soundtrack-reviews spinach-recipes popular-mechanics essexpolice
+bookshop kxqzvw""".split()
+
+
+def test_url_model_on_unseen_hosts(spark):
+    rows = [(f"https://www.{h}.test/en/{i}", label) for label, hosts in (("block", UNWANTED_HOSTS), ("allow", HARMLESS_HOSTS))
+            for i, h in enumerate(hosts)]
+    table = spark.createDataFrame(rows, "url string, expected string")
+    judged = urls.filter_urls(table, urls.train_urls(urls.labelled_urls(spark)), rules={})
+    assert judged.filter("verdict = expected").count() >= 0.9 * len(rows)
+    assert "Python" not in judged._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_url_model_from_own_labels(spark):
+    # "zorblat" is a made-up word that only unwanted hosts of this test hold.
+    own = spark.createDataFrame([(f"http://{w}{i}.test/", float(w == "zorblat")) for w in ("zorblat", "meadow", "harbour")
+                                 for i in range(20)], "url string, blocked double")
+    pages = spark.createDataFrame([("http://my-zorblat.test/",), ("http://casino.test/",)], "url string")
+    judged = urls.filter_urls(pages, urls.train_urls(own), rules={}).collect()
+    assert [r.verdict for r in judged] == ["block", "allow"]
+
+
 def test_secret_spans(spark):
     # All credentials here are made up for the test.
     texts = [None, "", "\U0001f600 Password: 'abc123' x", "token=ab secret=longer1", "AKIA" + "Z" * 16 + " AKIAX",
@@ -228,6 +268,15 @@ def test_mixing_stage_keeps_repeated_and_missing_ids_apart(spark):
     assert mixed[(None, None, None)] == mixed[(3, "", "y")] == 1
 
 
+def test_near_copies_stage_keeps_one_of_each_group(spark):
+    long = " ".join(f"w{i}" for i in range(60))
+    rows = [(1, long, "x"), (2, long + " end", "x"), (2, "another text of its own", "x"), (None, "no id here", "y"),
+            (None, None, "y"), (3, "said twice", "y"), (3, "said twice", "y"), (4, "", "z"), (5, "", "z")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = Counter(map(tuple, corpus_pipeline.drop_near_copies(spark, docs, "").collect()))
+    assert kept == Counter(r for r in set(rows) if r != rows[1])
+
+
 def test_statistics_against_plain_python(spark):
     texts = ODD_TEXTS + ["a b c a b c a b c", "x\nx\n\nx y\n#|<", "one two three four one two three", "A! b? " * 9]
     for row in quality.text_statistics(documents(spark, texts)).collect():

@@ -95,3 +95,24 @@ def test_embeddings_against_brute_force(spark):
     assert all(got[i].n_links == 0 and got[i].kept for i in range(900, 905))
     assert got[906].component_id == 905 and got[905].n_links == 1
     assert near_duplicates(table.limit(0)).count() == 0
+
+
+def test_embeddings_of_several_lengths(spark):
+    draw = np.random.default_rng(4)
+    rows = []
+    for length, pairs in ((16, 40), (8, 15), (3, 1)):
+        for vector in draw.standard_normal((pairs, length)):
+            near = vector + draw.standard_normal(length) * 0.01
+            rows += [(len(rows), vector.tolist(), "x"), (len(rows) + 1, near.tolist(), "x")]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label string")
+    found = {r.vec_id: r.component_id for r in near_duplicates(table).collect()}
+    assert all(found[i] == found[i + 1] for i in range(0, len(rows), 2))
+
+
+def test_small_sets_link_only_when_equal(spark):
+    # Nine of ten runs in common is the first size at which unequal sets reach 90 percent.
+    words = [f"w{i}" for i in range(12)]
+    texts = [" ".join(words[:n]) for n in (12, 11, 10, 9, 11)]
+    found = jaccard_components(spark.createDataFrame([(i, t, "", 0) for i, t in enumerate(texts)], DOCUMENTS),
+                               words=3, percent=90)
+    assert [r.component_id for r in found.orderBy("doc_id").collect()] == [0, 0, 2, 3, 0]
