@@ -4,7 +4,10 @@
 2. An inverted index holds the rarest n-grams of each set, as many as any similar set must
    share one of. Its lists are cut into blocks by set size and by the place of the n-gram in its
    set. Blocks that cannot hold a similar pair are skipped as a whole.
-3. Sets that meet in a block form a group. Within a group, overlaps of one set with all others
+3. Sets that meet in a block are compared by short bit patterns, which tell at least how many
+   n-grams two sets differ in. Without this, chance meetings of unlike short texts would join into
+   one group that grows faster than the input.
+4. Sets that still may be similar form a group. Within a group, overlaps of one set with all others
    are not counted anew: they are derived from those of a very similar set, by the lists of only
    those n-grams in which the two differ.
 
@@ -16,6 +19,8 @@ shuffled: a group gives one row per set. Groups beyond ``task_grams`` are split,
 
 from __future__ import annotations
 
+from itertools import chain
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -28,6 +33,8 @@ from keyline.llm.textbytes import mixed, shingle_sets
 
 # A side of at most this many small rows may be broadcast; counted before use.
 BROADCAST_ROWS = 500_000
+# Blocks of more sets than this are not compared by bit patterns; all of their sets form one group.
+BLOCK_SETS = 10_000
 
 
 def least_overlap(percent: int, size):
@@ -41,11 +48,22 @@ def set_node(grams: np.ndarray) -> int:
     return int(mixed(np.array([total]))[0].view(np.int64))
 
 
+def parity_bits(grams: np.ndarray) -> bytes:
+    """About one bit per n-gram: each is the parity of the number of n-grams that fall on it.
+
+    Sets that differ in ``n`` n-grams differ in ``n`` bits at most. The number of bits is a power of
+    two, so a longer pattern can be folded to the length of a shorter one.
+    """
+    count = max(64, 1 << (len(grams) - 1).bit_length())
+    places = (grams & np.uint64(count - 1)).astype(np.int64)
+    return np.packbits(np.bincount(places, minlength=count) % 2 == 1, bitorder="little").tobytes()
+
+
 def gram_table(documents: DataFrame, id_column: str, text_column: str, words: int, percent: int) -> DataFrame:
-    """``id, size, node, sliced, grams`` per text.
+    """``id, size, node, sliced, grams, bits`` per text.
 
-    ``grams`` has the n-grams in the slice, or all if those are fewer than the index needs.
-    It is empty if the task has given the same set before.
+    ``grams`` has the n-grams in the slice, or all if those are fewer than the index needs, and
+    ``bits`` the ``parity_bits`` of the set. Both are empty if the task has given the same set before.
     """
     id_type = documents.schema[id_column].dataType
     limit = slice_limit(percent)
@@ -53,7 +71,7 @@ def gram_table(documents: DataFrame, id_column: str, text_column: str, words: in
     def read(batches):
         given = set()
         for batch in batches:
-            sizes, nodes, sliced, grams = [], [], [], []
+            sizes, nodes, sliced, grams, bits = [], [], [], [], []
             for found in shingle_sets(batch.column(1), words):
                 node, inside = set_node(found), int(np.searchsorted(found, np.uint64(limit)))
                 enough = inside > len(found) - least_overlap(percent, len(found))
@@ -61,6 +79,7 @@ def gram_table(documents: DataFrame, id_column: str, text_column: str, words: in
                 nodes.append(node)
                 sliced.append(inside)
                 grams.append(found[:0] if node in given else found[:inside] if enough else found)
+                bits.append(None if node in given or not len(found) else parity_bits(found))
                 if len(given) < 1_000_000:
                     given.add(node)
             offsets = np.zeros(len(grams) + 1, np.int32)
@@ -68,11 +87,12 @@ def gram_table(documents: DataFrame, id_column: str, text_column: str, words: in
             values = np.concatenate([*grams, np.zeros(0, np.uint64)]).view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
-                 pa.array(sliced, pa.int64()), pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))],
-                ["id", "size", "node", "sliced", "grams"])
+                 pa.array(sliced, pa.int64()), pa.ListArray.from_arrays(pa.array(offsets), pa.array(values)),
+                 pa.array(bits, pa.binary())],
+                ["id", "size", "node", "sliced", "grams", "bits"])
 
     return documents.select(F.col(id_column).alias("id"), F.col(text_column)).mapInArrow(
-        read, f"id {id_type.simpleString()}, size long, node long, sliced long, grams array<long>")
+        read, f"id {id_type.simpleString()}, size long, node long, sliced long, grams array<long>, bits binary")
 
 
 def slice_limit(percent: int) -> int:
@@ -109,20 +129,87 @@ def index_lists(table: DataFrame, percent: int) -> DataFrame:
             .select("gram", "node", "size", (F.col("place") <= F.col("size") - both + 1).alias("early")))
 
 
-def met_sets(lists: DataFrame, percent: int) -> DataFrame:
-    """Edges ``a, b`` that connect all sets which may be similar, one or two per index entry.
+def near_pairs(lists: np.ndarray, sizes: np.ndarray, bits: list[bytes], percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of rows that connect all possibly similar sets within each run of equal ``lists``."""
+    starts = np.flatnonzero(np.append(True, lists[1:] != lists[:-1]))
+    counts = np.diff(np.append(starts, len(lists)))
+    lengths = np.array([len(b) for b in bits])
+    # Sets of one list are compared at the length of its shortest pattern.
+    common = np.repeat(np.minimum.reduceat(lengths, starts), counts)
+    places, found = np.arange(len(lists)) - np.repeat(starts, counts), []
+    for length in np.unique(common):
+        rows = np.flatnonzero(common == length)
+        folded = np.zeros((len(rows), length // 8), np.uint64)
+        for own in np.unique(lengths[rows]):
+            same = np.flatnonzero(lengths[rows] == own)
+            patterns = np.frombuffer(b"".join([bits[r] for r in rows[same]]), np.uint64)
+            folded[same] = np.bitwise_xor.reduce(patterns.reshape(len(same), own // length, length // 8), axis=1)
+        size, place = sizes[rows], places[rows]
+
+        def near(a, b):
+            differ = np.bitwise_count(folded[a] ^ folded[b]).sum(axis=1, dtype=np.int64)
+            return (100 + percent) * differ <= (100 - percent) * (size[a] + size[b])
+
+        many = np.repeat(counts, counts)[rows] > 16
+        for step in range(1, 16):
+            later = np.flatnonzero((place >= step) & ~many)
+            if not len(later):
+                break
+            later = later[near(later, later - step)]
+            found.append((rows[later], rows[later - step]))
+        for start in np.flatnonzero(many & (place == 0)):
+            waiting = np.arange(start, start + counts[np.searchsorted(starts, rows[start])])
+            reached = []
+            while len(waiting):
+                if not reached:
+                    reached, waiting = [waiting[0]], waiting[1:]
+                current = reached.pop()
+                close = near(waiting, np.full(len(waiting), current))
+                found.append((rows[waiting[close]], np.full(close.sum(), rows[current])))
+                reached.extend(waiting[close])
+                waiting = waiting[~close]
+    none = np.zeros(0, np.int64)
+    return np.concatenate([none, *[a for a, _ in found]]), np.concatenate([none, *[b for _, b in found]])
+
+
+def met_sets(lists: DataFrame, bits: DataFrame, percent: int) -> DataFrame:
+    """Edges ``a, b`` that connect all sets which may be similar, from the index and ``node, bits``.
 
     A block holds the sets of one list within a ratio of sizes. The smaller set of a similar pair
-    has the shared n-gram early, so sets link to the first early one of their own block and
-    of the next smaller; blocks without any are skipped.
+    has the shared n-gram early, so the sets of a block and of the next larger one are compared if
+    the block has any early one.
     """
     # A little wider than the ratio, so that rounding never puts a pair two blocks apart.
     block = F.floor(F.log(F.col("size").cast("double")) / (-np.log(percent / 100) * (1 + 1e-9))).cast("int")
-    lists = lists.withColumn("block", block)
-    heads = lists.filter("early").groupBy("gram", "block").agg(F.min("node").alias("head"))
-    return (lists.select("gram", "node", F.explode(F.array("block", F.col("block") - 1)).alias("block"))
-            .join(heads, ["gram", "block"]).filter("node <> head")
-            .select(F.col("node").alias("a"), F.col("head").alias("b")).distinct())
+    lists = lists.withColumn("own", block)
+    placed = lists.withColumn("block", F.explode(F.array("own", F.col("own") - 1)))
+    blocks = placed.groupBy("gram", "block").agg(
+        F.min(F.when(F.col("early") & (F.col("block") == F.col("own")), F.col("node"))).alias("head"),
+        F.count("*").alias("sets"))
+    placed = placed.join(blocks.filter("head is not null and sets > 1"), ["gram", "block"])
+    large = placed.filter((F.col("sets") > BLOCK_SETS) & (F.col("node") != F.col("head"))).select(
+        F.col("node").alias("a"), F.col("head").alias("b"))
+    small = (placed.filter(F.col("sets") <= BLOCK_SETS).join(bits, "node")
+             .select(F.xxhash64("gram", "block").alias("list"), "node", "size", "bits")
+             .repartition("list").sortWithinPartitions("list"))
+
+    def compare(batches):
+        kept = None
+        for batch in chain(batches, [None]):
+            rows = kept if batch is None else pa.Table.from_batches([batch]) if kept is None else pa.concat_tables(
+                [kept, pa.Table.from_batches([batch])])
+            if rows is None or not rows.num_rows:
+                continue
+            lists = rows["list"].to_numpy()
+            # The last list may go on in the next batch.
+            end = len(lists) if batch is None else int(np.searchsorted(lists, lists[-1]))
+            kept, rows = rows.slice(end), rows.slice(0, end)
+            if end:
+                a, b = near_pairs(lists[:end], rows["size"].to_numpy(), rows["bits"].to_pylist(), percent)
+                nodes = rows["node"].to_numpy()
+                yield pa.RecordBatch.from_arrays([pa.array(nodes[a]), pa.array(nodes[b])], ["a", "b"])
+
+    return small.mapInArrow(compare, "a long, b long").unionByName(large).distinct()
 
 
 def similar_roots(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -210,7 +297,8 @@ def jaccard_components(documents: DataFrame, *, words: int = 5, percent: int = 8
     """
     table = stored(gram_table(documents, id_column, text_column, words, percent), "grams")
     lists = stored(index_lists(table, percent), "lists")
-    met = stored(connected_components(met_sets(lists, percent)), "groups")
+    bits = table.filter("bits is not null").groupBy("node").agg(F.first("bits").alias("bits"))
+    met = stored(connected_components(met_sets(lists, bits, percent)), "groups")
     texts = (table.select("id", "node").join(met.withColumnRenamed("component", "met"), "node")
              .groupBy("node", "met").agg(F.min("id").alias("id")))
     texts = stored(texts, "chosen")

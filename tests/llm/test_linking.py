@@ -6,6 +6,7 @@ import re
 import numpy as np
 import pytest
 
+from keyline.llm import jaccard
 from keyline.llm.components import connected_components
 from keyline.llm.embeddings import near_duplicates
 from keyline.llm.jaccard import jaccard_components
@@ -116,3 +117,35 @@ def test_small_sets_link_only_when_equal(spark):
     found = jaccard_components(spark.createDataFrame([(i, t, "", 0) for i, t in enumerate(texts)], DOCUMENTS),
                                words=3, percent=90)
     assert [r.component_id for r in found.orderBy("doc_id").collect()] == [0, 0, 2, 3, 0]
+
+
+def test_unlike_texts_with_a_common_phrase_form_no_group(spark):
+    # Made-up texts: each shares one phrase with the next, and every twentieth has a close copy.
+    texts = [" ".join([f"p{i} q{i} r{i}", *[f"w{i}x{k}" for k in range(50)], f"p{i + 1} q{i + 1} r{i + 1}"])
+             for i in range(200)]
+    texts += [f"{t} more" for t in texts[::20]]
+    documents = spark.createDataFrame([(i, t, "", 0) for i, t in enumerate(texts)], DOCUMENTS)
+    table = jaccard.gram_table(documents, "doc_id", "text", 3, 90).cache()
+    met = jaccard.met_sets(jaccard.index_lists(table, 90), table.select("node", "bits"), 90)
+    groups_met = connected_components(met).groupBy("component").count().collect()
+    assert sorted(r["count"] for r in groups_met) == [2] * 10
+
+
+def test_bit_patterns_never_part_similar_sets(spark, monkeypatch):
+    draw = np.random.default_rng(5)
+    base = draw.integers(0, 2 ** 63, 70).astype(np.uint64)
+    sets = [np.unique(np.append(base[draw.permutation(70)[:draw.integers(55, 71)]], draw.integers(0, 99, k % 4)
+                                .astype(np.uint64))) for k in range(60)]
+    sets += [draw.integers(0, 2 ** 63, 66).astype(np.uint64) for _ in range(20)]
+    for lists in (np.zeros(80, np.int64), np.arange(80) // 8):
+        a, b = jaccard.near_pairs(lists, np.array([len(s) for s in sets]), [jaccard.parity_bits(s) for s in sets], 80)
+        reach = groups(list(zip(a.tolist(), b.tolist())), range(80))
+        for i in range(80):
+            for j in range(i):
+                same = len(np.intersect1d(sets[i], sets[j]))
+                if lists[i] == lists[j] and 100 * same >= 80 * (len(sets[i]) + len(sets[j]) - same):
+                    assert reach[i] == reach[j]
+        assert [reach[i] for i in range(60, 80)] == list(range(60, 80))
+    # Blocks that are too large to compare form groups as a whole, and lose nothing.
+    monkeypatch.setattr(jaccard, "BLOCK_SETS", 3)
+    test_jaccard_equals_brute_force(spark, 3, 80, 2_000_000)
