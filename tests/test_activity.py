@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from keyline.operators import aggregates as agg
 from keyline.operators import asof, quantiles, sessions
+from keyline.operators import terms as listed
 from keyline.operators.terms import lines_with_terms
 from keyline.plans import activity
 from keyline.streaming import jobs as stream_jobs
@@ -155,6 +156,19 @@ def test_every_listed_term_is_found_as_contains_would(spark):
     assert lines_with_terms(numbered, spark.createDataFrame([], "term string"), ["id"]).count() == 0
 
 
+def test_runs_that_begin_no_listed_term_are_dropped_before_the_shuffle(spark):
+    draw = random.Random(8)
+    word = lambda: "".join(draw.choice(["dri", "ta", "wen", "lo", "shi", "mo"]) for _ in range(6))
+    lines = spark.createDataFrame([(i, " ".join(word() for _ in range(8))) for i in range(500)]
+                                  + [(500, ""), (501, "a needle here")], "id long, line string").repartition(4)
+    terms = spark.createDataFrame([("drita needle",), ("needle",), ("wenlomoxyz",)], "__term string")
+    hashed = terms.mapInArrow(listed._hashed_terms, "__term string, __stretch long, __hash long")
+    found = listed.possible_runs(lines, listed._hash_table(hashed, 3), [4, 8], ["id"], "line")
+    assert 501 in {r.id for r in found.collect()} and found.count() < 600
+    empty = spark.createDataFrame([(1, ""), (2, None)], "id long, line string")
+    assert lines_with_terms(empty, terms, ["id"], term="__term").count() == 0
+
+
 def _line(ms, phone, size=1):
     return "\t".join([str(ms), phone, "ap", "", "", "", str(size), "2", "3", "4"])
 
