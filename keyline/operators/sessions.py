Session overlaps: sessions are built once instead of twice

Symptom: traffic_session_overlaps shuffled several times what it read, and parsed the whole log twice.
Evidence: On ten times sf0.1 it wrote 432 MB of shuffle and read 563 MB, with 3,400,000 rows read for a log of 1,700,000. The count of busy places and the join each built all sessions anew.
Fix: The sessions are stored once in the shared folder before they are counted and joined.
Effect: at 1 GB of input CPU 1184 -> 705 s, shuffle 4.93 -> 3.56 GB, spill 0.00 -> 0.00 GB, read 1.58 -> 0.79 GB, longest task 22 -> 12 s, peak JVM execution memory of a task 940 -> 638 MB; at 6 GB of input CPU 5373 -> 2843 s, shuffle 31.12 -> 22.72 GB, spill 0.00 -> 0.00 GB, read 9.48 -> 4.74 GB, longest task 34 -> 16 s, peak JVM execution memory of a task 604 -> 470 MB; with hot keys, at 1 GB of input CPU 1056 -> 716 s, shuffle 4.93 -> 3.56 GB, spill 0.00 -> 0.00 GB, read 1.58 -> 0.79 GB, longest task 23 -> 14 s, peak JVM execution memory of a task 940 -> 638 MB.

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyline.operators.aggregates import exact_sum, narrowed
-from keyline.operators.joins import salted_join
+from keyline.operators.joins import salted_join, shared
 
 # Longest pause within a session: half an hour.
 SESSION_GAP_MS = 30 * 60 * 1000
@@ -59,8 +59,10 @@ def overlapping(spans: DataFrame, place: str, name: str, *, start: str = "starte
     Time is cut into slots of ``width``. A span is looked up in the slot of its start, and stands
     in every slot that it touches, so each pair meets exactly once: where the later of both
     starts. Places with very many spans in a slot are joined in a grid of tasks. Spans must be
-    distinct in ``place, name, start``.
+    distinct in ``place, name, start``. They are stored once in the shared folder, since the join
+    reads them for both of its sides and to find busy places.
     """
+    spans = shared(spans.select(place, name, start, end))
     key = lambda slot: F.concat_ws(" ", slot.cast("string"), F.col(place))
     later = spans.select(key(_slot(start, width)).alias("__at"), F.col(place), F.col(name).alias("__name"),
                          F.col(start).alias("__start"), F.col(end).alias("__end"))

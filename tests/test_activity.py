@@ -66,6 +66,23 @@ def test_sessions_overlaps_and_load_match_brute_force(spark, seed):
     assert rows(sessions.most_at_once(spans, 50)) == sorted(top)
 
 
+def test_overlaps_read_the_events_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    events = spark.createDataFrame([("a", "p", 1), ("b", "p", 3), ("a", "p", 5), ("b", "q", 5), ("c", "p", 40), (None, "p", 4),
+                                    ("a", None, 7), ("b", None, 7), ("a", "p", 5)], "key string, place string, ms long")
+    spans = sessions.sessions(events.mapInArrow(counted, events.schema), ["key", "place"], gap=GAP)
+    found = Counter(map(tuple, sessions.overlapping(spans, "place", "key").collect()))
+    # Events without a place share one; those without a key overlap with none.
+    assert found == Counter([("p", "a", 1, "b", 3, 0), (None, "a", 7, "b", 7, 0)])
+    assert read.value == 9
+
+
 def test_an_event_exactly_one_gap_later_stays_in_the_session(spark):
     events = spark.createDataFrame([("a", 0, 1), ("a", 10, 2), ("a", 21, 4)], "key string, ms long, size long")
     found = sessions.sessions(events, ["key"], gap=10, sums=["size"])
